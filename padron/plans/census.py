@@ -21,8 +21,11 @@ from padron.operators.bands import (
     SEX_BANDS,
     band_conditions,
 )
+from padron.functions.text import clean_name
+from padron.operators.describe import histogram
 from padron.operators.frames import merge_by_key, union_all
 from padron.operators.joins import bounded_broadcast
+from padron.operators.quantiles import quantile_columns
 from padron.plans import hierarchy
 from padron.session import output_path
 from padron.sources.tables import census_tables, write_table
@@ -117,8 +120,44 @@ def run_census_hierarchy_join(spark: SparkSession, data_dir: str) -> DataFrame:
                        partition_by=["codigo_comuna"])
 
 
+# ------------------------------------------------------------- age distributions
+
+def zone_age_quantiles(tables: Tables) -> DataFrame:
+    """Per zone, exact type 7 quartiles of the age of joined persons."""
+    counts = hierarchy.zone_value_counts(tables, "p09")
+    q = quantile_columns(counts, "p09", {"q1": 0.25, "median": 0.5, "q3": 0.75},
+                         ["zonaloc_ref_id"], weight="c")
+    return q.select("zonaloc_ref_id", F.col("n").cast("long").alias("n"), "q1", "median", "q3")
+
+
+def run_zone_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_age_quantiles(census_tables(spark, data_dir))
+
+
+def census_age_histogram(tables: Tables, bins: int = 40) -> DataFrame:
+    """Equal-width age histogram of all joined persons, empty bins kept."""
+    counts = hierarchy.zone_value_counts(tables, "p09")
+    ages = counts.groupBy("p09").agg(F.sum("c").cast("long").alias("c"))
+    return histogram(ages, "p09", bins, weight="c")
+
+
+def run_census_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return census_age_histogram(census_tables(spark, data_dir))
+
+
 # -------------------------------------------------------------------- audits, checks
 
+def commune_name_normalized(comunas: DataFrame) -> DataFrame:
+    """Stored names beside display names (NFC, trimmed, single-spaced) and match keys."""
+    nombre = clean_name("nom_comuna")
+    return comunas.select("codigo_comuna", "nom_comuna", nombre.alias("nombre"),
+                          F.lower(nombre).alias("nombre_clave"))
+
+
+def run_commune_name_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commune_name_normalized(census_tables(spark, data_dir, ["comunas"])["comunas"])
+
+
 def census_code_audit(personas: DataFrame) -> DataFrame:
     """Frequency of every raw code of sex, age and schooling, nulls included."""
     variables = ["p08", "p09", "escolaridad"]
@@ -312,3 +351,190 @@ def census_duplicate_household_report(tables: Tables) -> DataFrame:
 def run_census_duplicate_household_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return census_duplicate_household_report(
         census_tables(spark, data_dir, ["hogares", "personas"]))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over views named like the tables, stating what the census
+# jobs return; the tests compare each job with its statement.
+
+_JOINED_PERSONS = """
+  FROM personas p
+  JOIN hogares h ON p.hogar_ref_id = h.hogar_ref_id
+  JOIN viviendas v ON h.vivienda_ref_id = v.vivienda_ref_id
+  JOIN zonas z ON v.zonaloc_ref_id = z.zonaloc_ref_id
+  JOIN comunas c ON z.codigo_comuna = c.codigo_comuna"""
+
+_AGE_COUNTS_SQL = """
+  count(*) FILTER (WHERE p.p09 < 30) AS edad_menor_30,
+  count(*) FILTER (WHERE p.p09 BETWEEN 30 AND 40) AS edad_30_40,
+  count(*) FILTER (WHERE p.p09 BETWEEN 40 AND 50) AS edad_40_50,
+  count(*) FILTER (WHERE p.p09 BETWEEN 50 AND 60) AS edad_50_60,
+  count(*) FILTER (WHERE p.p09 BETWEEN 60 AND 70) AS edad_60_70,
+  count(*) FILTER (WHERE p.p09 BETWEEN 70 AND 80) AS edad_70_80,
+  count(*) FILTER (WHERE p.p09 > 80) AS edad_mayor_80"""
+
+_SCHOOLING_COUNTS_SQL = """
+  count(*) FILTER (WHERE p.escolaridad = 0) AS esc_0,
+  count(*) FILTER (WHERE p.escolaridad BETWEEN 1 AND 8) AS esc_1_8,
+  count(*) FILTER (WHERE p.escolaridad BETWEEN 8 AND 12) AS esc_8_12,
+  count(*) FILTER (WHERE p.escolaridad > 12) AS esc_mayor_12"""
+
+_SEX_COUNTS_SQL = """
+  count(*) FILTER (WHERE p.p08 = 1) AS sexo_m,
+  count(*) FILTER (WHERE p.p08 = 2) AS sexo_f"""
+
+
+def _per_zone_sql(counts: str) -> str:
+    return (f"SELECT CAST(z.geocodigo AS DOUBLE) AS geocodigo, c.nom_comuna,{counts}"
+            f"{_JOINED_PERSONS}\nGROUP BY z.geocodigo, c.nom_comuna")
+
+
+ZONE_CONSTRAINT_TABLE_SQL = _per_zone_sql(
+    f"{_AGE_COUNTS_SQL},{_SCHOOLING_COUNTS_SQL},{_SEX_COUNTS_SQL}")
+ZONE_AGE_BAND_COUNTS_SQL = _per_zone_sql(_AGE_COUNTS_SQL)
+ZONE_SCHOOLING_BAND_COUNTS_SQL = _per_zone_sql(_SCHOOLING_COUNTS_SQL)
+ZONE_SEX_COUNTS_SQL = _per_zone_sql(_SEX_COUNTS_SQL)
+
+ZONE_CONSTRAINT_TABLE_DISJOINT_SQL = _per_zone_sql("""
+  count(*) FILTER (WHERE p.p09 < 30) AS edad_0_29,
+  count(*) FILTER (WHERE p.p09 BETWEEN 30 AND 39) AS edad_30_39,
+  count(*) FILTER (WHERE p.p09 BETWEEN 40 AND 49) AS edad_40_49,
+  count(*) FILTER (WHERE p.p09 BETWEEN 50 AND 59) AS edad_50_59,
+  count(*) FILTER (WHERE p.p09 BETWEEN 60 AND 69) AS edad_60_69,
+  count(*) FILTER (WHERE p.p09 BETWEEN 70 AND 79) AS edad_70_79,
+  count(*) FILTER (WHERE p.p09 >= 80) AS edad_80_mas,
+  count(*) FILTER (WHERE p.escolaridad = 0) AS esc_0,
+  count(*) FILTER (WHERE p.escolaridad BETWEEN 1 AND 8) AS esc_1_8,
+  count(*) FILTER (WHERE p.escolaridad BETWEEN 9 AND 12) AS esc_9_12,
+  count(*) FILTER (WHERE p.escolaridad > 12) AS esc_mayor_12,""" + _SEX_COUNTS_SQL)
+
+ZONE_CONSTRAINT_TOTALS_CHECK_SQL = f"""
+WITH t AS ({_per_zone_sql('''
+  count(*) AS n_personas,
+  count(p.p09) AS n_edad_known,
+  count(*) FILTER (WHERE p.p09 IN (40, 50, 60, 70)) AS n_edad_boundary,''' + _AGE_COUNTS_SQL + ''',
+  count(p.escolaridad) AS n_esc_known,
+  count(*) FILTER (WHERE p.escolaridad = 8) AS n_esc_boundary,''' + _SCHOOLING_COUNTS_SQL + ''',
+  count(*) FILTER (WHERE p.p08 IN (1, 2)) AS n_sex_coded''')})
+SELECT geocodigo, nom_comuna, n_personas, n_edad_known, n_edad_boundary,
+       edad_menor_30 + edad_30_40 + edad_40_50 + edad_50_60 + edad_60_70 + edad_70_80
+         + edad_mayor_80 AS age_sum,
+       n_esc_known, n_esc_boundary, esc_0 + esc_1_8 + esc_8_12 + esc_mayor_12 AS esc_sum,
+       n_sex_coded,
+       (age_sum = n_edad_known + n_edad_boundary AND esc_sum = n_esc_known + n_esc_boundary) AS ok
+FROM t"""
+
+COMMUNE_CONSTRAINT_TABLE_SQL = (
+    "SELECT c.codigo_comuna, c.nom_comuna, count(*) AS n_personas,"
+    f"{_AGE_COUNTS_SQL},{_SCHOOLING_COUNTS_SQL},{_SEX_COUNTS_SQL}"
+    f"{_JOINED_PERSONS}\nGROUP BY c.codigo_comuna, c.nom_comuna")
+
+CENSUS_HIERARCHY_JOIN_SQL = (
+    "SELECT p.persona_ref_id, p.hogar_ref_id, h.vivienda_ref_id, v.zonaloc_ref_id, "
+    "z.codigo_comuna, z.geocodigo, c.nom_comuna, p.p08, p.p09, p.escolaridad"
+    f"{_JOINED_PERSONS}")
+
+CENSUS_CODE_AUDIT_SQL = """
+SELECT 'p08' AS variable, p08 AS value, count(*) AS n FROM personas GROUP BY p08
+UNION ALL SELECT 'p09', p09, count(*) FROM personas GROUP BY p09
+UNION ALL SELECT 'escolaridad', escolaridad, count(*) FROM personas GROUP BY escolaridad"""
+
+ZONE_AGE_QUANTILES_SQL = f"""
+SELECT v.zonaloc_ref_id, count(p.p09) AS n,
+       quantile_cont(p.p09, 0.25) AS q1, quantile_cont(p.p09, 0.5) AS median,
+       quantile_cont(p.p09, 0.75) AS q3
+{_JOINED_PERSONS}
+WHERE p.p09 IS NOT NULL
+GROUP BY v.zonaloc_ref_id"""
+
+
+def _histogram_sql(values: str, bins: int) -> str:
+    """Equal-width bins centred on the minimum, empty bins kept (DuckDB)."""
+    return f"""
+WITH vals AS ({values}),
+s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n FROM vals),
+w AS (SELECT lo, hi, n, (hi - lo) / {bins - 1} AS width FROM s WHERE n > 0),
+binned AS (
+  SELECT CAST(least(greatest(ceil((x - lo) / width - 0.5 - 1e-8), 0), {bins - 1}) AS INTEGER) AS bin
+  FROM vals, w WHERE w.hi > w.lo),
+grid AS (SELECT CAST(range AS INTEGER) AS bin FROM range({bins}))
+SELECT g.bin, lo + (g.bin - 0.5) * width AS lower, lo + (g.bin + 0.5) * width AS upper,
+       CAST(count(b.bin) AS BIGINT) AS n
+FROM grid g CROSS JOIN w LEFT JOIN binned b ON b.bin = g.bin
+WHERE w.hi > w.lo
+GROUP BY g.bin, lo, width
+UNION ALL
+SELECT 0, lo - 0.05, lo + 0.05, n FROM w WHERE hi = lo"""
+
+
+CENSUS_AGE_HISTOGRAM_SQL = _histogram_sql(
+    f"SELECT CAST(p.p09 AS DOUBLE) AS x {_JOINED_PERSONS} WHERE p.p09 IS NOT NULL", 40)
+
+HOUSEHOLD_SIZE_COUNTS_SQL = """
+WITH sizes AS (
+  SELECT k.hogar_ref_id, count(p.hogar_ref_id) AS n_personas
+  FROM (SELECT DISTINCT hogar_ref_id FROM hogares) k
+  LEFT JOIN personas p ON p.hogar_ref_id = k.hogar_ref_id
+  GROUP BY k.hogar_ref_id)
+SELECT n_personas, count(*) AS n_hogares FROM sizes GROUP BY n_personas"""
+
+ZONE_STRUCTURE_COUNTS_SQL = """
+SELECT z.zonaloc_ref_id, z.geocodigo,
+  (SELECT count(*) FROM viviendas v WHERE v.zonaloc_ref_id = z.zonaloc_ref_id) AS n_viviendas,
+  (SELECT count(*) FROM hogares h JOIN viviendas v ON h.vivienda_ref_id = v.vivienda_ref_id
+    WHERE v.zonaloc_ref_id = z.zonaloc_ref_id) AS n_hogares,
+  (SELECT count(*) FROM personas p JOIN hogares h ON p.hogar_ref_id = h.hogar_ref_id
+    JOIN viviendas v ON h.vivienda_ref_id = v.vivienda_ref_id
+    WHERE v.zonaloc_ref_id = z.zonaloc_ref_id) AS n_personas
+FROM zonas z"""
+
+CENSUS_TABLES_LOAD_SQL = """
+SELECT 'personas' AS table_name, (SELECT count(*) FROM personas) AS n_rows,
+  (SELECT count(DISTINCT persona_ref_id) FROM personas) AS n_keys,
+  (SELECT count(*) FROM personas) - (SELECT count(*) FROM (SELECT DISTINCT * FROM personas)) AS n_repeated_rows
+UNION ALL SELECT 'hogares', (SELECT count(*) FROM hogares), (SELECT count(DISTINCT hogar_ref_id) FROM hogares),
+  (SELECT count(*) FROM hogares) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hogares))
+UNION ALL SELECT 'viviendas', (SELECT count(*) FROM viviendas), (SELECT count(DISTINCT vivienda_ref_id) FROM viviendas),
+  (SELECT count(*) FROM viviendas) - (SELECT count(*) FROM (SELECT DISTINCT * FROM viviendas))
+UNION ALL SELECT 'zonas', (SELECT count(*) FROM zonas), (SELECT count(DISTINCT zonaloc_ref_id) FROM zonas),
+  (SELECT count(*) FROM zonas) - (SELECT count(*) FROM (SELECT DISTINCT * FROM zonas))
+UNION ALL SELECT 'comunas', (SELECT count(*) FROM comunas), (SELECT count(DISTINCT codigo_comuna) FROM comunas),
+  (SELECT count(*) FROM comunas) - (SELECT count(*) FROM (SELECT DISTINCT * FROM comunas))"""
+
+COMMUNE_NAME_NORMALIZED_SQL = """
+SELECT codigo_comuna, nom_comuna,
+  regexp_replace(trim(nfc_normalize(nom_comuna), ' \t\n\r'), '\\s+', ' ', 'g') AS nombre,
+  lower(regexp_replace(trim(nfc_normalize(nom_comuna), ' \t\n\r'), '\\s+', ' ', 'g')) AS nombre_clave
+FROM comunas"""
+
+
+def _orphan_sql(child: str, parent: str, key: str) -> str:
+    return f"""
+SELECT '{child}.{key}' AS link, (SELECT count(*) FROM {child}) AS n_child_rows,
+  (SELECT count(*) FROM {child} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{key})) AS n_orphan_rows,
+  (SELECT count(DISTINCT c.{key}) FROM {child} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{key})) AS n_orphan_keys"""
+
+
+CENSUS_ORPHAN_REPORT_SQL = "\nUNION ALL".join(_orphan_sql(*link) for link in _LINKS)
+
+CENSUS_DUPLICATE_HOUSEHOLD_REPORT_SQL = """
+WITH rep AS (
+  SELECT hogar_ref_id, count(*) AS n_copies,
+         count(DISTINCT (hogar_ref_id, vivienda_ref_id, nhogar, tipo_hogar)) = 1 AS identical_copies
+  FROM hogares GROUP BY hogar_ref_id HAVING count(*) >= 2)
+SELECT r.hogar_ref_id, r.n_copies, r.identical_copies,
+       (SELECT count(*) FROM personas p WHERE p.hogar_ref_id = r.hogar_ref_id) AS n_personas
+FROM rep r"""
+
+ZONE_GEOCODE_CHECK_SQL = """
+WITH g AS (
+  SELECT z.*, regexp_full_match(geocodigo, '[0-9]{11}') AS ok FROM zonas z)
+SELECT zonaloc_ref_id,
+  CASE WHEN ok THEN CAST(substr(geocodigo, 1, 5) AS INTEGER) END AS comuna_geo,
+  CASE WHEN ok THEN CAST(substr(geocodigo, 6, 2) AS INTEGER) END AS distrito,
+  CASE WHEN ok THEN CAST(substr(geocodigo, 8, 1) AS INTEGER) END AS area_geo,
+  CASE WHEN ok THEN CAST(substr(geocodigo, 9, 3) AS INTEGER) END AS zona,
+  CASE WHEN ok THEN CAST(substr(geocodigo, 1, 5) AS INTEGER) = codigo_comuna END AS commune_match,
+  CASE WHEN ok THEN CAST(substr(geocodigo, 8, 1) AS INTEGER) = area END AS area_match,
+  codigo_comuna IN (SELECT codigo_comuna FROM comunas) AS commune_known
+FROM g"""

@@ -243,3 +243,95 @@ def run_survey_census_commune_coverage(spark: SparkSession, data_dir: str) -> Da
                                           census_tables(spark, data_dir))
 
 
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over views named like the tables, stating what the survey
+# jobs return; the tests compare each job with its statement.
+
+
+def _int_sql(x: str) -> str:
+    return (f"CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) "
+            f"AND trunc({x}) BETWEEN -2147483648 AND 2147483647 "
+            f"THEN CAST(trunc({x}) AS INTEGER) END")
+
+
+COMMUNE_CODE_SQL = ("CASE WHEN estrato IS NOT NULL AND NOT isnan(estrato) THEN "
+                    "TRY_CAST(substr(CAST(CAST(trunc(estrato) AS HUGEINT) AS VARCHAR), 1, 5) "
+                    "AS INTEGER) END")
+
+PREPARE_SURVEY_SQL = (
+    f"SELECT esc, {_int_sql('edad')} AS edad, {_int_sql('sexo')} AS sexo, "
+    f"{_int_sql('e6a')} AS e6a, {_int_sql('ypc')} AS ypc, {COMMUNE_CODE_SQL} AS \"Comuna\" "
+    "FROM encuesta")
+
+
+def _audit_sql(col: str) -> str:
+    finite = f"({col} IS NOT NULL AND NOT isnan({col}) AND NOT isinf({col}))"
+    inr = f"trunc({col}) BETWEEN -2147483648 AND 2147483647"
+    return (f"SELECT '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS n_null_in, "
+            f"count(*) FILTER (WHERE isnan({col})) AS n_nan, "
+            f"count(*) FILTER (WHERE {finite} AND NOT ({inr})) AS n_out_of_range, "
+            f"count(*) FILTER (WHERE {finite} AND {inr} AND {col} <> trunc({col})) AS n_fraction "
+            "FROM encuesta")
+
+
+PREPARE_SURVEY_CAST_AUDIT_SQL = "\nUNION ALL ".join(
+    _audit_sql(c) for c in ("edad", "sexo", "e6a", "ypc", "estrato"))
+
+SURVEY_INTAKE_LOAD_SQL = (
+    f"SELECT * FROM encuesta WHERE estrato IS NOT NULL AND NOT isnan(estrato) "
+    f"AND ({COMMUNE_CODE_SQL}) IN (SELECT codigo_comuna FROM comunas)")
+
+SURVEY_LATEST_RECORDS_SQL = """
+SELECT DISTINCT * FROM encuesta e
+WHERE version = (SELECT max(version) FROM encuesta x
+                 WHERE x.folio = e.folio AND x.id_persona = e.id_persona)"""
+
+SURVEY_REVISION_DIFFS_SQL = """
+WITH v AS (SELECT DISTINCT folio, id_persona, version, ytot, edad FROM encuesta),
+k AS (SELECT folio, id_persona, count(*) AS n_versions, min(version) AS lo, max(version) AS hi
+      FROM v GROUP BY folio, id_persona HAVING count(*) >= 2)
+SELECT k.folio, k.id_persona, k.n_versions, k.lo AS first_version, k.hi AS last_version,
+       a.ytot AS ytot_first, b.ytot AS ytot_last, a.edad AS edad_first, b.edad AS edad_last
+FROM k JOIN v a ON a.folio = k.folio AND a.id_persona = k.id_persona AND a.version = k.lo
+       JOIN v b ON b.folio = k.folio AND b.id_persona = k.id_persona AND b.version = k.hi"""
+
+_MIDNIGHT_SQL = "CAST(fecha_entrevista AS TIMESTAMP)"
+_LATE_SQL = f"(CAST(recibido_en AS TIMESTAMP) >= {_MIDNIGHT_SQL} + INTERVAL 30 DAY)"
+
+SURVEY_LATE_RECORDS_SQL = f"""
+SELECT folio, id_persona, version, fecha_entrevista, recibido_en,
+       (epoch_us(CAST(recibido_en AS TIMESTAMP)) - epoch_us({_MIDNIGHT_SQL})) / 86400000000.0 AS lag_days
+FROM encuesta WHERE {_LATE_SQL}"""
+
+SURVEY_INTAKE_DAILY_COUNTS_SQL = f"""
+SELECT fecha_entrevista, count(*) AS n_rows,
+  count(DISTINCT (folio, id_persona)) AS n_personas,
+  count(*) FILTER (WHERE version > 1) AS n_revisions,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM encuesta d
+                                    WHERE d.fecha_entrevista = e.fecha_entrevista)) AS n_resent,
+  min(recibido_en) AS first_received, max(recibido_en) AS last_received,
+  count(*) FILTER (WHERE {_LATE_SQL}) AS n_late
+FROM encuesta e GROUP BY fecha_entrevista"""
+
+SURVEY_COMMUNE_COUNTS_SQL = f"""
+WITH s AS (SELECT {COMMUNE_CODE_SQL} AS code, folio FROM encuesta)
+SELECT s.code AS "Comuna", c.nom_comuna, count(*) AS n_rows, count(DISTINCT s.folio) AS n_folios
+FROM s LEFT JOIN comunas c ON c.codigo_comuna = s.code
+GROUP BY s.code, c.nom_comuna"""
+
+SURVEY_CENSUS_COMMUNE_COVERAGE_SQL = f"""
+WITH census AS (
+  SELECT c.codigo_comuna, count(*) AS n_censo
+  FROM personas p JOIN hogares h ON p.hogar_ref_id = h.hogar_ref_id
+  JOIN viviendas v ON h.vivienda_ref_id = v.vivienda_ref_id
+  JOIN zonas z ON v.zonaloc_ref_id = z.zonaloc_ref_id
+  JOIN comunas c ON z.codigo_comuna = c.codigo_comuna GROUP BY c.codigo_comuna),
+survey AS (
+  SELECT {COMMUNE_CODE_SQL} AS codigo_comuna, count(DISTINCT (folio, id_persona)) AS n_encuesta
+  FROM encuesta WHERE ({COMMUNE_CODE_SQL}) IS NOT NULL GROUP BY 1)
+SELECT coalesce(census.codigo_comuna, survey.codigo_comuna) AS codigo_comuna,
+       coalesce(n_censo, 0) AS n_censo, coalesce(n_encuesta, 0) AS n_encuesta,
+       CASE WHEN coalesce(n_censo, 0) > 0 THEN coalesce(n_encuesta, 0) / n_censo END AS share
+FROM census FULL OUTER JOIN survey ON census.codigo_comuna = survey.codigo_comuna"""
