@@ -84,7 +84,7 @@ def boxplot_fences(df: DataFrame, value: str, group: str) -> DataFrame:
 
 def _with_fences(df: DataFrame, value: str, group: str) -> DataFrame:
     fences = boxplot_fences(df, value, group)
-    return df.where(~is_missing(value)).join(bounded_broadcast(fences), group)
+    return df.where(~is_missing(value)).join(bounded_broadcast(fences, materialize=True), group)
 
 
 def _outside(value: str):
@@ -151,7 +151,7 @@ def kernel_density(df: DataFrame, value: str, group: str, points: int = 512) ->
     aggregation sums the kernel terms per ``(group, point)`` before the shuffle.
     """
     spark = df.sparkSession
-    bw = bounded_broadcast(silverman_bandwidths(df, value, group))
+    bw = bounded_broadcast(silverman_bandwidths(df, value, group), materialize=True)
     vc = (df.where(~is_missing(value)).groupBy(group, value)
           .agg(F.count(F.lit(1)).alias("c")).join(bw, group))
     span = vc.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()

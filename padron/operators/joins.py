@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from padron.session import checkpoint_root
+
 #: Default upper bound, in rows, for a side that may be broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -28,8 +30,18 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its size is checked to be at most ``limit`` rows."""
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                      materialize: bool = False) -> DataFrame:
+    """``broadcast(df)`` when its size is checked to be at most ``limit`` rows.
+
+    With ``materialize`` the side is first written to the session's
+    checkpoint folder (``DataFrame.checkpoint``), so a derived table (group
+    statistics, fences, bandwidths) is computed once for both the size check
+    and the join, and its lineage is cut.
+    """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 

@@ -12,6 +12,11 @@ split into ordered buckets whose edges come from a bounded
 wanted ranks are sorted, each within its own task. The answer stays exact:
 the sketch only decides where bucket edges fall.
 
+When a size check shows that every group has at most ``WINDOW_VALUES``
+distinct values, the buckets are skipped: one window per group ranks the
+``(value, count)`` pairs and one aggregate picks the wanted ranks, with no
+join. The check makes the one-task-per-group sort safe.
+
 Missing values (null and NaN) are ignored.
 """
 
@@ -24,8 +29,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from padron.session import checkpoint_root
+
 #: Buckets per group in the distributed (grouped) path.
 GROUP_BUCKETS = 64
+#: A group with at most this many distinct values is ranked in one window task.
+WINDOW_VALUES = 200_000
 #: Aim for about this many distinct values per bucket in the global path.
 VALUES_PER_BUCKET = 250_000
 MAX_BUCKETS = 4096
@@ -75,6 +84,8 @@ def global_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         n = int(head["n"] or 0)
         if n == 0:
             return 0, {p: None for p in probs}
+        if int(head["d"]) <= WINDOW_VALUES:
+            return n, _window_picks(vc, value, probs, n)
         buckets = max(16, min(MAX_BUCKETS, int(head["d"]) // VALUES_PER_BUCKET + 1))
         edges = vc.agg(F.percentile_approx(value, _fractions(buckets),
                                            max(10_000, 10 * buckets)).alias("e")).first()["e"]
@@ -109,18 +120,76 @@ def global_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         vc.unpersist()
 
 
+def _rank_flags(k: int | Column, cum: Column, c: Column) -> Column:
+    """The row whose cumulative count range ``[cum - c, cum)`` holds rank ``k``."""
+    return ((cum - c) <= k) & (k < cum)
+
+
+def _window_picks(vc: DataFrame, value: str, probs: Sequence[float],
+                  n: int) -> dict[float, float]:
+    """Global quantiles when the distinct values are few enough for one task."""
+    w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = vc.withColumn("_cum", F.sum("c").over(w))
+    ranks = sorted({k for p in probs for k in _ranks(n, p)[1:]})
+    row = ranked.agg(*[F.max(F.when(_rank_flags(k, F.col("_cum"), F.col("c")), F.col(value)))
+                       .alias(f"k{k}") for k in ranks]).first()
+    out = {}
+    for p in probs:
+        h, k_lo, k_hi = _ranks(n, p)
+        out[p] = _interpolate(row[f"k{k_lo}"], row[f"k{k_hi}"], h, k_lo)
+    return out
+
+
+def _window_grouped(vc: DataFrame, value: str, probs: Sequence[float],
+                    by: list[str]) -> DataFrame:
+    """Grouped quantiles by one window per group (groups checked to be small)."""
+    cum_w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    all_w = Window.partitionBy(*by)
+    ranked = (vc.withColumn("_cum", F.sum("c").over(cum_w))
+              .withColumn("n", F.sum("c").over(all_w)))
+    cum, c = F.col("_cum"), F.col("c")
+    aggs = [F.first("n").alias("n")]
+    for i, p in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(float(p))
+        aggs.append(F.max(F.when(_rank_flags(F.floor(h), cum, c), F.col(value))).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when(_rank_flags(F.ceil(h), cum, c), F.col(value))).alias(f"_hi{i}"))
+    picked = ranked.groupBy(*by).agg(*aggs)
+    rows = []
+    for i, p in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(float(p))
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        q = F.when(hi == lo, lo).otherwise(lo + (h - F.floor(h)) * (hi - lo))
+        rows.append(F.struct(F.lit(float(p)).alias("p"), q.alias("value")))
+    return picked.select(*by, F.col("n").cast("long").alias("n"),
+                         F.explode(F.array(*rows)).alias("_q")) \
+        .select(*by, "_q.p", "_q.value", "n")
+
+
+def max_distinct_per_group(vc: DataFrame, by: Sequence[str]) -> int:
+    """The largest number of distinct values in any group of a value-count table."""
+    row = vc.groupBy(*by).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d").alias("m")).first()
+    return int(row["m"] or 0)
+
+
 def grouped_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                       by: Sequence[str], weight: str | None = None,
-                      buckets: int = GROUP_BUCKETS) -> DataFrame:
-    """``(by..., p, value, n)`` for every group of ``by``; lazy and distributed.
+                      buckets: int = GROUP_BUCKETS, materialize: bool = False) -> DataFrame:
+    """``(by..., p, value, n)`` for every group of ``by``; distributed.
 
-    Groups with no valid value are absent.
+    Groups with no valid value are absent. ``materialize`` writes the value
+    counts to the checkpoint folder first, so an expensive input (a chain of
+    joins) is computed once for the size check and the quantiles.
     """
     by = list(by)
     if not by:
         raise ValueError("grouped_quantiles needs at least one group column; "
                          "use global_quantiles for the whole table")
     vc = value_counts(df, value, by, weight)
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        vc = vc.checkpoint(eager=True)
+    if max_distinct_per_group(vc, by) <= WINDOW_VALUES:
+        return _window_grouped(vc, value, probs, by)
     groups = vc.groupBy(*by).agg(
         F.sum("c").alias("n"),
         F.percentile_approx(value, _fractions(buckets), 10_000).alias("_edges"))
@@ -159,9 +228,11 @@ def grouped_quantiles(df: DataFrame, value: str, probs: Sequence[float],
 
 
 def quantile_columns(df: DataFrame, value: str, named: Mapping[str, float],
-                     by: Sequence[str], weight: str | None = None) -> DataFrame:
+                     by: Sequence[str], weight: str | None = None,
+                     materialize: bool = False) -> DataFrame:
     """One row per group with a column per named probability, plus ``n``."""
-    long = grouped_quantiles(df, value, list(named.values()), by, weight)
+    long = grouped_quantiles(df, value, list(named.values()), by, weight,
+                             materialize=materialize)
     aggs = [F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(name)
             for name, p in named.items()]
     return long.groupBy(*by).agg(F.max("n").alias("n"), *aggs)

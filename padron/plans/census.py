@@ -126,7 +126,7 @@ def zone_age_quantiles(tables: Tables) -> DataFrame:
     """Per zone, exact type 7 quartiles of the age of joined persons."""
     counts = hierarchy.zone_value_counts(tables, "p09")
     q = quantile_columns(counts, "p09", {"q1": 0.25, "median": 0.5, "q3": 0.75},
-                         ["zonaloc_ref_id"], weight="c")
+                         ["zonaloc_ref_id"], weight="c", materialize=True)
     return q.select("zonaloc_ref_id", F.col("n").cast("long").alias("n"), "q1", "median", "q3")
 
 

@@ -11,7 +11,15 @@ def type7(values, p):
     return x[lo] if x[hi] == x[lo] else x[lo] + (h - lo) * (x[hi] - x[lo])
 
 
-def test_hand_case(spark):
+@pytest.fixture(params=["window", "buckets"])
+def path(request, monkeypatch):
+    """Run each case through the one-window path and through the bucketed path."""
+    if request.param == "buckets":
+        monkeypatch.setattr(Q, "WINDOW_VALUES", 0)
+    return request.param
+
+
+def test_hand_case(spark, path):
     df = spark.createDataFrame([(float(v),) for v in (10, 20, 30, 40, 50)], "x double")
     n, q = Q.global_quantiles(df, "x", [0.8, 0.5, 0.0, 1.0])
     assert n == 5
@@ -19,7 +27,7 @@ def test_hand_case(spark):
     assert q[0.5] == 30.0 and q[0.0] == 10.0 and q[1.0] == 50.0
 
 
-def test_missing_values_are_ignored(spark):
+def test_missing_values_are_ignored(spark, path):
     rows = [(1.0,), (None,), (float("nan"),), (3.0,)]
     df = spark.createDataFrame(rows, "x double")
     n, q = Q.global_quantiles(df, "x", [0.5])
@@ -32,7 +40,7 @@ def test_empty_input(spark):
     assert n == 0 and q[0.5] is None
 
 
-def test_global_matches_numpy_with_ties_and_many_buckets(spark, monkeypatch):
+def test_global_matches_numpy_with_ties_and_many_buckets(spark, monkeypatch, path):
     monkeypatch.setattr(Q, "VALUES_PER_BUCKET", 50)
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.integers(0, 400, 3000), np.full(500, 123)]).astype(float)
@@ -44,7 +52,7 @@ def test_global_matches_numpy_with_ties_and_many_buckets(spark, monkeypatch):
         assert q[p] == pytest.approx(type7(vals, p), abs=1e-9)
 
 
-def test_grouped_matches_numpy(spark):
+def test_grouped_matches_numpy(spark, path):
     rng = np.random.default_rng(5)
     rows = []
     groups = {"a": rng.normal(0, 1, 2000), "b": rng.integers(0, 5, 300).astype(float),
@@ -62,7 +70,7 @@ def test_grouped_matches_numpy(spark):
             assert value == pytest.approx(type7(vals, p), abs=1e-9)
 
 
-def test_weighted_values(spark):
+def test_weighted_values(spark, path):
     df = spark.createDataFrame([("z", 1.0, 3), ("z", 2.0, 1), ("z", 5.0, 2)],
                                "g string, x double, w long")
     rows = Q.grouped_quantiles(df, "x", [0.5], ["g"], weight="w").collect()
@@ -70,7 +78,7 @@ def test_weighted_values(spark):
     assert rows[0]["n"] == 6
 
 
-def test_trim_drops_ties_and_constant(spark):
+def test_trim_drops_ties_and_constant(spark, path):
     df = spark.createDataFrame([(7.0,), (7.0,), (7.0,)], "x double")
     trimmed, cut = Q.quantile_trim(df, "x", 0.8)
     assert cut == 7.0 and trimmed.count() == 0
@@ -79,7 +87,7 @@ def test_trim_drops_ties_and_constant(spark):
     assert sorted(r.x for r in trimmed.collect()) == [10, 20, 30, 40]
 
 
-def test_partitioning_does_not_change_result(spark):
+def test_partitioning_does_not_change_result(spark, path):
     rng = np.random.default_rng(11)
     vals = rng.integers(0, 50, 1000).astype(float)
     df = spark.createDataFrame([(int(i % 3), float(v)) for i, v in enumerate(vals)], "g int, x double")
