@@ -107,3 +107,20 @@ def test_census_stream_skips_replayed_batches(spark, sf_small):
     assert len(store.merged_batches()) == 3
     merged = store.current()
     assert _same(merged, census.zone_constraint_table(tables)) is None
+
+
+def test_late_records_stream_equals_batch(spark, sf_small):
+    from padron.plans.survey import survey_late_records
+    from padron.streaming.late_records_stream import run_survey_late_records_stream
+
+    streamed = run_survey_late_records_stream(spark, sf_small)
+    batch = survey_late_records(survey_table(spark, sf_small))
+    assert _same(batch, streamed) is None
+
+
+def test_schema_mismatch_names_the_table(spark, sf_small):
+    import pytest
+    from padron.sources.tables import SchemaMismatchError, read_table
+
+    with pytest.raises(SchemaMismatchError, match="hogares"):
+        read_table(spark, os.path.join(sf_small, "viviendas.parquet"), "hogares")
