@@ -256,7 +256,8 @@ def fit_ols_by_group(df: DataFrame, response: Column, terms: Sequence[Term],
     for i, t in enumerate(terms, start=1):
         fitted = fitted + F.coalesce(F.col(f"_b{i}"), F.lit(0.0)) * t.expr
     resid = response - fitted
-    rss = (df.join(bounded_broadcast(coefs), by)
+    coefs = bounded_broadcast(coefs, materialize=True)
+    rss = (df.join(coefs, by)
            .groupBy(*by).agg(F.sum(resid * resid).alias("_rss")))
     full = coefs.join(rss, by, "left")
     df_res = F.col("_n") - F.col("_rank")

@@ -353,7 +353,8 @@ def run_income_ols_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
     cuts = quantile_columns(rows, "ingreso", {"_cut": TRIM_P}, ["Comuna"]).drop("n")
     from padron.operators.joins import bounded_broadcast
 
-    sample = rows.join(bounded_broadcast(cuts), "Comuna").where(F.col("ingreso") < F.col("_cut"))
+    sample = rows.join(bounded_broadcast(cuts, materialize=True), "Comuna") \
+        .where(F.col("ingreso") < F.col("_cut"))
     present = {r["sexo"] for r in rows.select("sexo").distinct().collect()}
     used = [lv for lv in levels if lv in present]
     terms = ([Term("educ", F.col("educ")), Term("edad", F.col("edad"))]

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from padron.operators.bands import CONSTRAINT_BANDS, band_conditions, sum_counts
+from padron.operators.joins import bounded_broadcast
 from padron.plans import hierarchy
 from padron.plans.survey import latest_records
 from padron.sources.schemas import SURVEY_SCHEMA
@@ -140,8 +141,12 @@ class ZoneCountStore(_SnapshotStore):
     def _merge(self, batch_id: str, personas: DataFrame, links: DataFrame,
                tables: Mapping[str, DataFrame], links_path: str | None) -> None:
         conditions = band_conditions(CONSTRAINT_BANDS)
-        per_household = hierarchy.household_counts(personas, conditions)
-        per_zone = sum_counts(per_household.join(links, "hogar_ref_id"), ["zonaloc_ref_id"],
+        # A delivery is small next to the accumulated links: its per-household
+        # counts are broadcast (after a size check) so the links are only
+        # scanned, never shuffled.
+        per_household = bounded_broadcast(hierarchy.household_counts(personas, conditions),
+                                          materialize=True)
+        per_zone = sum_counts(links.join(per_household, "hogar_ref_id"), ["zonaloc_ref_id"],
                               ZONE_COUNT_COLUMNS)
         delta = hierarchy.geocode_as_double(
             hierarchy.attach_zone_names(per_zone, tables, ZONE_COUNT_COLUMNS))

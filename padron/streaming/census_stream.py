@@ -1,7 +1,9 @@
 """Streaming census tabulation: persons as a stream against the static hierarchy.
 
-Each micro-batch of persons is counted per household (a partial aggregate that
-absorbs the largest household), joined to the static household → zone links
+The household → zone links are computed once when the stream starts and
+stored beside the counts. Each micro-batch of persons is counted per
+household (a partial aggregate that absorbs the largest household), joined to
+those links (the small micro-batch side is broadcast after a size check)
 and merged into a :class:`~padron.plans.incremental.ZoneCountStore` keyed by
 the micro-batch id. The stream's checkpoint records offsets; the store's
 ledger records merged batches, so a micro-batch replayed after a restart is
@@ -10,6 +12,8 @@ skipped and no person is counted twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from padron.plans.incremental import ZoneCountStore
@@ -24,9 +28,12 @@ def start_census_zone_counts(spark: SparkSession, personas_path: str, tables, st
                              available_now: bool = True):
     """Start the stream; returns the query and the store it maintains."""
     store = ZoneCountStore(spark, store_root)
-    links = (tables["hogares"].select("hogar_ref_id", "vivienda_ref_id")
-             .join(tables["viviendas"].select("vivienda_ref_id", "zonaloc_ref_id"),
-                   "vivienda_ref_id").select("hogar_ref_id", "zonaloc_ref_id"))
+    links_path = f"{store_root.rstrip('/')}/static-links/{uuid.uuid4().hex}"
+    (tables["hogares"].select("hogar_ref_id", "vivienda_ref_id")
+     .join(tables["viviendas"].select("vivienda_ref_id", "zonaloc_ref_id"), "vivienda_ref_id")
+     .select("hogar_ref_id", "zonaloc_ref_id")
+     .write.mode("error").parquet(links_path))
+    links = spark.read.parquet(links_path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         store.merge_person_batch(f"epoch={epoch_id}", batch, links, tables)
