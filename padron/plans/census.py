@@ -211,19 +211,23 @@ def run_zone_structure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                                ["personas", "hogares", "viviendas", "zonas"]))
 
 
-def zone_household_count_approx(tables: Tables, rsd: float = 0.01) -> DataFrame:
-    """Per zone with joined persons, an HyperLogLog++ estimate of distinct households.
+def zone_household_count_approx(tables: Tables, lg_config_k: int = 14) -> DataFrame:
+    """Per zone with joined persons, a HyperLogLog estimate of distinct households.
 
     Households are first reduced to one row per key that has persons, so the
     sketch sees households, never individual persons; copies of a key hash
-    alike and count once.
+    alike and count once. The DataSketches HLL sketch (relative standard
+    error about 1.04 / sqrt(2^lg_config_k), 0.8% at 14) keeps an exact list of
+    hashes while a zone is small, so small counts are not distorted by
+    register collisions; sketches merge across tasks.
     """
     keys = hierarchy.household_counts(tables["personas"], {}, total="n").select("hogar_ref_id")
     households = tables["hogares"].select("hogar_ref_id", "vivienda_ref_id")
     dwellings = tables["viviendas"].select("vivienda_ref_id", "zonaloc_ref_id")
     rows = keys.join(households, "hogar_ref_id").join(dwellings, "vivienda_ref_id")
     est = rows.groupBy("zonaloc_ref_id").agg(
-        F.approx_count_distinct("hogar_ref_id", rsd).cast("long").alias("n_hogares_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("hogar_ref_id", lg_config_k))
+        .cast("long").alias("n_hogares_approx"))
     known = hierarchy.zone_dimension(tables, ["zonaloc_ref_id"]).distinct()
     return est.join(known, "zonaloc_ref_id", "left_semi")
 

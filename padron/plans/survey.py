@@ -204,12 +204,18 @@ def run_survey_commune_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey_commune_counts(survey_table(spark, data_dir), comunas)
 
 
-def survey_distinct_persons_approx(encuesta: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct interviewed persons per commune code."""
+def survey_distinct_persons_approx(encuesta: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct interviewed persons per commune code.
+
+    A person is the 64-bit hash of ``(folio, id_persona)``; the mergeable
+    DataSketches HLL sketch (about 0.8% relative standard error at 14) is
+    exact while a commune is small.
+    """
     person = F.xxhash64("folio", "id_persona")
     return (encuesta.select(commune_code("estrato").alias("Comuna"), person.alias("_p"))
             .groupBy("Comuna")
-            .agg(F.approx_count_distinct("_p", rsd).cast("long").alias("n_personas_approx")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("_p", lg_config_k))
+                 .cast("long").alias("n_personas_approx")))
 
 
 def run_survey_distinct_persons_approx(spark: SparkSession, data_dir: str) -> DataFrame:
