@@ -357,7 +357,7 @@ def run_census_duplicate_household_report(spark: SparkSession, data_dir: str) ->
         census_tables(spark, data_dir, ["hogares", "personas"]))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL statements of the results
 # DuckDB statements over views named like the tables, stating what the census
 # jobs return; the tests compare each job with its statement.
 

@@ -403,7 +403,7 @@ def run_income_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(T.StructType(stored.schema.fields)).parquet(f"{base}/sample")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL statements of the results
 # DuckDB statements over views named like the tables, stating what the income
 # jobs return; the tests compare each job with its statement.
 

@@ -251,7 +251,7 @@ def run_survey_census_commune_coverage(spark: SparkSession, data_dir: str) -> Da
 
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL statements of the results
 # DuckDB statements over views named like the tables, stating what the survey
 # jobs return; the tests compare each job with its statement.
 
