@@ -145,6 +145,45 @@ def run_census_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return census_age_histogram(census_tables(spark, data_dir))
 
 
+# ----------------------------------------------------------------- age pyramid
+
+PYRAMID_STEP = 5
+PYRAMID_TOP = 85
+
+
+def age_group(age: str = "p09", step: int = PYRAMID_STEP, top: int = PYRAMID_TOP) -> F.Column:
+    """Lower bound of the ``step``-year age group, with ``top`` and over in one group."""
+    a = F.col(age)
+    return F.when(a.isNotNull(), F.least(F.floor(a / step) * step, F.lit(top)).cast("int"))
+
+
+def commune_age_sex_pyramid(tables: Tables) -> DataFrame:
+    """Joined persons per commune, five-year age group (85 and over last) and sex code.
+
+    Persons with a known age and sex code 1 or 2 are counted per (household,
+    age group, sex) before any join, so the largest household shrinks to a
+    few rows; parent copies multiply counts as in the constraint table.
+    """
+    persons = (tables["personas"].where(F.col("p09").isNotNull() & F.col("p08").isin(1, 2))
+               .select("hogar_ref_id", age_group().alias("edad_desde"),
+                       F.col("p08").alias("sexo")))
+    per_household = persons.groupBy("hogar_ref_id", "edad_desde", "sexo").agg(
+        F.count(F.lit(1)).alias("n"))
+    households = tables["hogares"].select("hogar_ref_id", "vivienda_ref_id")
+    dwellings = tables["viviendas"].select("vivienda_ref_id", "zonaloc_ref_id")
+    per_zone = (per_household.join(households, "hogar_ref_id")
+                .join(dwellings, "vivienda_ref_id")
+                .groupBy("zonaloc_ref_id", "edad_desde", "sexo").agg(F.sum("n").alias("n")))
+    zones = bounded_broadcast(hierarchy.zone_dimension(tables, ["zonaloc_ref_id", "codigo_comuna"]))
+    return (per_zone.join(zones, "zonaloc_ref_id")
+            .groupBy("codigo_comuna", "edad_desde", "sexo")
+            .agg(F.sum("n").cast("long").alias("n_personas")))
+
+
+def run_commune_age_sex_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commune_age_sex_pyramid(census_tables(spark, data_dir))
+
+
 # -------------------------------------------------------------------- audits, checks
 
 def commune_name_normalized(comunas: DataFrame) -> DataFrame:
@@ -542,3 +581,10 @@ SELECT zonaloc_ref_id,
   CASE WHEN ok THEN CAST(substr(geocodigo, 8, 1) AS INTEGER) = area END AS area_match,
   codigo_comuna IN (SELECT codigo_comuna FROM comunas) AS commune_known
 FROM g"""
+
+COMMUNE_AGE_SEX_PYRAMID_SQL = f"""
+SELECT c.codigo_comuna, CAST(least(floor(p.p09 / 5) * 5, 85) AS INTEGER) AS edad_desde,
+       p.p08 AS sexo, count(*) AS n_personas
+{_JOINED_PERSONS}
+WHERE p.p09 IS NOT NULL AND p.p08 IN (1, 2)
+GROUP BY 1, 2, 3"""

@@ -251,6 +251,35 @@ def run_survey_census_commune_coverage(spark: SparkSession, data_dir: str) -> Da
 
 
 
+def survey_expanded_population(encuesta: DataFrame, tables) -> DataFrame:
+    """Per commune code: current survey persons, their expanded population and census persons.
+
+    The expansion factor ``expr`` of each person's latest version is summed,
+    which is the population the survey represents; beside it stand the
+    joined census persons, the margin a microsimulation is calibrated to.
+    Codes present on either side appear (full outer join), zeros when absent.
+    """
+    from padron.plans.census import commune_constraint_table
+
+    current = latest_records(encuesta).select(commune_code("estrato").alias("codigo_comuna"), "expr")
+    survey_side = (current.where(F.col("codigo_comuna").isNotNull())
+                   .groupBy("codigo_comuna")
+                   .agg(F.count(F.lit(1)).alias("n_encuesta"), F.sum("expr").alias("poblacion_expandida")))
+    census = commune_constraint_table(tables).groupBy("codigo_comuna").agg(
+        F.sum("n_personas").cast("long").alias("n_censo"))
+    both = survey_side.join(census, "codigo_comuna", "full_outer")
+    n_censo = F.coalesce("n_censo", F.lit(0)).cast("long")
+    expanded = F.coalesce("poblacion_expandida", F.lit(0.0))
+    return both.select("codigo_comuna",
+                       F.coalesce("n_encuesta", F.lit(0)).cast("long").alias("n_encuesta"),
+                       expanded.alias("poblacion_expandida"), n_censo.alias("n_censo"),
+                       F.when(n_censo > 0, expanded / n_censo).alias("ratio_expandida_censo"))
+
+
+def run_survey_expanded_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_expanded_population(survey_table(spark, data_dir), census_tables(spark, data_dir))
+
+
 # ------------------------------------------------------ SQL statements of the results
 # DuckDB statements over views named like the tables, stating what the survey
 # jobs return; the tests compare each job with its statement.
@@ -341,3 +370,21 @@ SELECT coalesce(census.codigo_comuna, survey.codigo_comuna) AS codigo_comuna,
        coalesce(n_censo, 0) AS n_censo, coalesce(n_encuesta, 0) AS n_encuesta,
        CASE WHEN coalesce(n_censo, 0) > 0 THEN coalesce(n_encuesta, 0) / n_censo END AS share
 FROM census FULL OUTER JOIN survey ON census.codigo_comuna = survey.codigo_comuna"""
+
+SURVEY_EXPANDED_POPULATION_SQL = f"""
+WITH cur AS ({SURVEY_LATEST_RECORDS_SQL}),
+s AS (SELECT {COMMUNE_CODE_SQL} AS codigo_comuna, count(*) AS n_encuesta,
+             sum(expr) AS poblacion_expandida
+      FROM cur WHERE ({COMMUNE_CODE_SQL}) IS NOT NULL GROUP BY 1),
+c AS (
+  SELECT c.codigo_comuna, count(*) AS n_censo
+  FROM personas p JOIN hogares h ON p.hogar_ref_id = h.hogar_ref_id
+  JOIN viviendas v ON h.vivienda_ref_id = v.vivienda_ref_id
+  JOIN zonas z ON v.zonaloc_ref_id = z.zonaloc_ref_id
+  JOIN comunas c ON z.codigo_comuna = c.codigo_comuna GROUP BY c.codigo_comuna)
+SELECT coalesce(s.codigo_comuna, c.codigo_comuna) AS codigo_comuna,
+       coalesce(n_encuesta, 0) AS n_encuesta, coalesce(poblacion_expandida, 0.0) AS poblacion_expandida,
+       coalesce(n_censo, 0) AS n_censo,
+       CASE WHEN coalesce(n_censo, 0) > 0 THEN coalesce(poblacion_expandida, 0.0) / n_censo END
+         AS ratio_expandida_censo
+FROM s FULL OUTER JOIN c ON s.codigo_comuna = c.codigo_comuna"""
