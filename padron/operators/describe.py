@@ -82,9 +82,16 @@ def boxplot_fences(df: DataFrame, value: str, group: str) -> DataFrame:
                     (F.col("q3") + 1.5 * iqr).alias("fence_high"))
 
 
-def _with_fences(df: DataFrame, value: str, group: str) -> DataFrame:
-    fences = boxplot_fences(df, value, group)
-    return df.where(~is_missing(value)).join(bounded_broadcast(fences, materialize=True), group)
+def materialized_fences(df: DataFrame, value: str, group: str) -> DataFrame:
+    """:func:`boxplot_fences`, computed once and broadcast when checked small."""
+    return bounded_broadcast(boxplot_fences(df, value, group), materialize=True)
+
+
+def _with_fences(df: DataFrame, value: str, group: str,
+                 fences: DataFrame | None = None) -> DataFrame:
+    if fences is None:
+        fences = materialized_fences(df, value, group)
+    return df.where(~is_missing(value)).join(fences, group)
 
 
 def _outside(value: str):
@@ -92,12 +99,15 @@ def _outside(value: str):
     return (v < F.col("fence_low")) | (v > F.col("fence_high"))
 
 
-def boxplot_stats(df: DataFrame, value: str, group: str) -> DataFrame:
+def boxplot_stats(df: DataFrame, value: str, group: str,
+                  fences: DataFrame | None = None) -> DataFrame:
     """Per group: n, whiskers, quartiles and the number of outliers.
 
     Whiskers are the extreme non-outliers, never ending inside the box.
+    ``fences`` may pass in :func:`materialized_fences` shared with
+    :func:`boxplot_outliers`.
     """
-    rows = _with_fences(df, value, group)
+    rows = _with_fences(df, value, group, fences)
     out = _outside(value)
     v = F.col(value)
     agg = rows.groupBy(group).agg(
@@ -110,9 +120,10 @@ def boxplot_stats(df: DataFrame, value: str, group: str) -> DataFrame:
                       F.greatest("_whi", "q3").alias("whisker_high"), "n_outliers")
 
 
-def boxplot_outliers(df: DataFrame, value: str, group: str) -> DataFrame:
+def boxplot_outliers(df: DataFrame, value: str, group: str,
+                     fences: DataFrame | None = None) -> DataFrame:
     """Input rows strictly outside their group's fences; the result stays distributed."""
-    rows = _with_fences(df, value, group)
+    rows = _with_fences(df, value, group, fences)
     return rows.where(_outside(value)).select(*df.columns)
 
 

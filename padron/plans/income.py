@@ -189,11 +189,12 @@ def run_income_boxplot_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.boxplot_stats(_study(spark, data_dir).sample, "ingreso", "sexo")
 
 
-def boxplot_outliers(sample: DataFrame) -> DataFrame:
+def boxplot_outliers(sample: DataFrame, fences: dict[str, DataFrame] | None = None) -> DataFrame:
     """Sample rows outside their group's fences, by education and by sex."""
     parts = []
     for grouping in ("educ", "sexo"):
-        rows = describe.boxplot_outliers(sample.select(*STUDY_COLUMNS), "ingreso", grouping)
+        rows = describe.boxplot_outliers(sample.select(*STUDY_COLUMNS), "ingreso", grouping,
+                                         (fences or {}).get(grouping))
         parts.append(rows.select(F.lit(grouping).alias("grouping"),
                                  F.col(grouping).alias("group"), *STUDY_COLUMNS))
     return parts[0].unionByName(parts[1])
@@ -366,18 +367,31 @@ def run_income_ols_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- whole study
 
-REPORTS = {
-    "summary": lambda s: describe.numeric_summary(s.sample, ["ingreso", "educ", "edad", "tot_hog"]),
-    "sex_level_counts": lambda s: level_table(s.sample, "sexo", s.sex_levels, "n"),
-    "income_histogram": lambda s: describe.histogram(s.sample, "ingreso", 50),
-    "age_histogram": lambda s: describe.histogram(s.sample, "edad", 40),
-    "boxplot_by_education": lambda s: describe.boxplot_stats(s.sample, "ingreso", "educ"),
-    "boxplot_by_sex": lambda s: describe.boxplot_stats(s.sample, "ingreso", "sexo"),
-    "boxplot_outliers": lambda s: boxplot_outliers(s.sample),
-    "density_by_sex": lambda s: describe.kernel_density(s.sample, "ingreso", "sexo", 512),
-    "correlation_matrix": lambda s: correlate.correlation_matrix(coded_sample(s), STUDY_COLUMNS),
-    "target_correlations": target_correlations,
-}
+def write_reports(study: IncomeStudy, base: str) -> None:
+    """Write every report of the study under ``base``, one folder per report.
+
+    The boxplot fences of each grouping are computed once and shared by the
+    statistics and the outlier listing.
+    """
+    s = study.sample
+    fences = {g: describe.materialized_fences(s, "ingreso", g) for g in ("educ", "sexo")}
+    reports = {
+        "summary": describe.numeric_summary(s, ["ingreso", "educ", "edad", "tot_hog"]),
+        "sex_level_counts": level_table(s, "sexo", study.sex_levels, "n"),
+        "income_histogram": describe.histogram(s, "ingreso", 50),
+        "age_histogram": describe.histogram(s, "edad", 40),
+        "boxplot_by_education": describe.boxplot_stats(s, "ingreso", "educ", fences["educ"]),
+        "boxplot_by_sex": describe.boxplot_stats(s, "ingreso", "sexo", fences["sexo"]),
+        "boxplot_outliers": boxplot_outliers(s, fences),
+        "density_by_sex": describe.kernel_density(s, "ingreso", "sexo", 512),
+        "correlation_matrix": correlate.correlation_matrix(coded_sample(study), STUDY_COLUMNS),
+        "target_correlations": target_correlations(study),
+    }
+    for name, report in reports.items():
+        write_table(report, f"{base}/{name}")
+    fit = fit_model(study)
+    write_table(coefficient_table(s.sparkSession, fit), f"{base}/model_coefficients")
+    write_table(fit_statistics(s.sparkSession, fit), f"{base}/model_fit")
 
 
 def run_income_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,11 +407,7 @@ def run_income_study(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
     shared = IncomeStudy(stored, study.cut, study.n_eligible, study.sex_levels)
     try:
-        for name, report in REPORTS.items():
-            write_table(report(shared), f"{base}/{name}")
-        fit = fit_model(shared)
-        write_table(coefficient_table(spark, fit), f"{base}/model_coefficients")
-        write_table(fit_statistics(spark, fit), f"{base}/model_fit")
+        write_reports(shared, base)
     finally:
         stored.unpersist()
     return spark.read.schema(T.StructType(stored.schema.fields)).parquet(f"{base}/sample")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from padron.sources.schemas import CENSUS_SCHEMAS, SURVEY_SCHEMA, TABLE_SCHEMAS
@@ -59,27 +58,21 @@ def survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "encuesta"), "encuesta", SURVEY_SCHEMA)
 
 
-#: Spread of each output partition value over this many shuffle keys.
-PARTITION_SPREAD = 256
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite", spread: int = PARTITION_SPREAD) -> DataFrame:
+                mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing an earlier run) and read it back.
 
-    A partitioned write first shuffles rows by the partition columns plus a
-    deterministic hash of the whole row taken modulo ``spread``: each task
-    then writes files for few partition values (not one file per value per
-    input split), a large partition value is spread over up to ``spread``
-    tasks, and a retried task produces the same rows. Adaptive execution
-    coalesces the small shuffle partitions.
+    A partitioned write is preceded by Spark's ``rebalance`` hint on the
+    partition columns: rows are shuffled so each task writes files for few
+    partition values (instead of one file per value per input split), and
+    adaptive execution splits a partition value that holds a large share of
+    the rows over several tasks and merges small ones.
 
     Reading back returns a DataFrame whose lineage starts at the written
     files, so later actions do not recompute the job.
     """
     if partition_by:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-        df = df.repartition(*[F.col(c) for c in partition_by], salt)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
