@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from padron.functions.distributions import f_upper_p, t_two_sided_p
 from padron.operators.joins import bounded_broadcast
+from padron.session import share_library
 
 INTERCEPT = "(Intercept)"
 ALIAS_TOLERANCE = 1e-7
@@ -251,6 +252,7 @@ def fit_ols_by_group(df: DataFrame, response: Column, terms: Sequence[Term],
                 out.append(rec)
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
+    share_library(df.sparkSession)
     coefs = moments.mapInPandas(solve_batches, schema)
     fitted = F.col("_b0")
     for i, t in enumerate(terms, start=1):

@@ -27,7 +27,7 @@ from padron.operators.frames import merge_by_key, union_all
 from padron.operators.joins import bounded_broadcast
 from padron.operators.quantiles import quantile_columns
 from padron.plans import hierarchy
-from padron.session import output_path
+from padron.session import output_path, share_library
 from padron.sources.tables import census_tables, write_table
 
 Tables = Mapping[str, DataFrame]
@@ -194,6 +194,7 @@ def commune_name_normalized(comunas: DataFrame) -> DataFrame:
 
 
 def run_commune_name_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    share_library(spark)
     return commune_name_normalized(census_tables(spark, data_dir, ["comunas"])["comunas"])
 
 

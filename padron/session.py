@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -72,3 +73,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the checkpoint root."""
     return f"{checkpoint_root(spark)}/padron/{job}/{uuid.uuid4().hex}"
+
+
+def share_library(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Steps that run Python inside tasks (pandas UDFs, ``mapInPandas``) refer
+    to functions of this package, so executors must import it. Where it is
+    not installed on the executors, its source folder is added to the
+    session's files once; Spark copies it to every executor and puts it on
+    the workers' import path.
+    """
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    sc = spark.sparkContext
+    if any(f.rstrip("/").endswith("/" + os.path.basename(package_dir)) for f in sc.listFiles):
+        return
+    sc.addFile(package_dir, recursive=True)
