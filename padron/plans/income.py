@@ -9,6 +9,7 @@ levels come from the unfiltered intake, in ascending order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -36,6 +37,8 @@ STUDY_COLUMNS = ["ingreso", "educ", "edad", "sexo", "tot_hog"]
 PREDICTORS = ["educ", "edad", "sexo", "tot_hog"]
 TRIM_P = 0.8
 MAX_AGE = 65
+#: Reports of the study built and written at the same time.
+REPORT_JOBS = 4
 
 
 def study_columns(encuesta: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -367,31 +370,43 @@ def run_income_ols_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- whole study
 
-def write_reports(study: IncomeStudy, base: str) -> None:
+def write_reports(study: IncomeStudy, base: str, parallel_jobs: int = REPORT_JOBS) -> None:
     """Write every report of the study under ``base``, one folder per report.
 
     The boxplot fences of each grouping are computed once and shared by the
-    statistics and the outlier listing.
+    statistics and the outlier listing. Reports are independent small jobs
+    over the same stored sample, so up to ``parallel_jobs`` of them are built
+    and written at once from separate threads; Spark runs their stages side
+    by side instead of leaving most executors idle during each small job.
     """
     s = study.sample
     fences = {g: describe.materialized_fences(s, "ingreso", g) for g in ("educ", "sexo")}
-    reports = {
-        "summary": describe.numeric_summary(s, ["ingreso", "educ", "edad", "tot_hog"]),
-        "sex_level_counts": level_table(s, "sexo", study.sex_levels, "n"),
-        "income_histogram": describe.histogram(s, "ingreso", 50),
-        "age_histogram": describe.histogram(s, "edad", 40),
-        "boxplot_by_education": describe.boxplot_stats(s, "ingreso", "educ", fences["educ"]),
-        "boxplot_by_sex": describe.boxplot_stats(s, "ingreso", "sexo", fences["sexo"]),
-        "boxplot_outliers": boxplot_outliers(s, fences),
-        "density_by_sex": describe.kernel_density(s, "ingreso", "sexo", 512),
-        "correlation_matrix": correlate.correlation_matrix(coded_sample(study), STUDY_COLUMNS),
-        "target_correlations": target_correlations(study),
+    spark = s.sparkSession
+
+    def model_reports() -> None:
+        fit = fit_model(study)
+        write_table(coefficient_table(spark, fit), f"{base}/model_coefficients")
+        write_table(fit_statistics(spark, fit), f"{base}/model_fit")
+
+    builders = {
+        "summary": lambda: describe.numeric_summary(s, ["ingreso", "educ", "edad", "tot_hog"]),
+        "sex_level_counts": lambda: level_table(s, "sexo", study.sex_levels, "n"),
+        "income_histogram": lambda: describe.histogram(s, "ingreso", 50),
+        "age_histogram": lambda: describe.histogram(s, "edad", 40),
+        "boxplot_by_education": lambda: describe.boxplot_stats(s, "ingreso", "educ",
+                                                               fences["educ"]),
+        "boxplot_by_sex": lambda: describe.boxplot_stats(s, "ingreso", "sexo", fences["sexo"]),
+        "boxplot_outliers": lambda: boxplot_outliers(s, fences),
+        "density_by_sex": lambda: describe.kernel_density(s, "ingreso", "sexo", 512),
+        "correlation_matrix": lambda: correlate.correlation_matrix(coded_sample(study),
+                                                                   STUDY_COLUMNS),
+        "target_correlations": lambda: target_correlations(study),
     }
-    for name, report in reports.items():
-        write_table(report, f"{base}/{name}")
-    fit = fit_model(study)
-    write_table(coefficient_table(s.sparkSession, fit), f"{base}/model_coefficients")
-    write_table(fit_statistics(s.sparkSession, fit), f"{base}/model_fit")
+    tasks = [lambda name=name, build=build: write_table(build(), f"{base}/{name}")
+             for name, build in builders.items()] + [model_reports]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for done in [pool.submit(task) for task in tasks]:
+            done.result()
 
 
 def run_income_study(spark: SparkSession, data_dir: str) -> DataFrame:
