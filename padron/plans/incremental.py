@@ -12,6 +12,8 @@ unreferenced folder, so resuming never counts anything twice.
   never recomputed from all persons.
 * :class:`LatestRecordStore` keeps one row per survey person with its
   highest version (an upsert keyed by ``folio, id_persona``).
+* :class:`DailyCountStore` keeps the survey delivery counts per interview
+  day, summing each batch's contributions.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from padron.operators.bands import CONSTRAINT_BANDS, band_conditions, sum_counts
@@ -173,3 +176,52 @@ class LatestRecordStore(_SnapshotStore):
         latest_records(combined).write.mode("error").parquet(snapshot)
         self._commit(batch_id, snapshot)
         return True
+
+
+DAILY_COUNT_SCHEMA = T.StructType([
+    T.StructField("fecha_entrevista", T.DateType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("n_personas", T.LongType()),
+    T.StructField("n_revisions", T.LongType()),
+    T.StructField("n_distinct_rows", T.LongType()),
+    T.StructField("first_received", T.TimestampType()),
+    T.StructField("last_received", T.TimestampType()),
+    T.StructField("n_late", T.LongType()),
+])
+
+_DAILY_SUMS = ["n_rows", "n_personas", "n_revisions", "n_distinct_rows", "n_late"]
+
+
+class DailyCountStore(_SnapshotStore):
+    """Survey delivery counts per interview day, summed batch by batch.
+
+    A batch holds per-day contributions: rows, revisions and late rows, plus
+    how many of its rows are the first of their (person, version) or of their
+    (person, day). Sums, minima and maxima merge exactly, so the stored table
+    never needs the intake again. The table has one row per interview day,
+    so it stays small however much is delivered.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, DAILY_COUNT_SCHEMA)
+
+    def merge(self, batch_id: str, contributions: DataFrame) -> bool:
+        """Add one batch of contributions; False when it was already merged."""
+        if batch_id in self.merged_batches():
+            return False
+        merged = (self.current().unionByName(contributions.select(*self.schema.fieldNames()))
+                  .groupBy("fecha_entrevista")
+                  .agg(*[F.sum(c).cast("long").alias(c) for c in _DAILY_SUMS],
+                       F.min("first_received").alias("first_received"),
+                       F.max("last_received").alias("last_received")))
+        snapshot = self._new_folder("daily")
+        merged.select(*self.schema.fieldNames()).write.mode("error").parquet(snapshot)
+        self._commit(batch_id, snapshot)
+        return True
+
+    def daily_counts(self) -> DataFrame:
+        """The survey intake daily counts as of the last merged batch."""
+        return self.current().select(
+            "fecha_entrevista", "n_rows", "n_personas", "n_revisions",
+            (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_resent"),
+            "first_received", "last_received", "n_late")

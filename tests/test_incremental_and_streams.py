@@ -124,3 +124,37 @@ def test_schema_mismatch_names_the_table(spark, sf_small):
 
     with pytest.raises(SchemaMismatchError, match="hogares"):
         read_table(spark, os.path.join(sf_small, "viviendas.parquet"), "hogares")
+
+
+def test_daily_counts_stream_keeps_persons_across_batches_and_restarts(spark, data_root):
+    from padron.plans.survey import survey_intake_daily_counts
+    from padron.streaming.daily_counts_stream import start_daily_counts
+
+    for folder in ("sf0.001", "odd"):
+        encuesta = survey_table(spark, os.path.join(data_root, folder))
+        work = _fresh(spark, "daily-stream")
+        # rows dealt at random, so copies and versions of a person fall in different files
+        dealt = encuesta.withColumn("_part", (F.rand(7) * 4).cast("int"))
+        staged = []
+        for i in range(4):
+            path = f"{work}/staged/part{i}"
+            dealt.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
+            staged.append(path)
+        parts = spark.read.parquet(*staged).withColumn("_f", F.input_file_name())
+        split = (parts.groupBy("folio", "id_persona").agg(F.countDistinct("_f").alias("k"))
+                 .where("k > 1").count())
+        assert split > 0
+        source = f"{work}/source"
+        os.makedirs(source)
+        for p in staged[:2]:
+            os.rename(p, f"{source}/{os.path.basename(p)}")
+        query, store = start_daily_counts(spark, f"{source}/*", f"{work}/store", f"{work}/ckpt",
+                                          max_files_per_trigger=1)
+        run_to_end(query)
+        for p in staged[2:]:
+            os.rename(p, f"{source}/{os.path.basename(p)}")
+        query, store = start_daily_counts(spark, f"{source}/*", f"{work}/store", f"{work}/ckpt",
+                                          max_files_per_trigger=1)
+        run_to_end(query)
+        assert len(store.merged_batches()) == 4
+        assert _same(store.daily_counts(), survey_intake_daily_counts(encuesta)) is None
