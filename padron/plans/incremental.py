@@ -1,6 +1,6 @@
 """Incremental jobs: merging batches into stored tables, exactly once.
 
-Both stores keep their table as immutable Parquet snapshots and a ledger of
+The stores keep their table as immutable Parquet snapshots and a ledger of
 merged batches. Merging a batch writes a new snapshot into a fresh folder and
 then appends one ledger row naming the batch and that folder; the ledger row
 is the commit. A batch already in the ledger is skipped, so re-running it
@@ -22,14 +22,15 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from padron.operators.bands import CONSTRAINT_BANDS, band_conditions, sum_counts
 from padron.operators.joins import bounded_broadcast
 from padron.plans import hierarchy
-from padron.plans.survey import latest_records
+from padron.plans.survey import PERSON_KEY, latest_records
+from padron.session import checkpoint_root
 from padron.sources.schemas import SURVEY_SCHEMA
 
 _LEDGER_SCHEMA = T.StructType([
@@ -159,11 +160,46 @@ class ZoneCountStore(_SnapshotStore):
         self._commit(batch_id, snapshot, links_path)
 
 
+#: Hash buckets of the person key in the stored survey table.
+LATEST_RECORD_BUCKETS = 64
+
+_MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()),
+                                 T.StructField("folder", T.StringType())])
+
+
 class LatestRecordStore(_SnapshotStore):
-    """Survey table holding each person's latest version, merged batch by batch."""
+    """Survey table holding each person's latest version, merged batch by batch.
+
+    The table is split into ``buckets`` by a hash of the person key, and each
+    bucket lives in its own folder. A merge rewrites only the buckets its
+    batch touches; the new snapshot is a manifest that points at those new
+    folders and at the untouched folders of the previous snapshot. A small
+    micro-batch therefore rewrites a fraction of a large table, while a bulk
+    load touches every bucket once. Keep the bucket count fixed for the life
+    of a store.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = SURVEY_SCHEMA):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = SURVEY_SCHEMA,
+                 buckets: int = LATEST_RECORD_BUCKETS):
         super().__init__(spark, root, schema)
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in PERSON_KEY]), F.lit(self.buckets))
+
+    def _manifest(self) -> dict[int, str]:
+        latest = self._latest()
+        if latest is None:
+            return {}
+        rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(latest).collect()
+        return {r["bucket"]: r["folder"] for r in rows}
+
+    def current(self) -> DataFrame:
+        """The table as of the last committed batch (empty before the first)."""
+        folders = sorted(self._manifest().values())
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Upsert ``batch``: a row replaces the stored one of its person when its
@@ -171,10 +207,24 @@ class LatestRecordStore(_SnapshotStore):
         when the batch was already merged."""
         if batch_id in self.merged_batches():
             return False
-        combined = self.current().unionByName(batch.select(*self.schema.fieldNames()))
-        snapshot = self._new_folder("table")
-        latest_records(combined).write.mode("error").parquet(snapshot)
-        self._commit(batch_id, snapshot)
+        rows = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self._bucket())
+        # The batch is read twice (its buckets, then the merge): cut it once.
+        checkpoint_root(self.spark)
+        rows = rows.checkpoint(eager=True)
+        touched = sorted(r["_bucket"] for r in rows.select("_bucket").distinct().collect())
+        manifest = self._manifest()
+        earlier = [manifest[b] for b in touched if b in manifest]
+        stored = (self.spark.read.schema(self.schema).parquet(*earlier)
+                  .withColumn("_bucket", self._bucket()) if earlier else None)
+        combined = rows if stored is None else stored.unionByName(rows)
+        folder = self._new_folder("table")
+        (latest_records(combined.drop("_bucket")).withColumn("_bucket", self._bucket())
+         .hint("rebalance", "_bucket").write.mode("error").partitionBy("_bucket").parquet(folder))
+        manifest.update({b: f"{folder}/_bucket={b}" for b in touched})
+        listing = self._new_folder("manifest")
+        (self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA)
+         .coalesce(1).write.mode("error").json(listing))
+        self._commit(batch_id, listing)
         return True
 
 

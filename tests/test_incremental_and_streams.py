@@ -158,3 +158,18 @@ def test_daily_counts_stream_keeps_persons_across_batches_and_restarts(spark, da
         run_to_end(query)
         assert len(store.merged_batches()) == 4
         assert _same(store.daily_counts(), survey_intake_daily_counts(encuesta)) is None
+
+
+def test_latest_record_store_rewrites_only_touched_buckets(spark, sf_small):
+    encuesta = survey_table(spark, sf_small)
+    store = LatestRecordStore(spark, _fresh(spark, "bucketed-store"), buckets=8)
+    assert store.merge("bulk", encuesta)
+    before = store._manifest()
+    assert sorted(before) == list(range(8))
+    one_person = encuesta.orderBy("folio", "id_persona", "version").limit(1)
+    revised = one_person.withColumn("version", F.col("version") + 100)
+    assert store.merge("revision", revised)
+    after = store._manifest()
+    changed = [b for b in before if before[b] != after[b]]
+    assert len(changed) == 1
+    assert _same(store.current(), latest_records(encuesta.unionByName(revised))) is None
