@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from padron.functions.codes import is_missing
 from padron.operators.joins import bounded_broadcast
 from padron.operators.quantiles import quantile_columns
+from padron.session import share_library
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -129,9 +133,9 @@ def boxplot_outliers(df: DataFrame, value: str, group: str,
 
 # Standard normal density constant 1 / sqrt(2 pi).
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
-# Beyond 40 bandwidths exp(-u^2 / 2) is exactly 0.0 in double precision, so
-# skipping those grid points leaves every sum unchanged.
-_KERNEL_REACH = 40.0
+# Distinct values whose kernel terms are evaluated together in one NumPy block
+# (block of 2048 values x 512 points = 8 MB of doubles).
+_KERNEL_BLOCK = 2048
 
 
 def silverman_bandwidths(df: DataFrame, value: str, group: str) -> DataFrame:
@@ -153,13 +157,50 @@ def silverman_bandwidths(df: DataFrame, value: str, group: str) -> DataFrame:
             .select(group, "n", (0.9 * lo * F.pow(F.col("n"), -0.2)).alias("bandwidth")))
 
 
+def _kernel_sums(vc: DataFrame, value: str, group: str, lo: float, step: float,
+                 points: int) -> DataFrame:
+    """``(group, point, _s)``: the kernel terms of all values summed per grid point.
+
+    Each task evaluates its ``(group, value, c, bandwidth)`` rows against the
+    whole grid in NumPy blocks and emits one partial sum per group and point;
+    Spark then adds the partial sums per ``(group, point)``. A task's output is
+    bounded by its groups times the grid, whatever the number of values.
+    """
+    share_library(vc.sparkSession)
+    grid_schema = T.StructType([vc.schema[group], T.StructField("point", T.IntegerType()),
+                                T.StructField("_s", T.DoubleType())])
+
+    def partial_sums(batches):
+        grid = lo + np.arange(points, dtype="float64") * step
+        for pdf in batches:
+            out = []
+            for key, part in pdf.groupby(group, sort=False, dropna=False):
+                v = part[value].to_numpy("float64")
+                c = part["c"].to_numpy("float64")
+                h = part["bandwidth"].to_numpy("float64")
+                acc = np.zeros(points)
+                for i in range(0, len(v), _KERNEL_BLOCK):
+                    j = slice(i, i + _KERNEL_BLOCK)
+                    u = (grid[None, :] - v[j, None]) / h[j, None]
+                    acc += (c[j, None] * np.exp(-0.5 * u * u)).sum(axis=0)
+                out.append(pd.DataFrame({group: [key] * points,
+                                         "point": np.arange(points, dtype="int32"),
+                                         "_s": acc * _INV_SQRT_2PI}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return (vc.mapInPandas(partial_sums, grid_schema)
+            .groupBy(group, "point").agg(F.sum("_s").alias("_s")))
+
+
 def kernel_density(df: DataFrame, value: str, group: str, points: int = 512) -> DataFrame:
     """Gaussian kernel density per group, summed exactly at ``points`` grid points.
 
     The grid spans the minimum to the maximum over all groups with two or more
-    rows. Values are reduced to ``(group, value, count)`` first, each distinct
-    value is expanded only to the grid points it can reach, and partial
-    aggregation sums the kernel terms per ``(group, point)`` before the shuffle.
+    rows. Values are reduced to ``(group, value, count)`` first; each task
+    then sums its values' kernel terms at every grid point (terms far from a
+    value underflow to exactly 0.0, so nothing is cut off), and Spark adds the
+    per-task sums per ``(group, point)``.
     """
     spark = df.sparkSession
     bw = bounded_broadcast(silverman_bandwidths(df, value, group), materialize=True)
@@ -171,21 +212,8 @@ def kernel_density(df: DataFrame, value: str, group: str, points: int = 512) ->
         return spark.createDataFrame([], schema)
     lo, hi = float(span["lo"]), float(span["hi"])
     step = (hi - lo) / (points - 1)
-    v, h = F.col(value), F.col("bandwidth")
-    if step > 0:
-        first = F.greatest(F.ceil((v - _KERNEL_REACH * h - F.lit(lo)) / F.lit(step)), F.lit(0))
-        last = F.least(F.floor((v + _KERNEL_REACH * h - F.lit(lo)) / F.lit(step)),
-                       F.lit(points - 1))
-    else:
-        first, last = F.lit(0), F.lit(points - 1)
-    expanded = (vc.withColumn("_first", first.cast("int")).withColumn("_last", last.cast("int"))
-                .where(F.col("_first") <= F.col("_last"))
-                .select(group, value, "c", "n", "bandwidth",
-                        F.explode(F.sequence("_first", "_last")).alias("point")))
-    x = F.lit(lo) + F.col("point") * F.lit(step)
-    u = (x - v) / h
-    term = F.col("c") * F.exp(-0.5 * u * u) * F.lit(_INV_SQRT_2PI)
-    sums = expanded.groupBy(group, "point").agg(F.sum(term).alias("_s"))
+    sums = _kernel_sums(vc.select(group, value, "c", "bandwidth"), value, group,
+                        lo, step, points)
     per_group = bw.select(group, "n", "bandwidth",
                           F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     out = per_group.join(sums, [group, "point"], "left")

@@ -373,14 +373,14 @@ def run_income_ols_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_reports(study: IncomeStudy, base: str, parallel_jobs: int = REPORT_JOBS) -> None:
     """Write every report of the study under ``base``, one folder per report.
 
-    The boxplot fences of each grouping are computed once and shared by the
-    statistics and the outlier listing. Reports are independent small jobs
-    over the same stored sample, so up to ``parallel_jobs`` of them are built
-    and written at once from separate threads; Spark runs their stages side
-    by side instead of leaving most executors idle during each small job.
+    Reports are independent small jobs over the same stored sample, so up to
+    ``parallel_jobs`` of them are built and written at once from separate
+    threads; Spark runs their stages side by side instead of leaving most
+    executors idle during each small job. The boxplot fences of each grouping
+    are computed once, first, and shared by the statistics and the outlier
+    listing; the kernel density, the longest report, starts right after them.
     """
     s = study.sample
-    fences = {g: describe.materialized_fences(s, "ingreso", g) for g in ("educ", "sexo")}
     spark = s.sparkSession
 
     def model_reports() -> None:
@@ -388,24 +388,34 @@ def write_reports(study: IncomeStudy, base: str, parallel_jobs: int = REPORT_JOB
         write_table(coefficient_table(spark, fit), f"{base}/model_coefficients")
         write_table(fit_statistics(spark, fit), f"{base}/model_fit")
 
-    builders = {
-        "summary": lambda: describe.numeric_summary(s, ["ingreso", "educ", "edad", "tot_hog"]),
-        "sex_level_counts": lambda: level_table(s, "sexo", study.sex_levels, "n"),
-        "income_histogram": lambda: describe.histogram(s, "ingreso", 50),
-        "age_histogram": lambda: describe.histogram(s, "edad", 40),
-        "boxplot_by_education": lambda: describe.boxplot_stats(s, "ingreso", "educ",
-                                                               fences["educ"]),
-        "boxplot_by_sex": lambda: describe.boxplot_stats(s, "ingreso", "sexo", fences["sexo"]),
-        "boxplot_outliers": lambda: boxplot_outliers(s, fences),
-        "density_by_sex": lambda: describe.kernel_density(s, "ingreso", "sexo", 512),
-        "correlation_matrix": lambda: correlate.correlation_matrix(coded_sample(study),
-                                                                   STUDY_COLUMNS),
-        "target_correlations": lambda: target_correlations(study),
-    }
-    tasks = [lambda name=name, build=build: write_table(build(), f"{base}/{name}")
-             for name, build in builders.items()] + [model_reports]
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        for done in [pool.submit(task) for task in tasks]:
+        # Submitted first, so the fences are running before any report waits on them.
+        fence_jobs = {g: pool.submit(describe.materialized_fences, s, "ingreso", g)
+                      for g in ("educ", "sexo")}
+
+        def fences(group: str) -> DataFrame:
+            return fence_jobs[group].result()
+
+        builders = {
+            "density_by_sex": lambda: describe.kernel_density(s, "ingreso", "sexo", 512),
+            "summary": lambda: describe.numeric_summary(s, ["ingreso", "educ", "edad",
+                                                            "tot_hog"]),
+            "sex_level_counts": lambda: level_table(s, "sexo", study.sex_levels, "n"),
+            "income_histogram": lambda: describe.histogram(s, "ingreso", 50),
+            "age_histogram": lambda: describe.histogram(s, "edad", 40),
+            "boxplot_by_education": lambda: describe.boxplot_stats(s, "ingreso", "educ",
+                                                                   fences("educ")),
+            "boxplot_by_sex": lambda: describe.boxplot_stats(s, "ingreso", "sexo",
+                                                             fences("sexo")),
+            "boxplot_outliers": lambda: boxplot_outliers(s, {g: fences(g) for g in fence_jobs}),
+            "correlation_matrix": lambda: correlate.correlation_matrix(coded_sample(study),
+                                                                       STUDY_COLUMNS),
+            "target_correlations": lambda: target_correlations(study),
+        }
+        tasks = [lambda name=name, build=build: write_table(build(), f"{base}/{name}")
+                 for name, build in builders.items()]
+        tasks.insert(1, model_reports)
+        for done in [pool.submit(task) for task in tasks] + list(fence_jobs.values()):
             done.result()
 
 
