@@ -138,18 +138,23 @@ _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 _KERNEL_BLOCK = 2048
 
 
-def silverman_bandwidths(df: DataFrame, value: str, group: str) -> DataFrame:
+def silverman_bandwidths(df: DataFrame, value: str, group: str,
+                         quartiles: DataFrame | None = None) -> DataFrame:
     """Per group of two or more rows: ``n`` and Silverman's rule-of-thumb bandwidth.
 
     ``h = 0.9 min(sd, IQR/1.34) n^(-1/5)``; if that minimum is 0 the sd is
     used, then the absolute value of the (then constant) data, then 1.
+    ``quartiles`` may supply the per-group ``q1`` and ``q3`` of ``value``
+    already computed (the boxplot fences hold them).
     """
     v = F.col(value)
     rows = df.where(~is_missing(value))
     moments = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
                                       F.stddev_samp(v).alias("sd"),
                                       F.max(F.abs(v)).alias("absx"))
-    q = quantile_columns(rows, value, {"q1": 0.25, "q3": 0.75}, [group]).drop("n")
+    if quartiles is None:
+        quartiles = quantile_columns(rows, value, {"q1": 0.25, "q3": 0.75}, [group])
+    q = quartiles.select(group, "q1", "q3")
     lo = F.least(F.col("sd"), (F.col("q3") - F.col("q1")) / 1.34)
     lo = (F.when(lo != 0, lo).when(F.col("sd") != 0, F.col("sd"))
           .when(F.col("absx") != 0, F.col("absx")).otherwise(F.lit(1.0)))
@@ -193,17 +198,19 @@ def _kernel_sums(vc: DataFrame, value: str, group: str, lo: float, step: float,
             .groupBy(group, "point").agg(F.sum("_s").alias("_s")))
 
 
-def kernel_density(df: DataFrame, value: str, group: str, points: int = 512) -> DataFrame:
+def kernel_density(df: DataFrame, value: str, group: str, points: int = 512,
+                   quartiles: DataFrame | None = None) -> DataFrame:
     """Gaussian kernel density per group, summed exactly at ``points`` grid points.
 
     The grid spans the minimum to the maximum over all groups with two or more
     rows. Values are reduced to ``(group, value, count)`` first; each task
     then sums its values' kernel terms at every grid point (terms far from a
     value underflow to exactly 0.0, so nothing is cut off), and Spark adds the
-    per-task sums per ``(group, point)``.
+    per-task sums per ``(group, point)``. ``quartiles`` is passed on to
+    :func:`silverman_bandwidths`.
     """
     spark = df.sparkSession
-    bw = bounded_broadcast(silverman_bandwidths(df, value, group), materialize=True)
+    bw = bounded_broadcast(silverman_bandwidths(df, value, group, quartiles), materialize=True)
     vc = (df.where(~is_missing(value)).groupBy(group, value)
           .agg(F.count(F.lit(1)).alias("c")).join(bw, group))
     span = vc.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()

@@ -377,8 +377,9 @@ def write_reports(study: IncomeStudy, base: str, parallel_jobs: int = REPORT_JOB
     ``parallel_jobs`` of them are built and written at once from separate
     threads; Spark runs their stages side by side instead of leaving most
     executors idle during each small job. The boxplot fences of each grouping
-    are computed once, first, and shared by the statistics and the outlier
-    listing; the kernel density, the longest report, starts right after them.
+    are computed once, first, and shared by the statistics, the outlier
+    listing and the density's bandwidths; the density, the longest report,
+    starts right after them.
     """
     s = study.sample
     spark = s.sparkSession
@@ -397,7 +398,8 @@ def write_reports(study: IncomeStudy, base: str, parallel_jobs: int = REPORT_JOB
             return fence_jobs[group].result()
 
         builders = {
-            "density_by_sex": lambda: describe.kernel_density(s, "ingreso", "sexo", 512),
+            "density_by_sex": lambda: describe.kernel_density(s, "ingreso", "sexo", 512,
+                                                              quartiles=fences("sexo")),
             "summary": lambda: describe.numeric_summary(s, ["ingreso", "educ", "edad",
                                                             "tot_hog"]),
             "sex_level_counts": lambda: level_table(s, "sexo", study.sex_levels, "n"),
