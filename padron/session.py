@@ -27,6 +27,11 @@ def build_session(app_name: str = "padron", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Scan splits and post-shuffle partitions of about 256 MB: large enough
+        # that a 100 TB census does not schedule millions of tiny tasks, small
+        # enough to sort and aggregate within an executor's memory.
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
