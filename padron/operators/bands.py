@@ -125,3 +125,18 @@ def conditional_counts(df: DataFrame, by: Sequence[str],
 def sum_counts(df: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Re-aggregate count columns to a coarser grouping; sums stay 64-bit."""
     return df.groupBy(*by).agg(*[F.sum(n).cast("long").alias(n) for n in names])
+
+
+def weighted_conditional_sums(df: DataFrame, by: Sequence[str],
+                              conditions: Mapping[str, Column], weight: str) -> DataFrame:
+    """One row per group of ``by`` with, per condition, the summed ``weight``
+    of the rows that meet it (0.0 when none does).
+
+    The weighted counterpart of :func:`conditional_counts`: all conditions
+    share one partial + final hash aggregate, so a group holding a large
+    share of the rows is pre-summed in every task before the shuffle.
+    """
+    w = F.col(weight).cast("double")
+    aggs = [F.sum(F.when(cond, w).otherwise(F.lit(0.0))).alias(name)
+            for name, cond in conditions.items()]
+    return df.groupBy(*by).agg(*aggs)

@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.codes import commune_code, is_missing, to_integer
+from padron.operators.bands import (
+    CONSTRAINT_BANDS,
+    band_conditions,
+    weighted_conditional_sums,
+)
 from padron.operators.frames import merge_by_key
 from padron.operators.joins import bounded_broadcast
 from padron.session import output_path
@@ -280,6 +285,37 @@ def run_survey_expanded_population(spark: SparkSession, data_dir: str) -> DataFr
     return survey_expanded_population(survey_table(spark, data_dir), census_tables(spark, data_dir))
 
 
+def survey_commune_constraint_margins(encuesta: DataFrame) -> DataFrame:
+    """Per commune code, the survey side of the constraint table.
+
+    Each current survey person (latest version) weighs its expansion factor
+    ``expr``; the thirteen census constraint bands are applied to the survey's
+    age (``edad``), years of schooling (``esc``) and sex code (``sexo``) with
+    the same bounds, overlaps included. Null and NaN values enter no band of
+    their attribute. A microsimulation reweights survey persons until these
+    margins meet the census counts of ``commune_constraint_table``. Persons
+    whose stratum gives no commune code are left out, as in
+    ``survey_expanded_population``.
+    """
+    current = latest_records(encuesta)
+    known = {"p09": "edad", "escolaridad": "esc", "p08": "sexo"}
+    typed = current.select(commune_code("estrato").alias("codigo_comuna"), "expr",
+                           *[F.when(~is_missing(src), F.col(src)).alias(band_col)
+                             for band_col, src in known.items()])
+    typed = typed.where(F.col("codigo_comuna").isNotNull())
+    totals = typed.groupBy("codigo_comuna").agg(
+        F.count(F.lit(1)).alias("n_encuesta"), F.sum("expr").alias("poblacion_expandida"))
+    bands = weighted_conditional_sums(typed, ["codigo_comuna"],
+                                      band_conditions(CONSTRAINT_BANDS), "expr")
+    return totals.join(bands, "codigo_comuna").select(
+        "codigo_comuna", "n_encuesta", "poblacion_expandida",
+        *[b.name for b in CONSTRAINT_BANDS])
+
+
+def run_survey_commune_constraint_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_commune_constraint_margins(survey_table(spark, data_dir))
+
+
 # ------------------------------------------------------ SQL statements of the results
 # DuckDB statements over views named like the tables, stating what the survey
 # jobs return; the tests compare each job with its statement.
@@ -388,3 +424,26 @@ SELECT coalesce(s.codigo_comuna, c.codigo_comuna) AS codigo_comuna,
        CASE WHEN coalesce(n_censo, 0) > 0 THEN coalesce(poblacion_expandida, 0.0) / n_censo END
          AS ratio_expandida_censo
 FROM s FULL OUTER JOIN c ON s.codigo_comuna = c.codigo_comuna"""
+
+SURVEY_COMMUNE_CONSTRAINT_MARGINS_SQL = f"""
+WITH cur AS ({SURVEY_LATEST_RECORDS_SQL}),
+t AS (SELECT {COMMUNE_CODE_SQL} AS codigo_comuna, expr,
+             CASE WHEN NOT isnan(edad) THEN edad END AS a,
+             CASE WHEN NOT isnan(esc) THEN esc END AS e,
+             CASE WHEN NOT isnan(sexo) THEN sexo END AS s
+      FROM cur)
+SELECT codigo_comuna, count(*) AS n_encuesta, sum(expr) AS poblacion_expandida,
+  coalesce(sum(expr) FILTER (WHERE a < 30), 0.0) AS edad_menor_30,
+  coalesce(sum(expr) FILTER (WHERE a BETWEEN 30 AND 40), 0.0) AS edad_30_40,
+  coalesce(sum(expr) FILTER (WHERE a BETWEEN 40 AND 50), 0.0) AS edad_40_50,
+  coalesce(sum(expr) FILTER (WHERE a BETWEEN 50 AND 60), 0.0) AS edad_50_60,
+  coalesce(sum(expr) FILTER (WHERE a BETWEEN 60 AND 70), 0.0) AS edad_60_70,
+  coalesce(sum(expr) FILTER (WHERE a BETWEEN 70 AND 80), 0.0) AS edad_70_80,
+  coalesce(sum(expr) FILTER (WHERE a > 80), 0.0) AS edad_mayor_80,
+  coalesce(sum(expr) FILTER (WHERE e = 0), 0.0) AS esc_0,
+  coalesce(sum(expr) FILTER (WHERE e BETWEEN 1 AND 8), 0.0) AS esc_1_8,
+  coalesce(sum(expr) FILTER (WHERE e BETWEEN 8 AND 12), 0.0) AS esc_8_12,
+  coalesce(sum(expr) FILTER (WHERE e > 12), 0.0) AS esc_mayor_12,
+  coalesce(sum(expr) FILTER (WHERE s = 1), 0.0) AS sexo_m,
+  coalesce(sum(expr) FILTER (WHERE s = 2), 0.0) AS sexo_f
+FROM t WHERE codigo_comuna IS NOT NULL GROUP BY codigo_comuna"""
