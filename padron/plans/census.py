@@ -279,20 +279,29 @@ def run_zone_household_count_approx(spark: SparkSession, data_dir: str) -> DataF
 def table_profile(name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct values of the first column and repeated whole rows of a table.
 
-    Both figures come from partial aggregates: distinct keys from a group-by
-    on the first column, repeats from a group-by on every column.
+    Whole rows can only repeat within one value of the first column, so the
+    table is shuffled on that column alone (partial counts per value), and
+    only the rows whose value occurs more than once are compared whole. Those
+    rows are picked with a broadcast of their values when the values are
+    checked to be few, so a table whose first column is a key never shuffles
+    its other columns.
     """
     first = df.columns[0]
     label = F.lit(name).alias("table_name")
-    n_keys = (df.where(F.col(first).isNotNull()).select(first).distinct()
-              .agg(F.count(F.lit(1)).alias("n_keys")).select(label, "n_keys"))
-    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-              .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n_rows"),
-                   F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long")
-                   .alias("n_repeated_rows"))
-              .select(label, "n_rows", "n_repeated_rows"))
-    return merge_by_key(["table_name"], [copies, n_keys]).select(
-        "table_name", "n_rows", "n_keys", "n_repeated_rows")
+    per_value = df.groupBy(first).agg(F.count(F.lit(1)).alias("c"))
+    totals = per_value.agg(
+        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n_rows"),
+        F.count_if(F.col(first).isNotNull()).alias("n_keys"),
+        F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0)).cast("long")
+        .alias("_sharing")).select(label, "n_rows", "n_keys", "_sharing")
+    shared_values = bounded_broadcast(
+        per_value.where(F.col("c") > 1).select(F.col(first).alias("_v")), materialize=True)
+    sharing_rows = df.join(shared_values, F.col(first).eqNullSafe(F.col("_v")), "left_semi")
+    distinct_sharing = (sharing_rows.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+                        .select(label, "_distinct"))
+    return merge_by_key(["table_name"], [totals, distinct_sharing]).select(
+        "table_name", "n_rows", "n_keys",
+        (F.col("_sharing") - F.col("_distinct")).cast("long").alias("n_repeated_rows"))
 
 
 def run_census_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
