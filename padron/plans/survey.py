@@ -266,7 +266,9 @@ def survey_expanded_population(encuesta: DataFrame, tables) -> DataFrame:
     """
     from padron.plans.census import commune_constraint_table
 
-    current = latest_records(encuesta).select(commune_code("estrato").alias("codigo_comuna"), "expr")
+    # Only the needed columns enter the version pick, so the scan reads just those.
+    current = (latest_records(encuesta.select(*PERSON_KEY, "version", "estrato", "expr"))
+               .select(commune_code("estrato").alias("codigo_comuna"), "expr"))
     survey_side = (current.where(F.col("codigo_comuna").isNotNull())
                    .groupBy("codigo_comuna")
                    .agg(F.count(F.lit(1)).alias("n_encuesta"), F.sum("expr").alias("poblacion_expandida")))
@@ -297,8 +299,10 @@ def survey_commune_constraint_margins(encuesta: DataFrame) -> DataFrame:
     whose stratum gives no commune code are left out, as in
     ``survey_expanded_population``.
     """
-    current = latest_records(encuesta)
     known = {"p09": "edad", "escolaridad": "esc", "p08": "sexo"}
+    # Only the needed columns enter the version pick, so the scan reads just those.
+    current = latest_records(encuesta.select(*PERSON_KEY, "version", "estrato", "expr",
+                                             *known.values()))
     typed = current.select(commune_code("estrato").alias("codigo_comuna"), "expr",
                            *[F.when(~is_missing(src), F.col(src)).alias(band_col)
                              for band_col, src in known.items()])
