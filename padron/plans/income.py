@@ -29,7 +29,7 @@ from padron.operators.regression import (
     fit_ols_by_group,
     fit_statistics,
 )
-from padron.plans.survey import latest_records
+from padron.plans.survey import PERSON_KEY, latest_records
 from padron.session import output_path
 from padron.sources.tables import survey_table, write_table
 
@@ -339,7 +339,8 @@ def run_income_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     study = build_study(encuesta)
     fit = fit_model(study)
     levels = study.used_sex_levels()
-    current = latest_records(encuesta)
+    # Only the key and the predictors enter the version pick, so the scan reads just those.
+    current = latest_records(encuesta.select(*PERSON_KEY, "version", *PREDICTORS))
     cond = F.col("sexo").isin(levels) if levels else F.lit(False)
     for c in PREDICTORS:
         cond = cond & ~is_missing(c)
