@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import shutil
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 #: Session option naming the folder under which jobs write their result tables.
 OUTPUT_DIR_KEY = "padron.output.dir"
+#: File name under which this package's sources travel to the executors.
+ARCHIVE = "padron.zip"
 
 
 def build_session(app_name: str = "padron", master: str | None = None,
@@ -63,19 +69,40 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
+def is_machine_local(path: str) -> bool:
+    """Whether ``path`` names a folder of one machine: no scheme, or ``file:``."""
+    scheme, colon, _ = path.partition(":")
+    return not colon or "/" in scheme or scheme == "file"
+
+
+def checked_fallback(master: str, root: str) -> str:
+    """``root``, unless executors on other machines could not see it.
+
+    Used for folders nobody named as shared: with a master that is not local,
+    a machine-local one would split checkpoints over the machines' disks.
+    """
+    if not master.startswith(("local[", "local-cluster")) and master != "local" \
+            and is_machine_local(root):
+        raise ValueError(
+            f"{root} is a folder of this machine only; set spark.checkpoint.dir to a folder "
+            f"that the driver and all executors share (master: {master})")
+    return root
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, merge ledgers and lineage-cutting copies live here.
     When the session names no folder, one under the output root is set as the
-    session's checkpoint directory.
+    session's checkpoint directory; on a cluster that folder must not be local
+    to the driver's machine.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = f"{output_root(spark)}/_checkpoints"
+        root = checked_fallback(spark.sparkContext.master, f"{output_root(spark)}/_checkpoints")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -89,13 +116,22 @@ def share_library(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
     Steps that run Python inside tasks (pandas UDFs, ``mapInPandas``) refer
-    to functions of this package, so executors must import it. Where it is
-    not installed on the executors, its source folder is added to the
-    session's files once; Spark copies it to every executor and puts it on
-    the workers' import path.
+    to functions of this package, so executors must import it. The package's
+    sources are zipped and added to the session once; Spark copies the archive
+    to every executor and puts it on the workers' import path.
     """
-    package_dir = os.path.dirname(os.path.abspath(__file__))
     sc = spark.sparkContext
-    if any(f.rstrip("/").endswith("/" + os.path.basename(package_dir)) for f in sc.listFiles):
+    if any(f.endswith("/" + ARCHIVE) for f in sc.listFiles):
         return
-    sc.addFile(package_dir, recursive=True)
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    # Executors fetch the archive from this path whenever one starts, so it stays until exit.
+    folder = tempfile.mkdtemp(prefix="padron-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    archive = os.path.join(folder, ARCHIVE)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for parent, _, names in os.walk(package_dir):
+            for name in sorted(names):
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(parent, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)

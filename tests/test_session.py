@@ -1,15 +1,43 @@
 """Session helpers: shipping the package to Python workers, checkpoint folder."""
 
 import os
+import zipfile
 
-from padron.session import checkpoint_root, share_library
+import pytest
+
+from padron.session import checked_fallback, checkpoint_root, share_library
 
 
 def test_share_library_adds_the_package_once(spark):
     share_library(spark)
     share_library(spark)
-    shipped = [f for f in spark.sparkContext.listFiles if f.rstrip("/").endswith("/padron")]
-    assert len(shipped) == 1
+    shipped = [f for f in spark.sparkContext.listFiles if "padron" in os.path.basename(f)]
+    assert [os.path.basename(f) for f in shipped] == ["padron.zip"]
+
+
+def test_workers_can_import_from_the_shipped_archive(spark):
+    share_library(spark)
+
+    def archives(batches):
+        import sys
+        found = [p for p in sys.path if p.endswith("padron.zip")]
+        names = zipfile.ZipFile(found[0]).namelist() if found else []
+        for pdf in batches:
+            yield pdf.assign(ok="padron/session.py" in names)[["ok"]]
+
+    assert all(r.ok for r in spark.range(4).mapInPandas(archives, "ok boolean").collect())
+
+
+@pytest.mark.parametrize("master, root, fine", [
+    ("local[4]", "/data/out", True), ("yarn", "hdfs://name/out", True),
+    ("yarn", "s3a://bucket/out", True), ("yarn", "/data/out", False),
+    ("spark://host:7077", "file:/data/out", False)])
+def test_cluster_refuses_a_machine_local_fallback_folder(master, root, fine):
+    if fine:
+        assert checked_fallback(master, root) == root
+    else:
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            checked_fallback(master, root)
 
 
 def test_grouped_python_step_runs_after_sharing(spark):
