@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _varies(x: str) -> Column:
+    """Whether the column has two values; a variance merged from parts may miss 0 by rounding."""
+    return F.min(x) < F.max(x)
+
+
 def _pearson(x: str, y: str) -> Column:
     """covar_samp / (sd_x sd_y); null when either column is constant or n < 2."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.when(_varies(x) & _varies(y),
+                  F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)))
 
 
 def _diagonal(x: str) -> Column:
-    sd = F.stddev_samp(x)
-    return F.when(sd > 0, F.lit(1.0))
+    return F.when(_varies(x), F.lit(1.0))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str],

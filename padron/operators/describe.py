@@ -150,7 +150,8 @@ def silverman_bandwidths(df: DataFrame, value: str, group: str,
     v = F.col(value)
     rows = df.where(~is_missing(value))
     moments = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
-                                      F.stddev_samp(v).alias("sd"),
+                                      F.when(F.min(v) == F.max(v), 0.0)
+                                      .otherwise(F.stddev_samp(v)).alias("sd"),
                                       F.max(F.abs(v)).alias("absx"))
     if quartiles is None:
         quartiles = quantile_columns(rows, value, {"q1": 0.25, "q3": 0.75}, [group])

@@ -1,9 +1,9 @@
 """Categorical columns: levels in ascending value order and 1-based codes.
 
 A factor's levels must be enumerable (the design matrix has one column per
-level), so the distinct values are gathered once, with a guard on their
-number, and codes are applied as a literal map lookup that stays inside
-whole-stage code generation instead of a join.
+level), so the distinct values are gathered once, and codes are applied as a
+literal map lookup that stays inside whole-stage code generation instead of a
+join.
 """
 
 from __future__ import annotations
@@ -16,20 +16,14 @@ from pyspark.sql import types as T
 
 from padron.functions.codes import is_missing
 
-MAX_LEVELS = 10_000
 
-
-def factor_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
+def factor_levels(df: DataFrame, column: str) -> list:
     """Sorted distinct non-missing values of ``column``."""
     c = F.col(column)
     valid = c.isNotNull()
     if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
         valid = ~is_missing(c)
-    rows = (df.where(valid).select(column).distinct()
-            .limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"{column!r} has more than {max_levels} levels")
-    return sorted(r[column] for r in rows)
+    return sorted(r[column] for r in df.where(valid).select(column).distinct().collect())
 
 
 def factor_code(column: str | Column, levels: Sequence) -> Column:
@@ -37,8 +31,7 @@ def factor_code(column: str | Column, levels: Sequence) -> Column:
     c = F.col(column) if isinstance(column, str) else column
     if not levels:
         return F.lit(None).cast("int")
-    lookup = F.create_map(*[x for i, lv in enumerate(levels)
-                            for x in (F.lit(lv), F.lit(i + 1))])
+    lookup = F.map_from_arrays(F.lit(list(levels)), F.sequence(F.lit(1), F.lit(len(levels))))
     return F.when(c.isNotNull(), lookup[c]).cast("int")
 
 

@@ -29,12 +29,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from padron.operators.joins import bounded_broadcast
 from padron.session import checkpoint_root
 
 #: Buckets per group in the distributed (grouped) path.
 GROUP_BUCKETS = 64
 #: A group with at most this many distinct values is ranked in one window task.
 WINDOW_VALUES = 200_000
+#: Distinct values that one bucket of a group holds at most, about.
+BUCKET_VALUES = 50_000
 #: Aim for about this many distinct values per bucket in the global path.
 VALUES_PER_BUCKET = 250_000
 MAX_BUCKETS = 4096
@@ -188,12 +191,17 @@ def grouped_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     if materialize:
         checkpoint_root(df.sparkSession)
         vc = vc.checkpoint(eager=True)
-    if max_distinct_per_group(vc, by) <= WINDOW_VALUES:
+    largest = max_distinct_per_group(vc, by)
+    if largest <= WINDOW_VALUES:
         return _window_grouped(vc, value, probs, by)
+    buckets = max(buckets, -(-largest // BUCKET_VALUES))
+    # One struct column holds the group, so groups with a null column meet in the joins too.
+    vc = vc.select(F.struct(*by).alias("_group"), value, "c")
+    names, by = by, ["_group"]
     groups = vc.groupBy(*by).agg(
         F.sum("c").alias("n"),
         F.percentile_approx(value, _fractions(buckets), 10_000).alias("_edges"))
-    vb = (vc.join(groups.select(*by, "_edges"), by)
+    vb = (vc.join(bounded_broadcast(groups.select(*by, "_edges")), by)
           .withColumn("_b", _bucket_of(F.col("_edges"), value)).drop("_edges"))
     totals = vb.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
     order = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
@@ -224,7 +232,7 @@ def grouped_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     result = targets.join(hits, by + ["p"])
     q = F.when(F.col("_xhi") == F.col("_xlo"), F.col("_xlo")).otherwise(
         F.col("_xlo") + (F.col("_h") - F.col("_klo")) * (F.col("_xhi") - F.col("_xlo")))
-    return result.select(*by, "p", q.alias("value"), F.col("n").cast("long").alias("n"))
+    return result.select(*(F.col("_group")[c].alias(c) for c in names), "p", q.alias("value"), F.col("n").cast("long").alias("n"))
 
 
 def quantile_columns(df: DataFrame, value: str, named: Mapping[str, float],

@@ -31,7 +31,8 @@ from padron.operators.joins import bounded_broadcast
 from padron.session import share_library
 
 INTERCEPT = "(Intercept)"
-ALIAS_TOLERANCE = 1e-7
+#: Share of a term's variance that earlier terms leave unexplained; below it, only rounding is left.
+ALIAS_TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,13 @@ def _moment_aggs(response: Column, terms: Sequence[Term]) -> list[Column]:
     cols = [t.expr for t in terms] + [response]
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)]
+    # Covariances merged from parts of the data may miss 0 by rounding for a constant column.
+    constant = [F.min(c) == F.max(c) for c in cols]
     for i in range(len(cols)):
         for j in range(i, len(cols)):
-            aggs.append(F.covar_samp(cols[i], cols[j]).alias(f"_c{i}_{j}"))
+            covariance = F.covar_samp(cols[i], cols[j])
+            aggs.append(F.when(covariance.isNotNull() & (constant[i] | constant[j]), 0.0)
+                        .otherwise(covariance).alias(f"_c{i}_{j}"))
     return aggs
 
 

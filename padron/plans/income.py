@@ -76,11 +76,14 @@ class IncomeStudy:
         present = {r["sexo"] for r in self.sample.select("sexo").distinct().collect()}
         return [lv for lv in self.sex_levels if lv in present]
 
-    def model_terms(self) -> list[Term]:
-        """educ, edad, one indicator per used sex level after the first, tot_hog."""
-        used = self.used_sex_levels()
+    def model_terms(self, levels: list | None = None) -> list[Term]:
+        """educ, edad, one indicator per sex level after the first, tot_hog.
+
+        ``levels`` defaults to those that the sample has; a level without rows has no term.
+        """
+        levels = self.used_sex_levels() if levels is None else levels
         sex_terms = [Term(f"sexo{level_label(lv)}", (F.col("sexo") == F.lit(lv)).cast("double"))
-                     for lv in used[1:]]
+                     for lv in levels[1:]]
         return ([Term("educ", F.col("educ")), Term("edad", F.col("edad"))] + sex_terms
                 + [Term("tot_hog", F.col("tot_hog"))])
 
@@ -297,9 +300,12 @@ def fit_model(study: IncomeStudy) -> OlsFit:
 
 
 def run_income_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sample row: intercept, the model's terms and the response."""
+    """Per sample row: intercept, the model's terms and the response.
+
+    All sex levels of the survey have their column, also those that the sample lacks.
+    """
     study = _study(spark, data_dir)
-    terms = study.model_terms()
+    terms = study.model_terms(study.sex_levels)
     return study.sample.select(F.lit(1.0).alias("intercept"),
                                *[t.expr.cast("double").alias(t.name) for t in terms],
                                F.col("ingreso"))
