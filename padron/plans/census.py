@@ -374,9 +374,8 @@ def census_orphan_report(tables: Tables) -> DataFrame:
 
 
 def orphan_persons(tables: Tables) -> DataFrame:
-    """Person rows whose household key matches no household row."""
-    keys = orphan_keys(tables["personas"], tables["hogares"], "hogar_ref_id").select("hogar_ref_id")
-    return tables["personas"].join(bounded_broadcast(keys), "hogar_ref_id", "left_semi")
+    """Person rows whose household key is null or matches no household row."""
+    return tables["personas"].join(tables["hogares"].select("hogar_ref_id"), "hogar_ref_id", "left_anti")
 
 
 def run_census_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:

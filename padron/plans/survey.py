@@ -7,7 +7,7 @@ may be re-sent as an exact copy. Null and NaN both mean missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.functions.codes import commune_code, is_missing, to_integer
@@ -102,14 +102,13 @@ def run_survey_intake_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_records(encuesta: DataFrame, key=PERSON_KEY, version: str = "version") -> DataFrame:
     """One row per key: the row of highest version (exact re-sends collapse).
 
-    The maximum of a struct led by the version picks that row inside a
-    single aggregation; rows tied on the version are identical copies.
+    Rows are shuffled and sorted once, by key. Rows tied on the version are
+    identical copies; the other columns only make the choice repeatable.
     """
-    others = [c for c in encuesta.columns if c not in key and c != version]
-    best = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_best")
-    picked = encuesta.groupBy(*key).agg(best)
-    return picked.select(*key, *[F.col(f"_best.{c}").alias(c) for c in [version] + others]) \
-        .select(*encuesta.columns)
+    others = [F.col(c).desc() for c in encuesta.columns if c not in key and c != version]
+    newest = Window.partitionBy(*key).orderBy(F.col(version).desc(), *others)
+    return (encuesta.withColumn("_newest", F.row_number().over(newest))
+            .where("_newest = 1").drop("_newest"))
 
 
 def run_survey_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,10 @@ def test_commune_names_normalise_to_one_key(spark):
     assert {r.nombre_clave for r in rows} == {"pe\u00f1alol\u00e9n"}
     assert rows[0].nombre == "Pe\u00f1alol\u00e9n"
     assert rows[1].nombre == "PE\u00d1ALOL\u00c9N"
+
+
+def test_persons_without_a_household_key_are_orphans(spark):
+    persons = spark.createDataFrame([(1, 1), (2, None), (3, 9)], "persona_ref_id long, hogar_ref_id long")
+    households = spark.createDataFrame([(1,)], "hogar_ref_id long")
+    found = census.orphan_persons({"personas": persons, "hogares": households}).collect()
+    assert sorted(r.persona_ref_id for r in found) == [2, 3]
