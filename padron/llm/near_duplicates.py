@@ -7,10 +7,11 @@ a band are candidates; the share of equal registers, corrected for chance collis
 estimates their similarity, and those that may reach the threshold are compared on
 their full sets.
 
-Texts with equal sets are first reduced to one. In a bucket of candidates each text is compared with the
-smallest one; only texts that this leaves in other components are then
-compared with the rest of their bucket. So a large group of near copies takes a number of
-comparisons in proportion to its size, and no link between components is lost.
+Texts with equal sets are first reduced to one. In a bucket of candidates each text is compared
+with the most central one, so a large group of near copies takes comparisons in
+proportion to its size. Texts connected as candidates form a family; where these comparisons
+leave a family in several components, its texts are compared in full, in blocks that return one
+link per text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BAND = 5
 MANTISSA = 10
 #: Sets below this size put every shingle in every bucket, under a hash of the bucket's own.
 SMALL = 400
+#: Texts of a family compared with each other in one piece of work, about.
+BLOCK = 1024
 _SEEDS = mix(np.arange(1, BUCKETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -124,6 +127,11 @@ def _signature_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(key, text).mapInArrow(run, schema)
 
 
+def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Distinct pairs with the smaller node first."""
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
 def _likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose sizes allow the threshold and whose estimate comes near it."""
     side = sets.select("node", "n_shingles", "small", "large")
@@ -165,6 +173,58 @@ def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: i
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets.
+
+    Shingles that occur in the same sets count together, so edited copies of one text need
+    few columns, however long it is.
+    """
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, int)
+    times = np.diff(np.append(first, len(values)))
+    marks = np.add.reduceat(mix(owner.astype(np.uint64) + np.uint64(1)), first) if len(first) else values
+    _, one, weight = np.unique(marks, return_index=True, return_counts=True)
+    one, weight = one[times[one] > 1], weight[times[one] > 1]
+    out = np.zeros((n, n), np.float32)
+    for at in range(0, len(one), 1024):
+        columns, w = one[at:at + 1024], weight[at:at + 1024]
+        there = np.zeros((n, len(columns)), np.float32)
+        column = np.repeat(np.arange(len(columns)), times[columns])
+        offset = np.arange(len(column)) - np.repeat(np.cumsum(times[columns]) - times[columns], times[columns])
+        there[owner[first[columns][column] + offset], column] = 1
+        out += (there * w.astype(np.float32)) @ there.T
+    return out
+
+
+def _compared(percent: int):
+    """Links between texts of different components in a block of a family, or a pair of blocks.
+
+    Each text is linked to the smallest one that it reaches, which keeps the result short.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        node, root = (rows.column(c).to_numpy() for c in ("node", "root"))
+        texts = rows.column("text").combine_chunks()
+        sets = list(shingle_sets(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts))
+        size, shared = np.array([len(s) for s in sets]), shared_counts(sets)
+        linked = 100 * shared >= percent * (size[:, None] + size - shared)
+        i, j = np.nonzero(linked & (root[:, None] != root))
+        least = node.copy()
+        while True:
+            before = least.copy()
+            np.minimum.at(least, i, least[j])
+            if (before == least).all():
+                break
+        moved = least != node
+        return pa.table({"a": least[moved], "b": node[moved]})
+
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           percent: int = 85) -> DataFrame:
     """Group texts linked by a similarity of at least ``percent`` hundredths.
@@ -183,25 +243,35 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies = full.select("node", *same).join(first, same).where("node > first").select("node", "first")
     sets = rows.join(first.select(F.col("first").alias("node")), "node", "left_semi")
 
-    # Every text against the smallest one of each bucket that it is in.
+    # Every text against the most central one of each bucket that it is in. The original of a
+    # group of edited copies agrees with most of them in every band, so its buckets are large.
     members = sets.select("node", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = members.join(buckets.drop("n"), "band").checkpoint()
-    near = members.where("node > least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = members.join(sizes, "band").checkpoint()
+    reach = members.groupBy("node").agg(F.sum("n").alias("reach"))
+    heads = members.join(reach, "node").groupBy("band").agg(
+        F.min_by("node", F.struct(-F.col("reach"), F.col("node"))).alias("head"))
+    members = members.select("band", "node").join(heads, "band").checkpoint()
+    near = _ordered(members.where("node != head"), "node", "head")
     links = _verified(_likely(near, sets, percent / 100), docs, key, text, percent).checkpoint()
     found = connected_components(links)
 
-    # Texts that are not in the component of their bucket's smallest, against the others there.
-    root = F.coalesce("component", "node")
-    placed = members.join(found, "node", "left").select("band", "node", "least", root.alias("root"))
-    heads = placed.where("node = least").select("band", F.col("root").alias("main"))
-    apart = placed.join(heads, "band").where("root != main").select(
-        "band", F.col("node").alias("other"), F.col("root").alias("other_root")).checkpoint()
-    if not apart.isEmpty():
-        more = (placed.join(apart, "band").where("root != other_root AND node != least")
-                .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        links = links.union(_verified(_likely(more, sets, percent / 100), docs, key, text, percent))
-        found = connected_components(links)
+    # Candidates form families, and no link leaves one. Families whose texts that did not join
+    # into one component are compared in full.
+    families = connected_components(near).withColumnRenamed("component", "family")
+    placed = families.join(found, "node", "left").select(
+        "family", "node", F.coalesce("component", "node").alias("root"))
+    open_ = placed.groupBy("family").agg(F.count("*").alias("n")).join(
+        placed.select("family", "root").distinct().groupBy("family").agg(F.count("*").alias("roots")), "family").where(
+        "roots > 1 AND n > 2").select("family", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
+    parts = (placed.join(open_, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("family", "node", "root", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")))
+    more = parts.join(texts, "node").groupBy("family", "low", "high").applyInArrow(
+        _compared(percent), "a long, b long").checkpoint()
+    if not more.isEmpty():
+        found = connected_components(links.union(more))
 
     group = F.coalesce("component", "first", "node")
     return (rows.select("node", "n_shingles").join(copies, "node", "left")

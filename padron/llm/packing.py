@@ -35,7 +35,7 @@ from padron.session import checkpoint_root, share_library
 #: The split into pieces that byte-level vocabularies of this kind are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Chunks whose ids a worker keeps.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Groups of equally many pieces that large lengths are rounded within.
 GROUPS = 512
 #: Pieces of one length that one task numbers at most, about.

@@ -66,6 +66,16 @@ class Lines:
         again[order[1:]] = (whole[order][1:] == whole[order][:-1]) & (text[order][1:] == text[order][:-1])
         self.measures = np.column_stack([*measures, again])
 
+    @classmethod
+    def of_sample(cls, texts: pd.Series, some: int = 128) -> Lines:
+        """The lines of many texts, measured a few texts at a time to bound memory."""
+        parts = [cls(pa.array(texts[i:i + some], pa.string())) for i in range(0, max(1, len(texts)), some)]
+        out = cls.__new__(cls)
+        out.lengths = np.concatenate([p.lengths for p in parts])
+        out.measures = np.concatenate([p.measures for p in parts])
+        out.bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.bounds) for p in parts]))])
+        return out
+
 
 @dataclass
 class LineField:
@@ -163,7 +173,7 @@ def fit(sample: pd.DataFrame, steps: int = 120, rounds: int = 3) -> LineField:
     taken for good ones, unless the text would keep no bad line, and the field learns again.
     """
     truth = sample["label"].to_numpy(float)
-    lines = Lines(pa.array(sample["text"], pa.string()))
+    lines = Lines.of_sample(sample["text"])
     share = float(truth.mean()) if len(truth) else 0.5
     measures = lines.measures if len(lines.measures) else np.zeros((1, lines.measures.shape[1]))
     edges = np.quantile(measures, np.arange(1, BINS) / BINS, axis=0).T

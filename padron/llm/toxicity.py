@@ -82,13 +82,18 @@ def fit(sample: pd.DataFrame, factors: int = 4, epochs: int = 200, rate: float =
                                  np.full(1 << BITS, -1, np.int32), np.zeros(1), np.zeros((1, factors)))
     if share in (0.0, 1.0):
         return model
-    found = []
-    for start in range(0, n, 256):
-        text, bucket = _terms(pa.array(sample["text"][start:start + 256], pa.string()))
-        found.append(np.unique((text + start) << BITS | bucket))
-    text, bucket = (x := np.concatenate(found)) >> BITS, x & ((1 << BITS) - 1)
-    total = np.bincount(bucket, minlength=1 << BITS)
-    toxic = np.bincount(bucket, truth[text], 1 << BITS)
+
+    def terms() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The distinct terms of a few texts at a time, which bounds memory."""
+        for start in range(0, n, 128):
+            text, bucket = _terms(pa.array(sample["text"][start:start + 128], pa.string()))
+            found = np.unique((text + start) << BITS | bucket)
+            yield found >> BITS, found & ((1 << BITS) - 1)
+
+    total, toxic = np.zeros((2, 1 << BITS))
+    for text, bucket in terms():
+        total += np.bincount(bucket, minlength=1 << BITS)
+        toxic += np.bincount(bucket, truth[text], 1 << BITS)
     spread = np.sqrt(np.maximum(total, 1) * share * (1 - share))
     gain = np.where(total >= 3, np.abs(toxic - total * share) / spread, 0)
     chosen = np.argsort(-gain, kind="stable")[:TERMS]
@@ -98,8 +103,9 @@ def fit(sample: pd.DataFrame, factors: int = 4, epochs: int = 200, rate: float =
     model.slot[chosen] = np.arange(len(chosen))
     model.weights = np.zeros(len(chosen))
     model.factors = np.random.default_rng(3).normal(0, 0.01, (len(chosen), factors))
-    row = model.slot[bucket]
-    text, row = text[row >= 0], row[row >= 0]
+    kept = [(text[at], row[at]) for text, bucket in terms()
+            for row in [model.slot[bucket]] for at in [row >= 0]]
+    text, row = (np.concatenate(x) for x in zip(*kept))
     seen_w, seen_v, seen_b = np.full(len(chosen), 1e-8), np.full(model.factors.shape, 1e-8), 1e-8
     for _ in range(epochs):
         error = (sigmoid(model.margin(text, row, n)) - truth) / n

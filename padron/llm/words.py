@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is one block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Odd multiplier of the polynomial hashes (modulo 2**64) and its inverse.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -34,16 +34,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
+def _table(base: int, n: int) -> np.ndarray:
+    out = np.full(max(1, n), base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+_kept_table = lru_cache(maxsize=4)(_table)
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** 0 .. base ** (n - 1)`` modulo 2**64."""
-    return _powers(base, 1 << max(n, 1024).bit_length())[:n]
+    """``base ** 0 .. base ** (n - 1)`` modulo 2**64; only the table for usual blocks is kept."""
+    return _kept_table(base, BLOCK_BYTES + 1)[:n] if n <= BLOCK_BYTES + 1 else _table(base, n)
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
