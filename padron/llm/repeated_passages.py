@@ -7,8 +7,9 @@ in a text with a smaller key. Searching every text in all others would not scale
    anchors. For each anchor, the smallest text that has it is found by a partial aggregation.
 2. A window can only repeat if other texts share all its anchors. Stretches of such windows
    go to the texts that were first with their anchors.
-3. Those first texts are indexed in shards, each in an FM-index of bounded size, and the
-   stretches are searched there backwards. A shard that very many stretches ask for is searched in several tasks.
+3. Of those first texts, the passages that others may share are indexed in shards, each in an
+   FM-index of bounded size, and the stretches are searched there backwards. A shard that very
+   many stretches ask for is searched in several tasks.
 4. What is left are windows whose anchors are all shared but come from different texts, and
    the few without an anchor. They are compared by hash over all texts.
 """
@@ -31,7 +32,7 @@ GRAM = 8
 SPARSE = 8
 #: Windows that a stretch starts at most; longer ones are cut.
 STRETCH = 512
-#: Bytes of indexed texts per shard, about, and stretches searched in one task.
+#: Bytes of indexed passages per shard, about, and stretches searched in one task.
 SHARD_BYTES = 4 << 20
 STRETCHES = 8192
 
@@ -44,24 +45,23 @@ def _anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
+    """The distinct anchors of every text that has a window."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             words = Words(batch.column("text"))
-            hashes, out, number = words.hashes(), [], []
-            for i, (a, b) in enumerate(zip(words.bounds, words.bounds[1:])):
-                if b - a >= window:
-                    out.append(np.unique(_anchors(hashes[a:b])[1]))
-                    number.append(np.full(len(out[-1]), i))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").take(pa.array(np.concatenate(number))), pa.array(np.concatenate(out))],
-                    names=["node", "gram"])
+            hashes = words.hashes()
+            long_enough = np.flatnonzero(np.diff(words.bounds) >= window)
+            found = [np.unique(_anchors(hashes[words.bounds[i]:words.bounds[i + 1]])[1]) for i in long_enough]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(pa.array(long_enough)), pa.array(found, pa.list_(pa.int64()))],
+                names=["node", "grams"])
 
-    return docs.mapInArrow(run, "node long, gram long")
+    return docs.mapInArrow(run, "node long, grams array<long>")
 
 
 def _pieces(shared: DataFrame, window: int, shards: int) -> DataFrame:
-    """Rows of three kinds: texts to index (0), stretches to search (1), loose windows (2).
+    """Rows of three kinds: passages to index (0), stretches to search (1), loose windows (2).
 
     ``shared`` holds the texts with the anchors that others share and who had them first.
     ``place`` is the shard of kinds 0 and 1 and the window's hash for kind 2.
@@ -82,45 +82,63 @@ def _pieces(shared: DataFrame, window: int, shards: int) -> DataFrame:
                 first = np.full(len(at), -1, np.int64)
                 there = np.zeros(len(at), bool)
                 if grams_of[i].is_valid and len(at):
-                    known, by = (c[i].values.to_numpy(zero_copy_only=False) for c in (grams_of, first_of))
-                    order = np.argsort(known)
-                    known, by = known[order], by[order]
-                    place = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                    there = known[place] == found
+                    shared_grams, by = (c[i].values.to_numpy(zero_copy_only=False) for c in (grams_of, first_of))
+                    order = np.argsort(shared_grams)
+                    shared_grams, by = shared_grams[order], by[order]
+                    place = np.minimum(np.searchsorted(shared_grams, found), len(shared_grams) - 1)
+                    there = shared_grams[place] == found
                     first[there] = by[place[there]]
                 # Anchors inside each window: all, those that nobody shares, those others had first.
                 low = np.searchsorted(at, np.arange(n))
                 high = np.searchsorted(at, np.arange(n) + window - GRAM + 1)
-                alone, older = (np.concatenate([[0], np.cumsum(x)]) for x in
-                                (~there, there & (first < node)))
-                for k in np.flatnonzero(high == low):
-                    rows.append((2, int(window_hash(hashes[a + k:a + k + window])), node, int(k), None))
-                if (there & (first == node)).any():
-                    rows.append((0, _shard(node, shards), node, 0, data[words.starts[a]:words.ends[b - 1]]))
-                asked = (alone[high] == alone[low]) & (older[high] > older[low])
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], asked.astype(int), [0]])))
-                for start, end in zip(edges[::2], edges[1::2]):
+                alone, older, own = (np.concatenate([[0], np.cumsum(x)]) for x in
+                                     (~there, there & (first < node), there & (first == node)))
+                known = alone[high] == alone[low]
+                loose = np.flatnonzero(high == low)
+                if len(loose):
+                    rows += [(2, *row, None) for row in covered(grams(hashes[a:b], window)[loose], node, loose, window)]
+                for start, end in _runs(known & (own[high] > own[low])):
+                    stop = end - 1 + window
+                    rows.append((0, _shard(node, shards), node, start, stop,
+                                 data[words.starts[a + start]:words.ends[a + stop - 1]]))
+                for start, end in _runs(known & (older[high] > older[low])):
                     for k in range(start, end, STRETCH):
                         last = min(k + STRETCH, end) - 1
                         owners = first[low[k]:high[last]]
-                        text = data[words.starts[a + k]:words.ends[a + last + window - 1]]
+                        stop = int(last) + window
+                        text = data[words.starts[a + k]:words.ends[a + stop - 1]]
                         for shard in {_shard(m, shards) for m in np.unique(owners[(owners >= 0) & (owners < node)])}:
-                            rows.append((1, shard, node, int(k), text))
-            columns = zip(*rows) if rows else [[]] * 5
-            types = pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()
+                            rows.append((1, shard, node, int(k), stop, text))
+            columns = zip(*rows) if rows else [[]] * 6
+            types = pa.int32(), *[pa.int64()] * 4, pa.binary()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             names=["kind", "place", "node", "start", "words"])
+                                             names=["kind", "place", "node", "start", "end", "words"])
+
+    return shared.mapInArrow(run, "kind int, place long, node long, start long, end long, words binary")
 
-    return shared.mapInArrow(run, "kind int, place long, node long, start long, words binary")
+
+def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of every run of true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(int), [0]]))).tolist()
+    return list(zip(edges[::2], edges[1::2]))
 
 
 def _shard(node: int, shards: int) -> int:
     return int(mix(np.array([node], np.int64).view(np.uint64))[0] % np.uint64(shards))
 
 
-def window_hash(hashes: np.ndarray) -> np.int64:
-    """Hash of one whole window."""
-    return grams(hashes, len(hashes))[0].view(np.int64)
+def covered(hashes: np.ndarray, node: int, starts: np.ndarray, window: int) -> list[tuple[int, int, int, int]]:
+    """``(hash, node, start, end)`` of the words under windows of a text, by the windows' hashes.
+
+    Equal windows that overlap or touch give one row, so text that repeats itself stays short.
+    """
+    order = np.lexsort((starts, hashes))
+    hashes, starts = hashes[order].view(np.int64), starts[order]
+    new = (hashes[1:] != hashes[:-1]) | (starts[1:] > starts[:-1] + window)
+    edges = np.concatenate([[0], np.flatnonzero(new) + 1, [len(starts)]])
+    first, last = edges[:-1], edges[1:] - 1
+    return [(h, node, a, b) for h, a, b in
+            zip(hashes[first].tolist(), starts[first].tolist(), (starts[last] + window).tolist())]
 
 
 def _search(window: int):
@@ -149,18 +167,14 @@ def _search(window: int):
             for stream, reader, first in zip(streams, node.tolist(), start.tolist()):
                 flags = found[at:at + len(stream)]
                 at += len(stream)
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(int), [0]]))).tolist()
-                for a, b in zip(edges[::2], edges[1::2]):
+                for a, b in _runs(flags):
                     for name, value in zip(out, (1, 0, reader, first + a, first + b - 1 + window)):
                         out[name].append(value)
                 missed = np.flatnonzero(~flags[:len(stream) - window + 1])
                 if len(missed):
-                    hashes = grams(stream, window)[missed].view(np.int64).tolist()
-                    out["kind"] += [2] * len(missed)
-                    out["place"] += hashes
-                    out["node"] += [reader] * len(missed)
-                    out["start"] += (missed + first).tolist()
-                    out["end"] += (missed + first + window).tolist()
+                    for row in covered(grams(stream, window)[missed], reader, missed + first, window):
+                        for name, value in zip(out, (2, *row)):
+                            out[name].append(value)
         types = pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()
         return pa.table({k: pa.array(v, t) for (k, v), t in zip(out.items(), types)})
 
@@ -176,7 +190,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, key: str = "doc_id", text:
     share_library(spark)
     checkpoint_root(spark)
     texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
-    anchors = _anchor_rows(texts, window).checkpoint()
+    anchors = _anchor_rows(texts, window).checkpoint().select("node", F.explode("grams").alias("gram"))
     owners = anchors.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where(
         "first < last").drop("last")
     shared = anchors.join(owners, "gram").groupBy("node").agg(
@@ -194,8 +208,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, key: str = "doc_id", text:
     index = index.toDF(*index.columns)
     found = index.groupBy("place", "task").cogroup(asked.groupBy("place", "task")).applyInArrow(
         _search(window), "kind int, place long, node long, start long, end long").checkpoint()
-    loose = pieces.where("kind = 2").select("place", "node", "start", (F.col("start") + window).alias("end"))
-    loose = loose.union(found.where("kind = 2").drop("kind"))
+    loose = pieces.where("kind = 2").drop("kind", "words").union(found.where("kind = 2").drop("kind"))
     first = loose.groupBy("place").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     late = loose.join(first, "place").where("node > first")
     return found.where("kind = 1").select("node", "start", "end").union(late.select("node", "start", "end"))

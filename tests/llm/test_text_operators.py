@@ -91,19 +91,35 @@ def test_shared_counts_equal_set_intersections():
     assert all(e is None or e == found[i, j] for i, row in enumerate(expected) for j, e in enumerate(row))
 
 
-def test_repeated_passages_equal_brute_force(docs, none):
+def _without_repeats(texts):
+    """Every word that a 50-word window of an earlier text covers removed, by brute force."""
     seen, expected = set(), {}
-    for i, text in enumerate(_texts()):
+    for i, text in enumerate(texts):
         words = (text or "").split()
         windows = [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
         gone = {k + j for k, w in enumerate(windows) if w in seen for j in range(50)}
         seen.update(windows)
         expected[i] = len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)
+    return expected
+
+
+def _passages_removed(docs):
     rows = repeated_passages.remove_repeated_passages(docs).collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == expected
+    return {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows}
+
+
+def test_repeated_passages_equal_brute_force(docs, none):
+    assert _passages_removed(docs) == _without_repeats(_texts())
     assert repeated_passages.remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_in_texts_that_repeat_themselves(spark):
+    loops = [" ".join([f"q{i}", f"r{i}"] * 70) for i in range(12)]
+    texts = [*loops, *(f"before {x} between {' '.join(f'n{k}' for k in range(60))} {x} after" for x in loops)]
+    assert _passages_removed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) \
+        == _without_repeats(texts)
+
+
 def test_language_model_baseline_is_exact(docs, none):
     tokens = [(t or "").encode().lower().split() + [b""] for t in _texts()]
     known = Counter(w for i, ws in enumerate(tokens) if i % 3 for w in ws)
