@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Windows of a stream that one search goes through; the next ones have their own.
+SIDE_BY_SIDE = 32
+
 
 class WaveletMatrix:
     """Counts of a symbol before a position, over bits packed 64 to a word."""
@@ -104,13 +107,19 @@ class FMIndex:
         starts there. A search starts at the end of one or more windows and goes back. If it gets to
         their first word, all of them occur; the next one then tries more windows at once. If a
         word stops it, no window that spans from there to the end does, and they are skipped.
+        Long streams are searched in parts of ``SIDE_BY_SIDE`` windows, all at the same time.
         """
-        size = np.array([len(s) for s in streams])
-        base = np.cumsum(size) - size
+        length = np.array([len(s) for s in streams])
+        parts = -(-np.maximum(length - window + 1, 0) // SIDE_BY_SIDE)
+        of = np.repeat(np.arange(len(length)), parts)
+        begin = (np.arange(len(of)) - (np.cumsum(parts) - parts)[of]) * SIDE_BY_SIDE
+        base = (np.cumsum(length) - length)[of] + begin
+        size = np.minimum(length[of] - begin, SIDE_BY_SIDE + window - 1)
+        readers = readers[of]
         text = self.encode(np.concatenate(streams))
         found = np.zeros(len(text) + 1, np.int64)
         total = self.starts[-1]
-        active = np.flatnonzero(size >= window)
+        active = np.arange(len(size))
         first, more = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
         at = first + window
         low, high = np.zeros(len(size), np.int64), np.full(len(size), total)
