@@ -6,7 +6,7 @@ in a text with a smaller key. Searching every text in all others would not scale
 1. Some eight-word grams are anchors, picked by their hash alone, so that equal windows have equal
    anchors. For each anchor, the smallest text that has it is found by a partial aggregation.
 2. A window can only repeat if other texts share all its anchors. Stretches of such windows
-   go to the texts that were first with their anchors.
+   go to the texts that were first with one of their anchors, each window to those alone.
 3. Of those first texts, the passages that others may share are indexed in shards, each in an
    FM-index of bounded size, and the stretches are searched there backwards. A shard that very
    many stretches ask for is searched in several tasks.
@@ -91,24 +91,21 @@ def _pieces(shared: DataFrame, window: int, shards: int) -> DataFrame:
                 # Anchors inside each window: all, those that nobody shares, those others had first.
                 low = np.searchsorted(at, np.arange(n))
                 high = np.searchsorted(at, np.arange(n) + window - GRAM + 1)
-                alone, older, own = (np.concatenate([[0], np.cumsum(x)]) for x in
-                                     (~there, there & (first < node), there & (first == node)))
+                alone, own = (np.concatenate([[0], np.cumsum(x)]) for x in (~there, there & (first == node)))
                 known = alone[high] == alone[low]
                 loose = np.flatnonzero(high == low)
                 if len(loose):
                     rows += [(2, *row, None) for row in covered(grams(hashes[a:b], window)[loose], node, loose, window)]
                 for start, end in _runs(known & (own[high] > own[low])):
                     stop = end - 1 + window
-                    rows.append((0, _shard(node, shards), node, start, stop,
+                    rows.append((0, int(_shard(np.array([node]), shards)[0]), node, start, stop,
                                  data[words.starts[a + start]:words.ends[a + stop - 1]]))
-                for start, end in _runs(known & (older[high] > older[low])):
-                    for k in range(start, end, STRETCH):
-                        last = min(k + STRETCH, end) - 1
-                        owners = first[low[k]:high[last]]
-                        stop = int(last) + window
-                        text = data[words.starts[a + k]:words.ends[a + stop - 1]]
-                        for shard in {_shard(m, shards) for m in np.unique(owners[(owners >= 0) & (owners < node)])}:
-                            rows.append((1, shard, node, int(k), stop, text))
+                others = there & (first < node)
+                for shard, start, end in _by_shard(at[others], _shard(first[others], shards), n, window):
+                    for a0, b0 in _runs(known[start:end]):
+                        for k in range(start + a0, start + b0, STRETCH):
+                            stop = min(k + STRETCH, start + b0) - 1 + window
+                            rows.append((1, shard, node, k, stop, data[words.starts[a + k]:words.ends[a + stop - 1]]))
             columns = zip(*rows) if rows else [[]] * 6
             types = pa.int32(), *[pa.int64()] * 4, pa.binary()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -123,8 +120,20 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2]))
 
 
-def _shard(node: int, shards: int) -> int:
-    return int(mix(np.array([node], np.int64).view(np.uint64))[0] % np.uint64(shards))
+def _shard(nodes: np.ndarray, shards: int) -> np.ndarray:
+    return (mix(nodes.astype(np.int64).view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+
+
+def _by_shard(at: np.ndarray, shard: np.ndarray, n: int, window: int) -> list[tuple[int, int, int]]:
+    """``(shard, start, end)`` of runs of windows that hold an anchor first seen in the shard.
+
+    ``at`` are the anchors' places in ascending order, ``n`` is the number of windows.
+    """
+    order = np.argsort(shard, kind="stable")
+    shard, start, end = shard[order], np.maximum(at[order] - window + GRAM, 0), np.minimum(at[order] + 1, n)
+    new = np.flatnonzero((shard[1:] != shard[:-1]) | (start[1:] > end[:-1])) + 1
+    return [(int(shard[a]), int(start[a]), int(end[b - 1])) for a, b in
+            zip([0, *new.tolist()], [*new.tolist(), len(at)])] if len(at) else []
 
 
 def covered(hashes: np.ndarray, node: int, starts: np.ndarray, window: int) -> list[tuple[int, int, int, int]]:
