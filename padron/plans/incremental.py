@@ -1,7 +1,7 @@
 """Incremental jobs: merging batches into stored tables, exactly once.
 
-The stores keep their table as immutable Parquet snapshots and a ledger of
-merged batches. Merging a batch writes a new snapshot into a fresh folder and
+The stores keep their table as immutable Parquet folders and a ledger of
+merged batches. Merging a batch writes a new table, or just its rows, into a fresh folder and
 then appends one ledger row naming the batch and that folder; the ledger row
 is the commit. A batch already in the ledger is skipped, so re-running it
 changes nothing, and a run stopped before its ledger row leaves only an
@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,6 @@ from padron.operators.bands import CONSTRAINT_BANDS, band_conditions, sum_counts
 from padron.operators.joins import bounded_broadcast
 from padron.plans import hierarchy
 from padron.plans.survey import PERSON_KEY, latest_records
-from padron.session import checkpoint_root
 from padron.sources.schemas import SURVEY_SCHEMA
 
 _LEDGER_SCHEMA = T.StructType([
@@ -41,6 +40,11 @@ _LEDGER_SCHEMA = T.StructType([
 ])
 
 
+def stream_batch(stream: str, epoch: int) -> str:
+    """Name of a micro-batch, which differs between streams with different checkpoints."""
+    return f"stream={stream}/epoch={epoch}"
+
+
 class _SnapshotStore:
     """Snapshots plus an append-only ledger under ``root``."""
 
@@ -71,6 +75,18 @@ class _SnapshotStore:
     def merged_batches(self) -> set[str]:
         return {r["batch_id"] for r in self.ledger()}
 
+    def name_stream_batch(self, stream: str, epoch: int) -> str:
+        """Name of a stream's micro-batch, for stores that add up what they are given.
+
+        A stream with a new checkpoint reads its source from the start. Adding that to what
+        another stream has counted here would count rows twice, so it is refused.
+        """
+        others = {b.partition("/")[0] for b in self.merged_batches() if b.startswith("stream=")}
+        if others - {f"stream={stream}"}:
+            raise ValueError(f"{self.root} holds the counts of another stream; go on with that "
+                             "stream's checkpoint, or start with a new store")
+        return stream_batch(stream, epoch)
+
     def _latest(self) -> str | None:
         entries = self.ledger()
         return entries[-1]["snapshot"] if entries else None
@@ -160,46 +176,32 @@ class ZoneCountStore(_SnapshotStore):
         self._commit(batch_id, snapshot, links_path)
 
 
-#: Hash buckets of the person key in the stored survey table.
-LATEST_RECORD_BUCKETS = 64
-
-_MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()),
-                                 T.StructField("folder", T.StringType())])
+#: Ledger name of the entries that replace all earlier deliveries by one table.
+_COMPACTED = "compacted"
 
 
 class LatestRecordStore(_SnapshotStore):
     """Survey table holding each person's latest version, merged batch by batch.
 
-    The table is split into ``buckets`` by a hash of the person key, and each
-    bucket lives in its own folder. A merge rewrites only the buckets its
-    batch touches; the new snapshot is a manifest that points at those new
-    folders and at the untouched folders of the previous snapshot. A small
-    micro-batch therefore rewrites a fraction of a large table, while a bulk
-    load touches every bucket once. Keep the bucket count fixed for the life
-    of a store.
+    A merge only appends the delivered rows, so it costs as much as the delivery however
+    large the table is. Latest versions are picked when the table is read. ``compact``
+    writes them once, so later reads do not go through all deliveries again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = SURVEY_SCHEMA,
-                 buckets: int = LATEST_RECORD_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = SURVEY_SCHEMA):
         super().__init__(spark, root, schema)
-        self.buckets = buckets
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in PERSON_KEY]), F.lit(self.buckets))
 
-    def _manifest(self) -> dict[int, str]:
-        latest = self._latest()
-        if latest is None:
-            return {}
-        rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(latest).collect()
-        return {r["bucket"]: r["folder"] for r in rows}
+    def _folders(self) -> list[str]:
+        entries = self.ledger()
+        start = max((i for i, e in enumerate(entries) if e["batch_id"] == _COMPACTED), default=0)
+        return [e["snapshot"] for e in entries[start:]]
 
     def current(self) -> DataFrame:
         """The table as of the last committed batch (empty before the first)."""
-        folders = sorted(self._manifest().values())
+        folders = self._folders()
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return latest_records(self.spark.read.schema(self.schema).parquet(*folders))
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Upsert ``batch``: a row replaces the stored one of its person when its
@@ -207,26 +209,17 @@ class LatestRecordStore(_SnapshotStore):
         when the batch was already merged."""
         if batch_id in self.merged_batches():
             return False
-        rows = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self._bucket())
-        # The batch is read twice (its buckets, then the merge): cut it once.
-        checkpoint_root(self.spark)
-        rows = rows.checkpoint(eager=True)
-        touched = sorted(r["_bucket"] for r in rows.select("_bucket").distinct().collect())
-        manifest = self._manifest()
-        earlier = [manifest[b] for b in touched if b in manifest]
-        stored = (self.spark.read.schema(self.schema).parquet(*earlier)
-                  .withColumn("_bucket", self._bucket()) if earlier else None)
-        combined = rows if stored is None else stored.unionByName(rows)
-        folder = self._new_folder("table")
-        (latest_records(combined.drop("_bucket")).withColumn("_bucket", self._bucket())
-         .hint("rebalance", "_bucket").write.mode("error").partitionBy("_bucket").parquet(folder))
-        manifest.update({b: f"{folder}/_bucket={b}" for b in touched})
-        listing = self._new_folder("manifest")
-        (self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA)
-         .coalesce(1).write.mode("error").json(listing))
-        self._commit(batch_id, listing)
+        folder = self._new_folder("deliveries")
+        batch.select(*self.schema.fieldNames()).write.mode("error").parquet(folder)
+        self._commit(batch_id, folder)
         return True
 
+    def compact(self) -> None:
+        """Write the current table once and read from it from now on."""
+        folder = self._new_folder("table")
+        self.current().write.mode("error").parquet(folder)
+        self._commit(_COMPACTED, folder)
+
 
 DAILY_COUNT_SCHEMA = T.StructType([
     T.StructField("fecha_entrevista", T.DateType()),

@@ -20,7 +20,7 @@ from padron.plans.incremental import ZoneCountStore
 from padron.session import scratch_path
 from padron.sources.schemas import PERSONAS
 from padron.sources.tables import census_tables, table_path
-from padron.streaming.common import read_parquet_stream, run_to_end
+from padron.streaming.common import read_parquet_stream, run_to_end, stream_id
 
 
 def start_census_zone_counts(spark: SparkSession, personas_path: str, tables, store_root: str,
@@ -36,7 +36,8 @@ def start_census_zone_counts(spark: SparkSession, personas_path: str, tables, st
     links = spark.read.parquet(links_path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        store.merge_person_batch(f"epoch={epoch_id}", batch, links, tables)
+        name = store.name_stream_batch(stream_id(spark, checkpoint), epoch_id)
+        store.merge_person_batch(name, batch, links, tables)
 
     persons = read_parquet_stream(spark, personas_path, PERSONAS, max_files_per_trigger)
     writer = (persons.writeStream.foreachBatch(merge)

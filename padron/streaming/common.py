@@ -34,3 +34,8 @@ def run_to_end(query, timeout_s: float | None = None) -> None:
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made its checkpoint; restarts keep it."""
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]

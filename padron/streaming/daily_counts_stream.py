@@ -23,7 +23,7 @@ from padron.plans.survey import PERSON_KEY, is_late
 from padron.session import scratch_path
 from padron.sources.schemas import SURVEY_SCHEMA
 from padron.sources.tables import table_path
-from padron.streaming.common import read_parquet_stream, run_to_end
+from padron.streaming.common import read_parquet_stream, run_to_end, stream_id
 
 
 def tagged_rows(rows: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def start_daily_counts(spark: SparkSession, encuesta_path: str, store_root: str,
     store = DailyCountStore(spark, store_root)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(f"epoch={epoch_id}", day_contributions(batch))
+        name = store.name_stream_batch(stream_id(spark, checkpoint), epoch_id)
+        store.merge(name, day_contributions(batch))
 
     rows = read_parquet_stream(spark, encuesta_path, SURVEY_SCHEMA, max_files_per_trigger)
     writer = (tagged_rows(rows).writeStream.foreachBatch(merge)

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.plans.incremental import LatestRecordStore
+from padron.plans.incremental import LatestRecordStore, stream_batch
 from padron.session import scratch_path
 from padron.sources.schemas import SURVEY_SCHEMA
 from padron.sources.tables import table_path
-from padron.streaming.common import read_parquet_stream, run_to_end
+from padron.streaming.common import read_parquet_stream, run_to_end, stream_id
 
 
 def start_survey_intake(spark: SparkSession, encuesta_path: str, store_root: str,
@@ -25,7 +25,7 @@ def start_survey_intake(spark: SparkSession, encuesta_path: str, store_root: str
     store = LatestRecordStore(spark, store_root)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(f"epoch={epoch_id}", batch)
+        store.merge(stream_batch(stream_id(spark, checkpoint), epoch_id), batch)
 
     rows = read_parquet_stream(spark, encuesta_path, SURVEY_SCHEMA, max_files_per_trigger)
     writer = (rows.writeStream.foreachBatch(merge)

@@ -3,6 +3,8 @@
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import compare
@@ -95,18 +97,35 @@ def test_census_stream_skips_replayed_batches(spark, sf_small):
     tables = census_tables(spark, sf_small)
     work = _fresh(spark, "census-stream")
     _write_parts(tables["personas"], f"{work}/source", 3)
-    store = ZoneCountStore(spark, f"{work}/store")
-    # a micro-batch already merged before a stop is not merged again on replay
-    links = (tables["hogares"].join(tables["viviendas"], "vivienda_ref_id")
-             .select("hogar_ref_id", "zonaloc_ref_id"))
-    replayed = spark.read.parquet(f"{work}/source/part0")
-    assert store.merge_person_batch("epoch=0", replayed, links, tables)
-    query, store = start_census_zone_counts(spark, f"{work}/source/*", tables, f"{work}/store",
-                                            f"{work}/ckpt", max_files_per_trigger=1)
-    run_to_end(query)
+    expected = census.zone_constraint_table(tables)
+
+    def run(checkpoint):
+        query, store = start_census_zone_counts(spark, f"{work}/source/*", tables, f"{work}/store",
+                                                f"{work}/{checkpoint}", max_files_per_trigger=1)
+        run_to_end(query)
+        return store
+
+    assert len(run("ckpt").merged_batches()) == 3
+    # As after a stop between the store's commit and the stream's: the last micro-batch comes again.
+    for name in ("2", ".2.crc"):
+        os.remove(f"{work}/ckpt/commits/{name}")
+    store = run("ckpt")
+    assert os.path.exists(f"{work}/ckpt/commits/2")
     assert len(store.merged_batches()) == 3
-    merged = store.current()
-    assert _same(merged, census.zone_constraint_table(tables)) is None
+    assert _same(store.current(), expected) is None
+    # A new checkpoint reads all persons again; adding them to the same counts is refused.
+    with pytest.raises(StreamingQueryException, match="counts of another stream"):
+        run("new-ckpt")
+    assert _same(store.current(), expected) is None
+
+
+def test_intake_stream_with_a_new_checkpoint_loses_nothing(spark, sf_small):
+    encuesta = survey_table(spark, sf_small)
+    work = _fresh(spark, "intake-new-checkpoint")
+    for i, path in enumerate(_write_parts(encuesta, f"{work}/source", 2)):
+        query, store = start_survey_intake(spark, path, f"{work}/store", f"{work}/ckpt{i}")
+        run_to_end(query)
+    assert _same(store.current(), latest_records(encuesta)) is None
 
 
 def test_late_records_stream_equals_batch(spark, sf_small):
@@ -119,7 +138,6 @@ def test_late_records_stream_equals_batch(spark, sf_small):
 
 
 def test_schema_mismatch_names_the_table(spark, sf_small):
-    import pytest
     from padron.sources.tables import SchemaMismatchError, read_table
 
     with pytest.raises(SchemaMismatchError, match="hogares"):
@@ -160,16 +178,19 @@ def test_daily_counts_stream_keeps_persons_across_batches_and_restarts(spark, da
         assert _same(store.daily_counts(), survey_intake_daily_counts(encuesta)) is None
 
 
-def test_latest_record_store_rewrites_only_touched_buckets(spark, sf_small):
+def test_latest_record_store_appends_deliveries_and_compacts(spark, sf_small):
     encuesta = survey_table(spark, sf_small)
-    store = LatestRecordStore(spark, _fresh(spark, "bucketed-store"), buckets=8)
+    store = LatestRecordStore(spark, _fresh(spark, "appended-store"))
     assert store.merge("bulk", encuesta)
-    before = store._manifest()
-    assert sorted(before) == list(range(8))
-    one_person = encuesta.orderBy("folio", "id_persona", "version").limit(1)
-    revised = one_person.withColumn("version", F.col("version") + 100)
+    revised = encuesta.orderBy("folio", "id_persona", "version").limit(1).withColumn(
+        "version", F.col("version") + 100)
     assert store.merge("revision", revised)
-    after = store._manifest()
-    changed = [b for b in before if before[b] != after[b]]
-    assert len(changed) == 1
-    assert _same(store.current(), latest_records(encuesta.unionByName(revised))) is None
+    assert spark.read.parquet(store.ledger()[-1]["snapshot"]).count() == 1
+    expected = latest_records(encuesta.unionByName(revised))
+    assert _same(store.current(), expected) is None
+    store.compact()
+    assert _same(spark.read.parquet(store.ledger()[-1]["snapshot"]), expected) is None
+    assert not store.merge("bulk", encuesta)
+    assert store.merge("next", revised.withColumn("version", F.col("version") + 1))
+    assert store.current().count() == expected.count()
+    assert store.current().where("version > 101").count() == 1
