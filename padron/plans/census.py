@@ -358,14 +358,22 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return per_key.join(parent.select(key).distinct(), key, "left_anti")
 
 
-def census_orphan_report(tables: Tables) -> DataFrame:
-    """Per hierarchy link: child rows, orphan rows and distinct orphan keys."""
+def census_orphan_report(tables: Tables, persons_apart: DataFrame | None = None) -> DataFrame:
+    """Per hierarchy link: child rows, orphan rows and distinct orphan keys.
+
+    ``persons_apart``, where :func:`orphan_persons` is already stored, saves matching all
+    persons with the households again.
+    """
     parts = []
     for child, parent, key in _LINKS:
         link = F.lit(f"{child}.{key}").alias("link")
         n_child = tables[child].agg(F.count(F.lit(1)).alias("n_child_rows")).select(
             link, "n_child_rows")
-        orphans = orphan_keys(tables[child], tables[parent], key).agg(
+        if child == "personas" and persons_apart is not None:
+            keys = persons_apart.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+        else:
+            keys = orphan_keys(tables[child], tables[parent], key)
+        orphans = keys.agg(
             F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_orphan_rows"),
             F.count(F.lit(1)).alias("n_orphan_keys")).select(
             link, "n_orphan_rows", "n_orphan_keys")
@@ -381,8 +389,8 @@ def orphan_persons(tables: Tables) -> DataFrame:
 def run_census_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan report; persons without a household go to ``census_orphan_persons``."""
     tables = census_tables(spark, data_dir)
-    write_table(orphan_persons(tables), output_path(spark, "census_orphan_persons"))
-    return census_orphan_report(tables)
+    apart = write_table(orphan_persons(tables), output_path(spark, "census_orphan_persons"))
+    return census_orphan_report(tables, apart)
 
 
 def census_duplicate_household_report(tables: Tables) -> DataFrame:

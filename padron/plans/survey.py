@@ -16,7 +16,6 @@ from padron.operators.bands import (
     band_conditions,
     weighted_conditional_sums,
 )
-from padron.operators.frames import merge_by_key
 from padron.operators.joins import bounded_broadcast
 from padron.session import output_path
 from padron.sources.tables import census_tables, survey_table, write_table
@@ -171,21 +170,26 @@ def run_survey_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_intake_daily_counts(encuesta: DataFrame) -> DataFrame:
-    """Per interview day: deliveries, persons, revisions, re-sends, reception span, late rows."""
+    """Per interview day: deliveries, persons, revisions, re-sends, reception span, late rows.
+
+    Rows of one person and version are copies, so the counts need only the narrow delivery
+    columns: rows add up per version, versions per person and persons per day.
+    """
     day = ["fecha_entrevista"]
-    basic = encuesta.groupBy(*day).agg(
+    versions = encuesta.groupBy(*day, *PERSON_KEY, "version").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("version") > 1).alias("n_revisions"),
         F.min("recibido_en").alias("first_received"),
         F.max("recibido_en").alias("last_received"),
         F.count_if(is_late()).alias("n_late"))
-    persons = (encuesta.groupBy(*day, *PERSON_KEY).agg(F.count(F.lit(1)).alias("_c"))
-               .groupBy(*day).agg(F.count(F.lit(1)).alias("n_personas")))
-    copies = (encuesta.groupBy(*encuesta.columns).agg(F.count(F.lit(1)).alias("_c"))
-              .groupBy(*day).agg(F.sum(F.col("_c") - 1).cast("long").alias("n_resent")))
-    merged = merge_by_key(day, [basic, persons, copies])
-    return merged.select("fecha_entrevista", "n_rows", "n_personas", "n_revisions",
-                         "n_resent", "first_received", "last_received", "n_late")
+    span = [F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")]
+    persons = versions.groupBy(*day, *PERSON_KEY).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(F.col("version") > 1, F.col("n_rows")).otherwise(0)).alias("n_revisions"),
+        F.sum(F.col("n_rows") - 1).alias("n_resent"), *span, F.sum("n_late").alias("n_late"))
+    return persons.groupBy(*day).agg(
+        F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_personas"),
+        F.sum("n_revisions").alias("n_revisions"), F.sum("n_resent").alias("n_resent"), *span,
+        F.sum("n_late").alias("n_late"))
 
 
 def run_survey_intake_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
