@@ -10,9 +10,10 @@ Before the trie, a context that adapts to the text itself is asked: the words th
 followed the same preceding word earlier in this text. How likely it fails is learnt from all
 training texts, by how often the context was seen and how often its followers came again.
 
-As the trie's contexts end where words begin, a word costs the same in all places where it is
-asked. That is computed once per distinct word and summed over texts: through a bounded
-dictionary for frequent words, and through a join for all others.
+The trie is never held as a whole. Contexts that end in the same three bytes are counted and
+asked together, next to the few shorter ones, which all tasks know. That gives the cost of each
+distinct byte with its context. The costs are summed over texts: through a bounded dictionary for
+frequent ones, and through a join for all others, with the same result.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +33,16 @@ from padron.session import checkpoint_root, share_library
 
 #: Bytes of context, at most; with the byte that follows they fit 7 bytes of a 64-bit key.
 ORDER = 6
-#: Nodes of the trie at most; the rarest are left out first, as coders do when memory is full.
-NODES = 1_000_000
+#: Bytes at the end of a context that say which task counts it; all tasks know shorter contexts.
+SHARED = 3
+#: Bits of the number of a group of contexts that are counted together.
+GROUP_BITS = 12
+#: Deepest nodes of the trie in the dictionary that every worker holds, at most.
+NODES = 2_000_000
 #: Words in the dictionary that every worker holds, at most.
 FREQUENT = 400_000
+#: Distinct grams that a task gathers before it passes their counts on.
+GATHERED_GRAMS = 2_000_000
 #: Distinct words that a task gathers before it passes their counts on.
 GATHERED = 500_000
 #: Smoothing of the word-frequency baseline.
@@ -78,22 +86,31 @@ def word_counts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     return found.groupBy("word").agg(F.sum("known").alias("known"), F.sum("n").alias("n"))
 
 
-def longest_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte to predict with its context, packed, and the number of its word.
+def longest_grams(texts: pa.Array | Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte to predict with its context, packed, and the number of its word or end mark.
 
     The key's highest byte is the number of bytes; the others follow, the predicted byte lowest.
     """
-    words = [bytes([SPACE]) + w + bytes([SPACE]) if w else bytes([SPACE, END]) for w in words.to_pylist()]
-    size = np.array([len(w) for w in words], np.int64)
-    data = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64)
-    number = np.repeat(np.arange(len(size)), size)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
-    key = data.copy()
+    words = texts if isinstance(texts, Words) else Words(texts, lower=True)
+    texts = np.arange(len(words.bounds) - 1)
+    size = np.insert(words.ends - words.starts + 1, words.bounds[1:], 1)
+    first, last = words.bounds[:-1] + texts, words.bounds[1:] + texts
+    lead = np.zeros(len(size), np.int64)
+    lead[first] = 1  # the space before a text is only context
+    stop = np.cumsum(size + lead)
+    start = stop - size
+    data = np.full(stop[-1] if len(stop) else 0, SPACE, np.uint64)
+    asked, inner = np.ones((2, len(data)), bool)
+    asked[start[first] - 1] = inner[start[first] - 1] = inner[stop - 1] = False
+    data[inner] = words.data[words.solid]
+    data[stop[last] - 1] = END
+    key = data | np.uint64(ORDER + 1 << 56)
     for back in range(1, ORDER + 1):
-        there = place >= back
-        key[there] |= data[np.flatnonzero(there) - back] << np.uint64(8 * back)
-    key |= np.minimum(place + 1, ORDER + 1).astype(np.uint64) << np.uint64(56)
-    return key[place > 0], number[place > 0]
+        key[back:] |= data[:-back] << np.uint64(8 * back)
+    for before in range(1, ORDER):
+        at = start[size >= before] + before - 1
+        key[at] = _suffix(key[at], before + 1)
+    return key[asked], np.repeat(np.arange(len(size)), size)
 
 
 def _suffix(keys: np.ndarray, length: int) -> np.ndarray:
@@ -102,33 +119,176 @@ def _suffix(keys: np.ndarray, length: int) -> np.ndarray:
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(keys, return_inverse=True)
-    return found, np.bincount(at, n, len(found))
+    """Distinct keys in order, with the sums of their rows of ``n``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def _gram_counts(words: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` for all contexts with the byte that follows, of every order."""
+def _endings(keys: np.ndarray, n: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the grams' endings of the given lengths."""
+    size = keys >> np.uint64(56)
+    parts = [_summed(_suffix(keys[size >= k], k), n[size >= k]) for k in lengths]
+    return tuple(np.concatenate(x) for x in zip(*parts))
 
-    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _shared(keys: np.ndarray) -> np.ndarray:
+    """The last bytes of the grams' contexts."""
+    return keys >> np.uint64(8) & np.uint64((1 << 8 * SHARED) - 1)
+
+
+class GramCounts:
+    """Counts of grams, added up whenever their list has grown to twice its distinct ones."""
+
+    def __init__(self):
+        self.parts, self.size, self.distinct = [], 0, 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self.parts.append((keys, n))
+        self.size += len(keys)
+        if self.size > 2 * max(self.distinct, GATHERED_GRAMS // 2):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.parts) > 1:
+            self.parts = [_summed(*(np.concatenate(x) for x in zip(*self.parts)))]
+        self.size = self.distinct = len(self.parts[0][0]) if self.parts else 0
+        return self.parts[0] if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
+def gram_counts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
+    """``gram``, ``known`` (its count where ``learn`` holds) and ``n`` (its count anywhere).
+
+    Grams are the longest ones. Those whose contexts have the same last bytes follow each other
+    in one partition.
+    """
+    learnt = np.uint64(1 << 63)  # marks grams of texts to learn from while they are counted
+
+    def packed(counts: GramCounts) -> pa.RecordBatch:
+        """One row per group of contexts, so that few rows are moved."""
+        keys, n = counts.total()
+        group = (mix(_shared(keys)) >> np.uint64(64 - GROUP_BITS)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        group = group[order]
+        first = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
+        ends = pa.py_buffer((np.append(first, len(group)) * 8).astype(np.int32))
+        columns = [pa.Array.from_buffers(pa.binary(), len(first), [None, ends, pa.py_buffer(x[order])])
+                   for x in (keys, n)]
+        return pa.RecordBatch.from_arrays([pa.array(group[first]), *columns], names=["group", "grams", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = GramCounts()
+        for batch in blocks(batches, "text"):
+            known = batch.column("learn")
+            for chosen, mark in ((known, learnt), (pc.invert(known), np.uint64(0))):
+                keys, _ = longest_grams(batch.column("text").filter(chosen))
+                counts.add(*np.unique(keys | mark, return_counts=True))
+            if counts.distinct > GATHERED_GRAMS:
+                yield packed(counts)
+                counts = GramCounts()
+        yield packed(counts)
+
+    def rows(counts: GramCounts) -> pa.RecordBatch:
+        keys, n = counts.total()
+        keys, n = _summed(keys & ~learnt, np.stack([n * (keys >= learnt), n], 1))
+        order = np.argsort(_shared(keys), kind="stable")
+        return pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (keys.view(np.int64), *n.T)],
+                                          names=["gram", "known", "n"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, last = GramCounts(), None
         for batch in batches:
-            keys, number = longest_grams(batch.column("word"))
-            keys, n = _summed(keys, batch.column("known").to_numpy()[number])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))],
-                                             names=["gram", "n"])
+            for group, grams, n in zip(batch.column("group").to_pylist(), batch.column("grams"), batch.column("n")):
+                if group != last and counts.size > GATHERED_GRAMS // 2:
+                    yield rows(counts)
+                    counts = GramCounts()
+                last = group
+                counts.add(np.frombuffer(grams.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.int64))
+        yield rows(counts)
+
+    found = docs.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    return (found.mapInArrow(count, "group int, grams binary, n binary").repartition("group")
+            .sortWithinPartitions("group").mapInArrow(merge, "gram long, known long, n long"))
+
+
+def gram_costs(counts: DataFrame) -> DataFrame:
+    """``gram``, ``n`` and ``score``, the log-probability of its last byte after the others.
+
+    ``counts`` is a stored result of ``gram_counts``, whose order it relies on.
+    """
+    size = SHARED << 56
+    short = F.when(F.col("gram") < size, F.col("gram")).otherwise(
+        F.col("gram").bitwiseAND((1 << 8 * SHARED) - 1).bitwiseOR(F.lit(size)))
+    short = counts.where("known > 0").groupBy(short.alias("gram")).agg(F.sum("known").alias("known")).toArrow()
+    short = counts.sparkSession.sparkContext.broadcast(_endings(
+        short.column("gram").to_numpy().view(np.uint64), short.column("known").to_numpy(), range(1, SHARED + 1)))
+
+    def scored(columns: list[np.ndarray]) -> pa.RecordBatch:
+        keys, known, n = columns
+        keys = keys.view(np.uint64)
+        long = _endings(keys[known > 0], known[known > 0], range(SHARED + 1, ORDER + 2))
+        trie = ContextTrie.build(*(np.concatenate(x) for x in zip(short.value, long)))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (columns[0], n, trie.log10(keys))],
+                                          names=["gram", "n", "score"])
 
-    def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            keys, n = (batch.column(c).to_numpy() for c in ("gram", "n"))
-            keys = keys.view(np.uint64)
-            size = keys >> np.uint64(56)
-            parts = [_summed(_suffix(keys[size >= k], k), n[size >= k]) for k in range(1, ORDER + 2)]
-            keys, n = (np.concatenate(x) for x in zip(*parts))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))],
-                                             names=["gram", "n"])
+            held.append([c.to_numpy() for c in batch.columns])
+            size += len(batch)
+            if size > GATHERED_GRAMS // 2:
+                columns = [np.concatenate(x) for x in zip(*held)]
+                shared = _shared(columns[0].view(np.uint64))
+                # The last context may go on in the next batch.
+                end = np.flatnonzero(np.append(True, shared[1:] != shared[:-1]))[-1]
+                if end:
+                    yield scored([c[:end] for c in columns])
+                held, size = [[c[end:] for c in columns]], 0
+        if held:
+            yield scored([np.concatenate(x) for x in zip(*held)])
+
+    return counts.mapInArrow(run, "gram long, n long, score double")
+
+
+class GramDictionary:
+    """Costs of frequent grams in tables with one gram per place; the more frequent one stays."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, score: np.ndarray):
+        order = np.argsort(n, kind="stable")
+        keys, score = keys[order], score[order]
+        self.tables = []
+        for _ in range(2):
+            bits = max(4, len(keys).bit_length() + 1)
+            at = self._place(keys, bits)
+            table, cost = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits)
+            table[at], cost[at] = keys, score
+            self.tables.append((bits, table, cost))
+            left = table[at] != keys
+            keys, score = keys[left], score[left]
+
+    @staticmethod
+    def _place(keys: np.ndarray, bits: int) -> np.ndarray:
+        return (keys * np.uint64(BASE) >> np.uint64(64 - bits)).astype(np.int64)
 
-    for step in (longest, shorter):
-        words = words.mapInArrow(step, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return words
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The grams' costs, 0 for unknown ones, and the places of those in ``keys``."""
+        out, open_ = np.zeros(len(keys)), np.arange(len(keys))
+        for bits, table, cost in self.tables:
+            asked = keys[open_]
+            at = self._place(asked, bits)
+            found = table[at] == asked
+            out[open_[found]] = cost[at[found]]
+            open_ = open_[~found]
+        return out, open_
+
+
+def _gram_items(keys: np.ndarray) -> pa.Array:
+    """Grams as items of the join with words: a word never starts with a space."""
+    data = np.full((len(keys), 9), SPACE, np.uint8)
+    data[:, 1:] = keys.view(np.uint8).reshape(-1, 8)
+    ends = pa.py_buffer(np.arange(len(keys) + 1, dtype=np.int32) * 9)
+    return pa.Array.from_buffers(pa.binary(), len(keys), [None, ends, pa.py_buffer(data)])
 
 
 def most_frequent(rows: DataFrame, n: str, limit: int) -> DataFrame:
@@ -204,12 +364,6 @@ class ContextTrie:
         out[open_] -= np.log10(np.maximum(257 - gone[open_], 1))
         return out
 
-    def score(self, words: pa.Array) -> np.ndarray:
-        """Log-probability of whole words, or of the end mark for the word of no bytes."""
-        keys, number = longest_grams(words)
-        distinct, at = np.unique(keys, return_inverse=True)
-        return np.bincount(number, self.log10(distinct)[at], len(words))
-
 
 class Tokens:
     """The words of a block of texts, each text closed by its end mark.
@@ -285,28 +439,30 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     share_library(spark)
     checkpoint_root(spark)
     counts = word_counts(docs, learn, text).checkpoint()
-    grams = _gram_counts(counts.where("known > 0")).checkpoint()
+    grams = gram_costs(gram_counts(docs, learn, text).checkpoint()).checkpoint()
     nodes = most_frequent(grams, "n", NODES).toArrow()
-    trie = spark.sparkContext.broadcast(ContextTrie.build(
-        nodes.column("gram").to_numpy().view(np.uint64), nodes.column("n").to_numpy()))
+    costs = spark.sparkContext.broadcast(GramDictionary(
+        nodes.column("gram").to_numpy().view(np.uint64), *(nodes.column(c).to_numpy() for c in ("n", "score"))))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rare_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("score", pa.array(trie.value.score(batch.column("word"))))
+            keys = batch.column("gram").to_numpy().view(np.uint64)
+            _, rare = costs.value.find(keys)
+            yield pa.RecordBatch.from_arrays([_gram_items(keys[rare]), batch.column("score").take(pa.array(rare))],
+                                             names=["item", "score"])
 
-    table = counts.mapInArrow(scored, "word binary, known long, n long, score double").checkpoint()
     tokens, kinds = counts.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count_if(F.col("known") > 0)).first()
-    common = most_frequent(table, "n", FREQUENT).toArrow()
-    known, score = (common.column(c).to_numpy() for c in ("known", "score"))
+    common = most_frequent(counts, "n", FREQUENT).toArrow()
+    known = common.column("known").to_numpy()
     ids = np.array([END if not w else 0 for w in common.column("word").to_pylist()], np.uint64)
     ids[ids != END] = Words(common.column("word").combine_chunks().cast(pa.string())).hashes()
     order = np.argsort(ids)
     size = tokens + SMOOTHING * (kinds + 1)
-    dictionary = spark.sparkContext.broadcast((ids[order], known[order], score[order]))
+    dictionary = spark.sparkContext.broadcast((ids[order], known[order]))
     escape = spark.sparkContext.broadcast(escape_chances(docs, learn, text))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, known, score = dictionary.value
+        ids, known = dictionary.value
         base = np.log10((known + SMOOTHING) / size)
         for batch in blocks(batches, "text"):
             t, n = Tokens(batch.column("text")), len(batch)
@@ -316,11 +472,13 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             miss = escape.value[t.cell]
             own = np.log10(np.where(asked, miss, (1 - miss) * t.again / np.maximum(t.seen, 1)))
             sums = np.bincount(t.text, own, n)
-            text, at, asked_common = t.text[common], at[common], asked[common]
-            if len(at):
-                sums += np.bincount(text, score[at] * asked_common, n)
-            # One row of sums per text, and one for each rare word that it has. A word never
-            # starts with white space, so the rows of sums meet nothing in the join.
+            grams, number = longest_grams(t.words)
+            grams, number = grams[asked[number]], t.text[number[asked[number]]]
+            cost, rare_grams = costs.value.find(grams)
+            sums += np.bincount(number, cost, n)
+            text, at = t.text[common], at[common]
+            # One row of sums per text, and one for each rare word and each rare gram that it has. A
+            # word never starts with white space, so the rows of sums meet nothing in the join.
             rare = np.flatnonzero(~common)
             rare = rare[np.lexsort((t.ids[rare], t.text[rare]))]
             new = np.ones(len(rare), bool)
@@ -332,22 +490,23 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             words = [b"" if end else data[a:b] for end, (a, b) in zip(
                 (t.ids[one] == END).tolist(), spans if len(t.words) else [(0, 0)] * len(one))]
             count = np.diff(np.append(first, len(rare)))
-            coded = np.add.reduceat(asked[rare].astype(int), first) if len(first) else count
-            zeros = np.zeros(len(one))
+            zeros = np.zeros(len(one) + len(rare_grams))
             columns = {
-                "word": pa.array([b"\n%d" % i for i in range(n)] + words, pa.binary()),
-                "tokens": np.concatenate([np.bincount(text, minlength=n), count]),
+                "item": pa.concat_arrays([pa.array([b"\n%d" % i for i in range(n)] + words, pa.binary()),
+                                          _gram_items(grams[rare_grams])]),
+                "tokens": np.concatenate([np.bincount(text, minlength=n), count, np.zeros(len(rare_grams), np.int64)]),
                 "found": np.concatenate([np.bincount(text, known[at] > 0, n), zeros]).astype(np.int64),
-                "asked": np.concatenate([np.zeros(n, np.int64), coded]),
                 "base": np.concatenate([np.bincount(text, base[at], n), zeros]),
                 "sum": np.concatenate([sums, zeros])}
-            keys = batch.column("key").take(pa.array(np.concatenate([np.arange(n), t.text[one]])))
+            keys = batch.column("key").take(pa.array(np.concatenate([np.arange(n), t.text[one], number[rare_grams]])))
             yield pa.RecordBatch.from_arrays([keys, *map(pa.array, columns.values())], names=["key", *columns])
 
     kind = docs.schema[key].dataType.simpleString()
     parts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        summed, f"key {kind}, word binary, tokens long, found long, asked long, base double, sum double")
-    joined = parts.join(table.drop("n"), "word", "left")
+        summed, f"key {kind}, item binary, tokens long, found long, base double, sum double")
+    items = counts.select(F.col("word").alias("item"), "known", F.lit(None).cast("double").alias("score")).unionByName(
+        grams.mapInArrow(rare_grams, "item binary, score double"), allowMissingColumns=True)
+    joined = parts.join(items, "item", "left")
     rare = F.col("known").isNotNull()
     frequency = F.log10((F.col("known") + SMOOTHING) / F.lit(float(size)))
     return joined.groupBy(F.col("key").alias(key)).agg(
@@ -355,4 +514,4 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         F.sum(F.when(F.col("known") > 0, F.col("tokens")).otherwise(F.col("found"))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         F.sum(F.when(rare, F.col("tokens") * frequency).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(rare, F.col("asked") * F.col("score")).otherwise(F.col("sum"))).alias("score"))
+        F.sum(F.coalesce("score", "sum")).alias("score"))

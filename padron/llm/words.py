@@ -77,14 +77,14 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
 class Words:
     """The words of a block of texts: where each starts and ends, and its text's number.
 
-    ``bounds[i]:bounds[i + 1]`` are the words of text ``i``.
+    ``bounds[i]:bounds[i + 1]`` are the words of text ``i``; ``solid`` marks the bytes of words.
     """
 
     def __init__(self, texts: pa.Array, lower: bool = False):
         self.data, self.offsets = buffers(texts)
         if lower:
             self.data = _LOWER[self.data]
-        solid = ~_SPACE[self.data]
+        self.solid = solid = ~_SPACE[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
         first, last = solid.copy(), solid.copy()

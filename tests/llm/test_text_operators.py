@@ -132,6 +132,15 @@ def test_language_model_baseline_is_exact(docs, none):
     assert language_model.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_language_model_scores_do_not_depend_on_the_dictionary(docs, monkeypatch):
+    def scores():
+        return {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "NODES", 50)
+    assert scores() == pytest.approx(whole, rel=1e-9)
+
+
 def test_trie_chances_add_up_to_one_at_most():
     keys, _ = language_model.longest_grams(pa.array([b"the", b"then", b"cat", b""], pa.binary()))
     size = keys >> np.uint64(56)
