@@ -2,7 +2,7 @@
 
 A text is its lower-cased words, each closed by a space, and then an end mark. A trie of
 byte contexts, learnt from all training texts, predicts each byte from up to ``ORDER`` bytes
-before it, back to the start of its word. The longest known context is asked first; if the byte
+before it, which may belong to earlier words of the text. The longest known context is asked first; if the byte
 never followed it, the coder pays for an escape and asks the context one byte shorter, where
 bytes that the longer one would have predicted are excluded.
 
@@ -107,8 +107,9 @@ def longest_grams(texts: pa.Array | Words) -> tuple[np.ndarray, np.ndarray]:
     key = data | np.uint64(ORDER + 1 << 56)
     for back in range(1, ORDER + 1):
         key[back:] |= data[:-back] << np.uint64(8 * back)
-    for before in range(1, ORDER):
-        at = start[size >= before] + before - 1
+    for before in range(1, ORDER):  # contexts end where their text begins
+        at = start[first] + before - 1
+        at = at[at < stop[last]]
         key[at] = _suffix(key[at], before + 1)
     return key[asked], np.repeat(np.arange(len(size)), size)
 

@@ -3,7 +3,7 @@
 import math
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -141,6 +141,39 @@ def test_language_model_scores_do_not_depend_on_the_dictionary(docs, monkeypatch
     assert scores() == pytest.approx(whole, rel=1e-9)
 
 
+def test_language_model_contexts_run_across_words(spark):
+    rng = random.Random(6)
+    # No word comes twice in a text, so the text's own words predict nothing.
+    texts = [" ".join(f"{rng.choice('abc')}{k}{rng.choice('xy')}" for k in rng.sample(range(30), 12)) for _ in range(40)]
+    texts += ["", "a", "b2 é"]
+    follow = defaultdict(Counter)
+
+    def steps(text):
+        data = b" " + b"".join(w + b" " for w in text.encode().split()) + b"\n"
+        for i in range(1, len(data)):
+            yield [data[k:i] for k in range(max(0, i - 6), i + 1)], data[i]
+
+    def cost(contexts, byte):
+        chance, gone = 1.0, set()
+        for followers in (follow[c] for c in contexts if c in follow):
+            left = {b: n for b, n in followers.items() if b not in gone}
+            if byte in left:
+                return math.log10(chance * left[byte] / (sum(left.values()) + len(left)))
+            if left:
+                chance *= len(left) / (sum(left.values()) + len(left))
+            gone |= set(followers)
+        return math.log10(chance / (257 - len(gone)))
+
+    for text in (t for i, t in enumerate(texts) if i % 3):
+        for contexts, byte in steps(text):
+            for c in contexts:
+                follow[c][byte] += 1
+    rows = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                      F.col("doc_id") % 3 != 0).collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(
+        {i: sum(cost(*s) for s in steps(t)) for i, t in enumerate(texts)}, rel=1e-9)
+
+
 def test_trie_chances_add_up_to_one_at_most():
     keys, _ = language_model.longest_grams(pa.array([b"the", b"then", b"cat", b""], pa.binary()))
     size = keys >> np.uint64(56)
