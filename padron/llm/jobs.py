@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm import (
-    bpe, language, language_model, near_duplicates, packing, quality, repeated_passages, toxicity,
-    vector_duplicates, vector_search,
+    bpe, language, language_model, lexical_search, near_duplicates, packing, quality, repeated_passages, toxicity,
+    url_filter, vector_duplicates, vector_search,
 )
 from padron.llm.training import held_out, labelled_sample
 
@@ -25,6 +25,14 @@ GOOD_FROM = 0.3
 #: Vocabulary files in the tokenizer folder.
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+#: Which web pages to take, by host and path.
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -112,3 +120,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the group it is linked to by near-equal sets of five-word shingles."""
     return near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for the terms of each benchmark item."""
+    return lexical_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, the host and path of its URL, the rule that fits and whether to take the page."""
+    return url_filter.judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")

@@ -22,6 +22,10 @@ INVERSE = pow(BASE, -1, 1 << 64)
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes between terms: all of ASCII but digits and letters.
+PUNCTUATION = np.arange(256) < 0x80
+for _first, _last in ("09", "AZ", "az"):
+    PUNCTUATION[ord(_first):ord(_last) + 1] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * 2 + 1
@@ -78,13 +82,14 @@ class Words:
     """The words of a block of texts: where each starts and ends, and its text's number.
 
     ``bounds[i]:bounds[i + 1]`` are the words of text ``i``; ``solid`` marks the bytes of words.
+    ``between`` marks the byte values that separate words, ASCII white space unless given.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE):
         self.data, self.offsets = buffers(texts)
         if lower:
             self.data = _LOWER[self.data]
-        self.solid = solid = ~_SPACE[self.data]
+        self.solid = solid = ~between[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
         first, last = solid.copy(), solid.copy()
