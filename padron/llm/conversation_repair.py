@@ -86,7 +86,9 @@ def _aligned(turns: DataFrame) -> DataFrame:
               .select("conv", "part", F.col("rows.position").alias("positions"),
                       F.array_join("rows.letters", "").alias("letters"),
                       F.array_join("rows.initials", "").alias("initials")))
-    whole = (groups.groupBy("conv")
+    # A fixed number of parts, since alignment takes long for the few bytes that it reads.
+    parts = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = (groups.repartition(parts, "conv").groupBy("conv")
              .agg(F.array_sort(F.collect_list(F.struct("part", "positions", "letters", "initials"))).alias("parts"))
              .select("conv", F.flatten("parts.positions").alias("positions"),
                      F.array_join("parts.letters", "").alias("letters"),

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.words import BASE, Words, blocks, mix
-from padron.session import checkpoint_root, share_library
+from padron.session import scratch_path, share_library
 
 #: Bytes of context, at most; with the byte that follows they fit 7 bytes of a 64-bit key.
 ORDER = 6
@@ -43,6 +43,8 @@ NODES = 2_000_000
 FREQUENT = 400_000
 #: Distinct grams that a task gathers before it passes their counts on.
 GATHERED_GRAMS = 2_000_000
+#: Grams in a row of their stored counts, about.
+GRAMS = 1 << 16
 #: Distinct words that a task gathers before it passes their counts on.
 GATHERED = 500_000
 #: Smoothing of the word-frequency baseline.
@@ -159,10 +161,9 @@ class GramCounts:
 
 
 def gram_counts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
-    """``gram``, ``known`` (its count where ``learn`` holds) and ``n`` (its count anywhere).
+    """Lists ``grams``, ``known`` (their counts where ``learn`` holds) and ``n`` (their counts anywhere).
 
-    Grams are the longest ones. Those whose contexts have the same last bytes follow each other
-    in one partition.
+    Grams are the longest ones. All whose contexts have the same last bytes are in one row.
     """
     learnt = np.uint64(1 << 63)  # marks grams of texts to learn from while they are counted
 
@@ -194,8 +195,14 @@ def gram_counts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
         keys, n = counts.total()
         keys, n = _summed(keys & ~learnt, np.stack([n * (keys >= learnt), n], 1))
         order = np.argsort(_shared(keys), kind="stable")
-        return pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (keys.view(np.int64), *n.T)],
-                                          names=["gram", "known", "n"])
+        shared = _shared(keys[order])
+        edges = np.append(np.flatnonzero(np.append(True, shared[1:] != shared[:-1])[:len(shared)]), len(shared))
+        # Rows of about ``GRAMS`` grams: the first edge in each stretch of that length begins one.
+        starts = edges[np.unique(edges // GRAMS, return_index=True)[1]]
+        ends = pa.array(np.unique(np.append(starts, len(shared))), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (keys.view(np.int64), *n.T)],
+            names=["grams", "known", "n"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, last = GramCounts(), None
@@ -210,44 +217,43 @@ def gram_counts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
 
     found = docs.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     return (found.mapInArrow(count, "group int, grams binary, n binary").repartition("group")
-            .sortWithinPartitions("group").mapInArrow(merge, "gram long, known long, n long"))
+            .sortWithinPartitions("group")
+            .mapInArrow(merge, "grams array<long>, known array<long>, n array<long>"))
 
 
 def gram_costs(counts: DataFrame) -> DataFrame:
     """``gram``, ``n`` and ``score``, the log-probability of its last byte after the others.
 
-    ``counts`` is a stored result of ``gram_counts``, whose order it relies on.
+    ``counts`` is a stored result of ``gram_counts``.
     """
-    size = SHARED << 56
-    short = F.when(F.col("gram") < size, F.col("gram")).otherwise(
-        F.col("gram").bitwiseAND((1 << 8 * SHARED) - 1).bitwiseOR(F.lit(size)))
-    short = counts.where("known > 0").groupBy(short.alias("gram")).agg(F.sum("known").alias("known")).toArrow()
+
+    def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+        keys, known, n = (c.flatten().to_numpy() for c in batch.columns)
+        return [keys.view(np.uint64), known, n]
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, known, _ = columns(batch)
+            keys, known = keys[known > 0], known[known > 0]
+            short = np.where(keys < np.uint64(SHARED << 56), keys, _suffix(keys, SHARED))
+            keys, known = _summed(short, known)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(known)], names=["gram", "known"])
+
+    short = counts.mapInArrow(shorten, "gram long, known long").groupBy("gram").agg(F.sum("known").alias("known")).toArrow()
     short = counts.sparkSession.sparkContext.broadcast(_endings(
         short.column("gram").to_numpy().view(np.uint64), short.column("known").to_numpy(), range(1, SHARED + 1)))
 
-    def scored(columns: list[np.ndarray]) -> pa.RecordBatch:
-        keys, known, n = columns
-        keys = keys.view(np.uint64)
-        long = _endings(keys[known > 0], known[known > 0], range(SHARED + 1, ORDER + 2))
-        trie = ContextTrie.build(*(np.concatenate(x) for x in zip(short.value, long)))
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (columns[0], n, trie.log10(keys))],
-                                          names=["gram", "n", "score"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for batch in batches:
-            held.append([c.to_numpy() for c in batch.columns])
-            size += len(batch)
-            if size > GATHERED_GRAMS // 2:
-                columns = [np.concatenate(x) for x in zip(*held)]
-                shared = _shared(columns[0].view(np.uint64))
-                # The last context may go on in the next batch.
-                end = np.flatnonzero(np.append(True, shared[1:] != shared[:-1]))[-1]
-                if end:
-                    yield scored([c[:end] for c in columns])
-                held, size = [[c[end:] for c in columns]], 0
-        if held:
-            yield scored([np.concatenate(x) for x in zip(*held)])
+            start, size = 0, np.cumsum(batch.column("grams").value_lengths().to_numpy())
+            while start < len(batch):
+                end = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + GATHERED_GRAMS // 2)))
+                keys, known, n = columns(batch.slice(start, end - start))
+                long = _endings(keys[known > 0], known[known > 0], range(SHARED + 1, ORDER + 2))
+                trie = ContextTrie.build(*(np.concatenate(x) for x in zip(short.value, long)))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view(np.int64), n, trie.log10(keys))],
+                                                 names=["gram", "n", "score"])
+                start = end
 
     return counts.mapInArrow(run, "gram long, n long, score double")
 
@@ -438,9 +444,15 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     share_library(spark)
-    checkpoint_root(spark)
-    counts = word_counts(docs, learn, text).checkpoint()
-    grams = gram_costs(gram_counts(docs, learn, text).checkpoint()).checkpoint()
+    folder = scratch_path(spark, "language_model")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Written as columns, which takes far less room than a checkpoint of rows."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    counts = stored(word_counts(docs, learn, text), "words")
+    grams = stored(gram_costs(stored(gram_counts(docs, learn, text), "grams")), "costs")
     nodes = most_frequent(grams, "n", NODES).toArrow()
     costs = spark.sparkContext.broadcast(GramDictionary(
         nodes.column("gram").to_numpy().view(np.uint64), *(nodes.column(c).to_numpy() for c in ("n", "score"))))
@@ -479,7 +491,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             sums += np.bincount(number, cost, n)
             text, at = t.text[common], at[common]
             # One row of sums per text, and one for each rare word and each rare gram that it has. A
-            # word never starts with white space, so the rows of sums meet nothing in the join.
+            # word never starts with white space, so the rows of sums meet nothing in the join; the
+            # texts' keys spread them over its tasks.
             rare = np.flatnonzero(~common)
             rare = rare[np.lexsort((t.ids[rare], t.text[rare]))]
             new = np.ones(len(rare), bool)
@@ -493,7 +506,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             count = np.diff(np.append(first, len(rare)))
             zeros = np.zeros(len(one) + len(rare_grams))
             columns = {
-                "item": pa.concat_arrays([pa.array([b"\n%d" % i for i in range(n)] + words, pa.binary()),
+                "item": pa.concat_arrays([pa.array([b"\n%s" % str(k).encode() for k in batch.column("key").to_pylist()]
+                                                   + words, pa.binary()),
                                           _gram_items(grams[rare_grams])]),
                 "tokens": np.concatenate([np.bincount(text, minlength=n), count, np.zeros(len(rare_grams), np.int64)]),
                 "found": np.concatenate([np.bincount(text, known[at] > 0, n), zeros]).astype(np.int64),

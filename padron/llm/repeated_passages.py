@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from padron.llm.fm_index import FMIndex
 from padron.llm.words import Words, blocks, grams, mix
-from padron.session import checkpoint_root, share_library
+from padron.session import scratch_path, share_library
 
 #: Words of an anchor; one gram in ``SPARSE`` is one.
 GRAM = 8
@@ -197,9 +197,15 @@ def repeated_spans(docs: DataFrame, window: int = 50, key: str = "doc_id", text:
     """
     spark = docs.sparkSession
     share_library(spark)
-    checkpoint_root(spark)
+    folder = scratch_path(spark, "repeated_passages")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Written as columns, which takes far less room than a checkpoint of rows."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
-    anchors = _anchor_rows(texts, window).checkpoint().select("node", F.explode("grams").alias("gram"))
+    anchors = stored(_anchor_rows(texts, window), "anchors").select("node", F.explode("grams").alias("gram"))
     owners = anchors.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where(
         "first < last").drop("last")
     shared = anchors.join(owners, "gram").groupBy("node").agg(
@@ -207,7 +213,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, key: str = "doc_id", text:
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     # At most a part of all texts is indexed, so shards come out smaller than their limit.
     shards = max(1, round(size / 4 / SHARD_BYTES))
-    pieces = _pieces(texts.join(shared, "node", "left"), window, shards).checkpoint()
+    pieces = stored(_pieces(texts.join(shared, "node", "left"), window, shards), "pieces")
     asked = pieces.where("kind = 1")
     tasks = asked.groupBy("place").agg(F.ceil(F.count("*") / STRETCHES).alias("tasks"))
     asked = asked.join(F.broadcast(tasks), "place").withColumn(
@@ -215,8 +221,8 @@ def repeated_spans(docs: DataFrame, window: int = 50, key: str = "doc_id", text:
     index = pieces.where("kind = 0").join(F.broadcast(tasks), "place").withColumn(
         "task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))).drop("tasks")
     index = index.toDF(*index.columns)
-    found = index.groupBy("place", "task").cogroup(asked.groupBy("place", "task")).applyInArrow(
-        _search(window), "kind int, place long, node long, start long, end long").checkpoint()
+    found = stored(index.groupBy("place", "task").cogroup(asked.groupBy("place", "task")).applyInArrow(
+        _search(window), "kind int, place long, node long, start long, end long"), "found")
     loose = pieces.where("kind = 2").drop("kind", "words").union(found.where("kind = 2").drop("kind"))
     first = loose.groupBy("place").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     late = loose.join(first, "place").where("node > first")
