@@ -17,6 +17,7 @@ Spark then numbers the pieces of each length and joins them to their places.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -34,6 +35,8 @@ from padron.session import checkpoint_root, share_library
 
 #: The split into pieces that byte-level vocabularies of this kind are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of Unicode so long that the pattern's look-ahead would run out of stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Chunks whose ids a worker keeps.
 REMEMBERED = 300_000
 #: Groups of equally many pieces that large lengths are rounded within.
@@ -53,11 +56,21 @@ class ByteCodec:
                  if s not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens=special)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens=special)
         self.special = tuple(special)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text) if len(text) >= 10000 else ():
+            start, end = space.span()
+            # White space is one piece, but its last character belongs to what follows.
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1
+            ids += self.encoding.encode(text[at:start], allowed_special="all")
+            ids += self.unsplit.encode_ordinary(text[start:end])
+            at = end
+        return np.array(ids + self.encoding.encode(text[at:], allowed_special="all"), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as packed 32-bit integers.

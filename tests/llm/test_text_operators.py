@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,6 +67,20 @@ def test_pieces_and_places_are_whole(docs, none):
     assert packing.pack(packing.token_pieces(none, BYTE)).count() == 0
 
 
+def test_ids_of_pieces_equal_the_library(spark):
+    library, capacity = Tokenizer.from_file(BYTE), 2048
+    texts = [*_texts(), " " * 2_000_000 + "a", "x" + "\n" * 2_000_000, "\t" * 2_000_000 + " b<|endoftext|>",
+             "a" + " " * 30_000 + "<|endoftext|>" + "\u3000" * 20_000 + "c  d", " " * 10_000 + "\n" + "é"]
+    rows = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), BYTE).collect()
+    found = {(r.doc_id, r.start): (r.length, r.ids_crc32) for r in rows}
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        first = len(ids) % capacity or capacity
+        for start, end in zip([0, *range(first, len(ids), capacity)], range(first, len(ids) + 1, capacity)):
+            assert found.pop((i, start)) == (end - start, zlib.crc32(ids[start:end].tobytes()))
+    assert not found
+
+
 def test_near_duplicates_equal_brute_force(docs, none):
     sets = []
     for text in _texts():
