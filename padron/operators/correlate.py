@@ -20,7 +20,8 @@ def _pearson(x: str, y: str) -> Column:
 
 
 def _diagonal(x: str) -> Column:
-    return F.when(_varies(x), F.lit(1.0))
+    """1 from two rows on, for a constant column too."""
+    return F.when(F.count(x) > 1, F.lit(1.0))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str],
@@ -28,8 +29,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str],
     """Full Pearson matrix in long form ``(by..., var_x, var_y, r)``.
 
     One aggregation computes every pair (partial aggregates are merged
-    across tasks); the matrix is symmetric and its diagonal is 1 unless the
-    column is constant. Rows with a missing value in any column are skipped
+    across tasks); the matrix is symmetric and its diagonal is 1, or null with
+    fewer than two rows. Rows with a missing value in any column are skipped
     by the caller's cleaning, not here.
     """
     cols = list(columns)

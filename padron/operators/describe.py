@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from padron.functions.codes import is_missing
+from padron.operators.frames import every_key
 from padron.operators.joins import bounded_broadcast
 from padron.operators.quantiles import quantile_columns
 from padron.session import share_library
@@ -30,6 +31,8 @@ def stack_columns(df: DataFrame, columns: Sequence[str], name: str = "variable",
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: min, type 7 quartiles, mean, max and the count of missing values.
 
+    An empty table gives every column a row of nulls with no missing values.
+
     The columns are stacked into one long table, so all of them share one
     distributed quantile plan.
     """
@@ -41,8 +44,9 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max(F.when(valid, F.col("value"))).alias("max"),
         F.count_if(~valid).alias("n_missing"))
     quarts = quantile_columns(long, "value", QUARTILES, ["variable"]).drop("n")
-    return (basic.join(quarts, "variable", "left")
-            .select("variable", "min", "q1", "median", "mean", "q3", "max", "n_missing"))
+    summary = (basic.join(quarts, "variable", "left")
+               .select("variable", "min", "q1", "median", "mean", "q3", "max", "n_missing"))
+    return every_key(summary, "variable", columns, zero=["n_missing"])
 
 
 def histogram(df: DataFrame, value: str, bins: int, weight: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Categorical columns: levels in ascending value order and 1-based codes.
 
-A factor's levels must be enumerable (the design matrix has one column per
-level), so the distinct values are gathered once, and codes are applied as a
-literal map lookup that stays inside whole-stage code generation instead of a
-join.
+``level_codes`` and ``with_factor_code`` number any count of levels as a table and apply it by a
+join. A model has one column per level, so its levels are gathered with
+``factor_levels`` and applied as a literal map inside code generation.
 """
 
 from __future__ import annotations
@@ -15,15 +14,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from padron.functions.codes import is_missing
+from padron.operators.joins import bounded_broadcast
+from padron.operators.running import running_totals
 
 
-def factor_levels(df: DataFrame, column: str) -> list:
-    """Sorted distinct non-missing values of ``column``."""
+def _present(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose value is neither null nor NaN."""
     c = F.col(column)
-    valid = c.isNotNull()
-    if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
-        valid = ~is_missing(c)
-    return sorted(r[column] for r in df.where(valid).select(column).distinct().collect())
+    return df.where(~is_missing(c) if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType))
+                    else c.isNotNull())
+
+
+def level_codes(df: DataFrame, column: str, count_name: str = "n") -> DataFrame:
+    """``(level, code, count)`` of every level, however many there are."""
+    levels = _present(df, column).groupBy(F.col(column).alias("level")).agg(F.count("*").alias(count_name))
+    return running_totals(levels.withColumn("_one", F.lit(1)), "level", {"code": "_one"}).select(
+        "level", F.col("code").cast("int").alias("code"), count_name)
+
+
+def with_factor_code(df: DataFrame, column: str, codes: DataFrame, name: str = "code") -> DataFrame:
+    """``df`` with the code of each row's level; null where ``codes`` (of ``level_codes``) lacks it."""
+    lookup = codes.select(F.col("level").alias("_level"), F.col("code").alias(name))
+    return df.join(bounded_broadcast(lookup), df[column] == F.col("_level"), "left").drop("_level")
+
+
+def factor_levels(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-missing values of a column whose levels are model terms."""
+    return sorted(r[column] for r in _present(df, column).select(column).distinct().collect())
 
 
 def factor_code(column: str | Column, levels: Sequence) -> Column:

@@ -33,3 +33,9 @@ def merge_by_key(key: Sequence[str], frames: Sequence[DataFrame]) -> DataFrame:
                                for c in value_cols]) for f in frames]
     return union_all(padded).groupBy(*key).agg(
         *[F.first(c, ignorenulls=True).alias(c) for c in value_cols])
+
+
+def every_key(df: DataFrame, key: str, values: Sequence[str], zero: Sequence[str] = ()) -> DataFrame:
+    """One row for each of ``values``; those that ``df`` lacks have nulls, or 0 in the columns ``zero``."""
+    keys = df.sparkSession.createDataFrame([(v,) for v in values], f"{key} string")
+    return keys.join(df, key, "left").fillna(0, subset=list(zero)).select(df.columns)

@@ -10,6 +10,8 @@ aliased (reported as null), and the model's rank counts the others. The
 residual sum of squares is then taken from a second pass over the rows, which
 avoids the cancellation of the moment formula.
 
+``fit_ols_by_qr`` fits the same model from orthogonal factors, to hold this one against.
+
 Global fits gather the moments on the driver; grouped fits solve each
 group's moments inside a task with :meth:`DataFrame.mapInPandas`.
 """
@@ -22,6 +24,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +37,10 @@ from padron.session import share_library
 INTERCEPT = "(Intercept)"
 #: Share of a term's variance that earlier terms leave unexplained; below it, only rounding is left.
 ALIAS_TOLERANCE = 1e-11
+#: The same for orthogonal factors, as a share of the term's length.
+QR_TOLERANCE = 1e-9
+#: Tasks that merge the triangles of all others.
+MERGERS = 64
 
 
 @dataclass(frozen=True)
@@ -184,6 +192,63 @@ def fit_ols(df: DataFrame, response: Column, terms: Sequence[Term],
     return OlsFit(terms, response, sol, rss)
 
 
+def triangle(rows: np.ndarray) -> np.ndarray:
+    """The square factor R of ``rows``: R'R equals their products, and is not less exact than they are."""
+    k = rows.shape[1]
+    return np.linalg.qr(np.vstack([rows, np.zeros((max(0, k - len(rows)), k))]), mode="r")
+
+
+def fit_ols_by_qr(df: DataFrame, response: Column, terms: Sequence[Term], tol: float = QR_TOLERANCE) -> OlsFit:
+    """Fit ``response ~ 1 + terms`` by orthogonal factors, in one pass over the rows.
+
+    Every task keeps one triangle of the columns' size, and triangles are merged by factoring
+    them again, first in up to ``MERGERS`` tasks and then on the driver. No sums of products are
+    formed, which would square the condition of the columns. Rows must not hold nulls.
+    """
+    share_library(df.sparkSession)
+    terms = list(terms)
+    k = len(terms) + 2
+    names = [f"x{i}" for i in range(k)]
+
+    def row(n: int, r: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "n": [n], "r": [r.ravel().tolist()]},
+                                          schema=kept)
+
+    kept = pa.schema([("task", pa.int32()), ("n", pa.int64()), ("r", pa.list_(pa.float64()))])
+
+    def factor(batches):
+        n, r = 0, np.zeros((k, k))
+        for batch in batches:
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names])
+            n, r = n + len(x), triangle(np.vstack([r, x]))
+        yield row(n, r)
+
+    def merge(parts: pa.Table) -> pa.Table:
+        r = triangle(np.array(parts.column("r").to_pylist()).reshape(-1, k))
+        return pa.Table.from_batches([row(sum(parts.column("n").to_pylist()), r)])
+
+    columns = [F.lit(1.0), *(t.expr for t in terms), response]
+    rows = df.select(*(c.cast("double").alias(name) for c, name in zip(columns, names)))
+    schema = "task int, n long, r array<double>"
+    merged = rows.mapInArrow(factor, schema).groupBy(F.col("task") % MERGERS).applyInArrow(merge, schema).collect()
+    n = sum(m.n for m in merged)
+    r = triangle(np.array([m.r for m in merged]).reshape(-1, k)) if merged else np.zeros((k, k))
+    used: list[int] = []
+    for j in range(k - 1 if n else 0):  # what earlier terms leave of a term stands last in its own triangle
+        left = abs(triangle(r[:, [*used, j]])[-1, -1])
+        if left > tol * np.linalg.norm(r[:, j]):
+            used.append(j)
+    q = len(used)
+    final = triangle(r[:, [*used, k - 1]])
+    inverse = np.linalg.inv(final[:q, :q])
+    estimates, factors = [None] * (k - 1), [None] * (k - 1)
+    for j, b, f in zip(used, inverse @ final[:q, q], (inverse ** 2).sum(1)):
+        estimates[j], factors[j] = float(b), float(f)
+    total = float(triangle(r[:, [0, k - 1]])[1, 1] ** 2)
+    return OlsFit(terms, response, Solution(n, q, estimates, factors, total, [j not in used for j in range(1, k - 1)]),
+                  float(final[q, q] ** 2) if n else None)
+
+
 COEFFICIENT_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
     T.StructField("std_error", T.DoubleType()), T.StructField("t_value", T.DoubleType()),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from padron.functions.codes import commune_code, is_missing
 from padron.operators import correlate, describe
-from padron.operators.factors import factor_code, factor_levels, level_label, level_table
+from padron.operators.factors import factor_code, factor_levels, level_codes, level_label, level_table
 from padron.operators.quantiles import global_quantiles, quantile_columns
 from padron.operators.regression import (
     OlsFit,
@@ -27,6 +28,7 @@ from padron.operators.regression import (
     coefficient_table,
     fit_ols,
     fit_ols_by_group,
+    fit_ols_by_qr,
     fit_statistics,
 )
 from padron.plans.survey import PERSON_KEY, latest_records
@@ -37,6 +39,8 @@ STUDY_COLUMNS = ["ingreso", "educ", "edad", "sexo", "tot_hog"]
 PREDICTORS = ["educ", "edad", "sexo", "tot_hog"]
 TRIM_P = 0.8
 MAX_AGE = 65
+#: Relative difference up to which two fits of the model agree.
+AGREEMENT = 1e-6
 #: Reports of the study built and written at the same time.
 REPORT_JOBS = 4
 
@@ -67,7 +71,13 @@ class IncomeStudy:
     sample: DataFrame
     cut: float | None
     n_eligible: int
-    sex_levels: list
+    #: The unfiltered intake, which the levels of the sex factor come from.
+    intake: DataFrame
+
+    @cached_property
+    def sex_levels(self) -> list:
+        """Worked out when a report first asks for them."""
+        return factor_levels(self.intake, "sexo")
 
     def sex_code(self):
         return factor_code("sexo", self.sex_levels)
@@ -76,26 +86,24 @@ class IncomeStudy:
         present = {r["sexo"] for r in self.sample.select("sexo").distinct().collect()}
         return [lv for lv in self.sex_levels if lv in present]
 
-    def model_terms(self, levels: list | None = None) -> list[Term]:
-        """educ, edad, one indicator per sex level after the first, tot_hog.
+    def model_terms(self) -> list[Term]:
+        """educ, edad, one indicator per sex level of the survey after the first, tot_hog.
 
-        ``levels`` defaults to those that the sample has; a level without rows has no term.
+        An indicator that the sample leaves constant is aliased by the fit.
         """
-        levels = self.used_sex_levels() if levels is None else levels
         sex_terms = [Term(f"sexo{level_label(lv)}", (F.col("sexo") == F.lit(lv)).cast("double"))
-                     for lv in levels[1:]]
+                     for lv in self.sex_levels[1:]]
         return ([Term("educ", F.col("educ")), Term("edad", F.col("edad"))] + sex_terms
                 + [Term("tot_hog", F.col("tot_hog"))])
 
 
 def build_study(encuesta: DataFrame, keep: tuple[str, ...] = ()) -> IncomeStudy:
     """The analysis sample; the 0.80 cut is computed once and applied as a literal."""
-    levels = factor_levels(encuesta, "sexo")
     rows = eligible(study_columns(encuesta, keep))
     n, qs = global_quantiles(rows, "ingreso", [TRIM_P])
     cut = qs[TRIM_P]
     sample = rows.where(F.col("ingreso") < F.lit(cut)) if cut is not None else rows.where(F.lit(False))
-    return IncomeStudy(sample, cut, n, levels)
+    return IncomeStudy(sample, cut, n, encuesta)
 
 
 def _study(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> IncomeStudy:
@@ -162,8 +170,7 @@ def _complete_cond():
 
 def run_sex_factor_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sex code of the intake with its level number and row count."""
-    encuesta = survey_table(spark, data_dir)
-    return level_table(encuesta, "sexo", factor_levels(encuesta, "sexo"), "n_rows")
+    return level_codes(survey_table(spark, data_dir), "sexo", "n_rows")
 
 
 def run_sex_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,9 +295,8 @@ def run_income_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     probs = [round(0.1 * i, 1) for i in range(1, 10)]
     agg = vals.agg(F.count(F.lit(1)).alias("n"),
                    F.percentile_approx("ytot", probs, 10_000).alias("q"))
-    rows = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("value"))
-    return agg.select("n", F.explode(rows).alias("_r")).select(
-        F.col("_r.p").alias("p"), F.col("_r.value").alias("value"), F.col("n").cast("long").alias("n"))
+    return agg.select(F.posexplode(F.array(*map(F.lit, probs))).alias("_at", "p"), "q", "n").select(
+        "p", F.get("q", "_at").alias("value"), "n")
 
 
 # ------------------------------------------------------------------------ model
@@ -305,7 +311,7 @@ def run_income_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     All sex levels of the survey have their column, also those that the sample lacks.
     """
     study = _study(spark, data_dir)
-    terms = study.model_terms(study.sex_levels)
+    terms = study.model_terms()
     return study.sample.select(F.lit(1.0).alias("intercept"),
                                *[t.expr.cast("double").alias(t.name) for t in terms],
                                F.col("ingreso"))
@@ -315,6 +321,24 @@ def run_income_ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
     return coefficient_table(spark, fit_model(_study(spark, data_dir)))
 
 
+def run_income_ols_coefficients_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's coefficients by orthogonal factors instead of moments, to check the latter.
+
+    Terms on which the two fits disagree go to the table ``income_ols_differences``.
+    """
+    study = _study(spark, data_dir)
+    terms = study.model_terms()
+    expected = coefficient_table(spark, fit_ols_by_qr(study.sample, F.col("ingreso"), terms))
+    found = coefficient_table(spark, fit_ols(study.sample, F.col("ingreso"), terms))
+    both = expected.join(found.select("term", *(F.col(c).alias(f"fitted_{c}") for c in found.columns[1:])), "term")
+    agree = F.lit(True)
+    for c in ("estimate", "std_error"):
+        a, b = F.col(c), F.col(f"fitted_{c}")
+        agree = agree & (a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= AGREEMENT * F.abs(a), F.lit(False)))
+    write_table(both.where(~agree), output_path(spark, "income_ols_differences"))
+    return expected.withColumn("p_value", F.round("p_value", 12))
+
+
 def run_income_ols_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_statistics(spark, fit_model(_study(spark, data_dir)))
 
@@ -439,7 +463,7 @@ def run_income_study(spark: SparkSession, data_dir: str) -> DataFrame:
     base = output_path(spark, "income_study")
     stored = write_table(study.sample.select(*STUDY_COLUMNS), f"{base}/sample")
     stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
-    shared = IncomeStudy(stored, study.cut, study.n_eligible, study.sex_levels)
+    shared = IncomeStudy(stored, study.cut, study.n_eligible, study.intake)
     try:
         write_reports(shared, base)
     finally:

@@ -16,6 +16,7 @@ from padron.operators.bands import (
     band_conditions,
     weighted_conditional_sums,
 )
+from padron.operators.frames import every_key
 from padron.operators.joins import bounded_broadcast
 from padron.session import output_path
 from padron.sources.tables import census_tables, survey_table, write_table
@@ -63,11 +64,12 @@ def prepare_survey_cast_audit(encuesta: DataFrame) -> DataFrame:
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     trunc = F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v))
     in_range = (trunc >= -(2 ** 31)) & (trunc <= 2 ** 31 - 1)
-    return long.groupBy("column_name").agg(
+    audit = long.groupBy("column_name").agg(
         F.count_if(v.isNull()).alias("n_null_in"),
         F.count_if(v.isNotNull() & F.isnan(v)).alias("n_nan"),
         F.count_if(finite & ~in_range).alias("n_out_of_range"),
         F.count_if(finite & in_range & (v != trunc)).alias("n_fraction"))
+    return every_key(audit, "column_name", columns, zero=audit.columns[1:])
 
 
 def run_prepare_survey_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:

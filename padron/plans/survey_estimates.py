@@ -13,12 +13,15 @@ from padron.functions.codes import commune_code, is_missing, to_integer
 from padron.functions.text import clean_name
 from padron.operators.joins import bounded_broadcast
 from padron.operators.quantiles import grouped_quantiles
+from padron.operators.running import running_totals
 from padron.plans.survey import PERSON_KEY, latest_records
 from padron.session import share_library
 from padron.sources.tables import survey_table
 
 #: Schooling code of persons who do not know it.
 SCHOOLING_UNKNOWN = 99
+#: Share of a total by which its parts may miss it through rounding.
+ROUNDING = 1e-11
 
 
 def _current(encuesta: DataFrame, *columns: str) -> DataFrame:
@@ -96,6 +99,38 @@ def commune_income_sampling_error(encuesta: DataFrame) -> DataFrame:
         F.when(F.col("ypc_mean") != 0, F.col("std_error") / F.col("ypc_mean")).alias("cv"))
 
 
+def income_inequality(encuesta: DataFrame) -> DataFrame:
+    """Weighted mean, deciles and Gini coefficient of per-capita income, per commune and overall.
+
+    Every person stands for as many as their expansion factor says. Persons without a finite
+    income of 0 or more or a positive factor are left out. The row without a commune covers the
+    whole survey. A decile is the smallest income at which that share of people is reached. The Gini
+    coefficient is the mean difference between two people over twice the mean, null if that is 0.
+    """
+    persons = _current(encuesta, "estrato", "expr", "ypc").where(
+        _finite("ypc") & (F.col("ypc") >= 0) & _finite("expr") & (F.col("expr") > 0))
+    per_income = persons.groupBy(commune_code("estrato").alias("Comuna"), "ypc").agg(
+        F.count("*").alias("n"), F.sum("expr").alias("w"))
+    whole = per_income.groupBy(F.lit(None).cast("int").alias("Comuna"), "ypc").agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
+    incomes = per_income.where("Comuna IS NOT NULL").union(whole).withColumn("wy", F.col("w") * F.col("ypc"))
+    totals = incomes.groupBy(F.col("Comuna").alias("_of")).agg(
+        F.sum("n").alias("_n"), F.sum("w").alias("_w"), F.sum("wy").alias("_wy"))
+    ordered = running_totals(incomes, "ypc", {"people": "w", "income": "wy"}, by=["Comuna"]).join(
+        bounded_broadcast(totals), F.col("Comuna").eqNullSafe(F.col("_of")))
+    # Every pair once: each income's people against all poorer ones.
+    apart = F.col("w") * (F.col("ypc") * (F.col("people") - F.col("w")) - (F.col("income") - F.col("wy")))
+    deciles = [F.min(F.when(F.col("people") >= share * F.col("_w") * (1 - ROUNDING), F.col("ypc"))).alias(name)
+               for name, share in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))]
+    mean = F.first("_wy") / F.first("_w")
+    return ordered.groupBy("Comuna").agg(
+        F.first("_n").alias("n"), F.first("_w").alias("poblacion"), mean.alias("ypc_mean"), *deciles,
+        F.when(mean != 0, F.sum(apart) / (F.first("_w") * F.first("_wy"))).alias("gini"))
+
+
+def run_income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return income_inequality(survey_table(spark, data_dir))
+
+
 def run_microsim_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return microsim_persons(survey_table(spark, data_dir))
 
@@ -160,3 +195,21 @@ SELECT Comuna, n, n_households, n_strata, ypc_mean, std_error,
   CASE WHEN ypc_mean <> 0 THEN std_error / ypc_mean END AS cv
 FROM means JOIN errors USING (Comuna)
 """
+
+INCOME_INEQUALITY_SQL = _CURRENT_SQL + """
+, persons AS (
+  SELECT Comuna, ypc, expr FROM latest WHERE isfinite(ypc) AND ypc >= 0 AND isfinite(expr) AND expr > 0),
+scoped AS (
+  SELECT * FROM persons WHERE Comuna IS NOT NULL UNION ALL SELECT NULL, ypc, expr FROM persons),
+incomes AS (
+  SELECT Comuna, ypc, count(*) AS n, sum(expr) AS w FROM scoped GROUP BY Comuna, ypc),
+reached AS (
+  SELECT *, sum(w) OVER upto AS people, sum(w * ypc) OVER upto AS income, sum(w) OVER (PARTITION BY Comuna) AS total
+  FROM incomes WINDOW upto AS (PARTITION BY Comuna ORDER BY ypc))
+SELECT Comuna, CAST(sum(n) AS BIGINT) AS n, sum(w) AS poblacion, sum(w * ypc) / sum(w) AS ypc_mean,
+  min(ypc) FILTER (people >= 0.1 * total * (1 - 1e-11)) AS p10,
+  min(ypc) FILTER (people >= 0.5 * total * (1 - 1e-11)) AS p50,
+  min(ypc) FILTER (people >= 0.9 * total * (1 - 1e-11)) AS p90,
+  CASE WHEN sum(w * ypc) > 0 THEN sum(w * (ypc * people - income)) / (sum(w) * sum(w * ypc)) END AS gini
+FROM reached GROUP BY Comuna
+"""

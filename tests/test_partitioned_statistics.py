@@ -22,7 +22,7 @@ def test_constant_columns_have_no_correlation(spark):
     df = _constant_groups(spark)
     assert all(r.r is None for r in target_correlations(df, "y", ["x"], ["g"]).collect())
     matrix = correlation_matrix(df, ["x", "y"], ["g"]).collect()
-    assert all((r.r is None) == ("x" in (r.var_x, r.var_y)) for r in matrix)
+    assert all(r.r == 1 if r.var_x == r.var_y else r.r is None for r in matrix)
 
 
 def test_constant_terms_are_aliased_per_group(spark):
