@@ -19,10 +19,10 @@ unreferenced folder, so resuming never counts anything twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,23 +87,21 @@ class _SnapshotStore:
                              "stream's checkpoint, or start with a new store")
         return stream_batch(stream, epoch)
 
-    def _latest(self) -> str | None:
-        entries = self.ledger()
-        return entries[-1]["snapshot"] if entries else None
+    def current(self, ledger: list[dict] | None = None) -> DataFrame:
+        """The table as of the last committed batch (empty before the first).
 
-    def current(self) -> DataFrame:
-        """The table as of the last committed batch (empty before the first)."""
-        latest = self._latest()
-        if latest is None:
+        A merge passes on the ``ledger`` that it has read, so each one reads it once.
+        """
+        ledger = self.ledger() if ledger is None else ledger
+        if not ledger:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(latest)
+        return self.spark.read.schema(self.schema).parquet(ledger[-1]["snapshot"])
 
     def _new_folder(self, kind: str) -> str:
-        return f"{self.root}/{kind}/{uuid.uuid4().hex}"
+        return f"{self.root}/{kind}{'' if kind.endswith('=') else '/'}{uuid.uuid4().hex}"
 
-    def _commit(self, batch_id: str, snapshot: str, links: str | None = None) -> None:
-        seq = len(self.ledger())
-        row = self.spark.createDataFrame([(seq, batch_id, snapshot, links)], _LEDGER_SCHEMA)
+    def _commit(self, ledger: list[dict], batch_id: str, snapshot: str, links: str | None = None) -> None:
+        row = self.spark.createDataFrame([(len(ledger), batch_id, snapshot, links)], _LEDGER_SCHEMA)
         row.coalesce(1).write.mode("append").json(self._ledger_path)
 
 
@@ -114,7 +112,14 @@ ZONE_COUNT_SCHEMA = T.StructType(
     + [T.StructField(c, T.LongType()) for c in ZONE_COUNT_COLUMNS])
 
 _LINK_SCHEMA = T.StructType([T.StructField("hogar_ref_id", T.LongType()),
-                             T.StructField("zonaloc_ref_id", T.IntegerType())])
+                             T.StructField("zonaloc_ref_id", T.IntegerType()),
+                             T.StructField("part", T.IntegerType())])
+#: Parts that household links are stored in, by a hash of the household.
+LINK_PARTS = 64
+
+
+def _link_part() -> Column:
+    return F.pmod(F.xxhash64("hogar_ref_id"), F.lit(LINK_PARTS)).cast("int")
 
 
 class ZoneCountStore(_SnapshotStore):
@@ -123,14 +128,11 @@ class ZoneCountStore(_SnapshotStore):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, ZONE_COUNT_SCHEMA)
 
-    def committed_links(self) -> list[str]:
-        return [r["links"] for r in self.ledger() if r.get("links")]
-
-    def _links(self, extra: list[str]) -> DataFrame:
-        paths = self.committed_links() + extra
-        if not paths:
-            return self.spark.createDataFrame([], _LINK_SCHEMA)
-        return self.spark.read.schema(_LINK_SCHEMA).parquet(*paths)
+    def stored_links(self, folders: list[str], households: DataFrame) -> DataFrame:
+        """Links from the parts that ``households`` fall in; the others are not read."""
+        parts = [r.part for r in households.select(_link_part().alias("part")).distinct().collect()]
+        links = self.spark.read.schema(_LINK_SCHEMA).option("basePath", f"{self.root}/links").parquet(*folders)
+        return links.where(F.col("part").isin(parts)).select("hogar_ref_id", "zonaloc_ref_id")
 
     def merge_census_batch(self, batch_id: str, tables: Mapping[str, DataFrame]) -> bool:
         """Merge one census batch (personas, hogares, viviendas) into the table.
@@ -140,40 +142,45 @@ class ZoneCountStore(_SnapshotStore):
         can still reach households delivered earlier (such as household 1).
         Returns False when the batch was already merged.
         """
-        if batch_id in self.merged_batches():
+        ledger = self.ledger()
+        if batch_id in {r["batch_id"] for r in ledger}:
             return False
         links = (tables["hogares"].select("hogar_ref_id", "vivienda_ref_id")
                  .join(tables["viviendas"].select("vivienda_ref_id", "zonaloc_ref_id"),
                        "vivienda_ref_id").select("hogar_ref_id", "zonaloc_ref_id"))
-        links_path = self._new_folder("links")
-        links.write.mode("error").parquet(links_path)
-        self._merge(batch_id, tables["personas"], self._links([links_path]), tables, links_path)
+        folder = self._new_folder("links/batch=")
+        (links.withColumn("part", _link_part()).repartition("part")
+         .write.mode("error").partitionBy("part").parquet(folder))
+        folders = [r["links"] for r in ledger if r["links"]] + [folder]
+        self._merge(ledger, batch_id, tables["personas"], lambda found: self.stored_links(folders, found), tables, folder)
         return True
 
     def merge_person_batch(self, batch_id: str, personas: DataFrame,
                            links: DataFrame, tables: Mapping[str, DataFrame]) -> bool:
         """Merge a batch of persons against a fixed household → zone link table."""
-        if batch_id in self.merged_batches():
+        ledger = self.ledger()
+        if batch_id in {r["batch_id"] for r in ledger}:
             return False
-        self._merge(batch_id, personas, links, tables, None)
+        self._merge(ledger, batch_id, personas, lambda _: links, tables, None)
         return True
 
-    def _merge(self, batch_id: str, personas: DataFrame, links: DataFrame,
-               tables: Mapping[str, DataFrame], links_path: str | None) -> None:
+    def _merge(self, ledger: list[dict], batch_id: str, personas: DataFrame,
+               links_of: Callable[[DataFrame], DataFrame], tables: Mapping[str, DataFrame],
+               links_path: str | None) -> None:
         conditions = band_conditions(CONSTRAINT_BANDS)
         # A delivery is small next to the accumulated links: its per-household
         # counts are broadcast (after a size check) so the links are only
         # scanned, never shuffled.
         per_household = bounded_broadcast(hierarchy.household_counts(personas, conditions),
                                           materialize=True)
-        per_zone = sum_counts(links.join(per_household, "hogar_ref_id"), ["zonaloc_ref_id"],
+        per_zone = sum_counts(links_of(per_household).join(per_household, "hogar_ref_id"), ["zonaloc_ref_id"],
                               ZONE_COUNT_COLUMNS)
         delta = hierarchy.geocode_as_double(
             hierarchy.attach_zone_names(per_zone, tables, ZONE_COUNT_COLUMNS))
-        merged = sum_counts(self.current().unionByName(delta), ZONE_KEY, ZONE_COUNT_COLUMNS)
+        merged = sum_counts(self.current(ledger).unionByName(delta), ZONE_KEY, ZONE_COUNT_COLUMNS)
         snapshot = self._new_folder("counts")
         merged.write.mode("error").parquet(snapshot)
-        self._commit(batch_id, snapshot, links_path)
+        self._commit(ledger, batch_id, snapshot, links_path)
 
 
 #: Ledger name of the entries that replace all earlier deliveries by one table.
@@ -207,18 +214,19 @@ class LatestRecordStore(_SnapshotStore):
         """Upsert ``batch``: a row replaces the stored one of its person when its
         version is higher and is inserted when the person is new. Returns False
         when the batch was already merged."""
-        if batch_id in self.merged_batches():
+        ledger = self.ledger()
+        if batch_id in {r["batch_id"] for r in ledger}:
             return False
         folder = self._new_folder("deliveries")
         batch.select(*self.schema.fieldNames()).write.mode("error").parquet(folder)
-        self._commit(batch_id, folder)
+        self._commit(ledger, batch_id, folder)
         return True
 
     def compact(self) -> None:
         """Write the current table once and read from it from now on."""
         folder = self._new_folder("table")
         self.current().write.mode("error").parquet(folder)
-        self._commit(_COMPACTED, folder)
+        self._commit(self.ledger(), _COMPACTED, folder)
 
 
 DAILY_COUNT_SCHEMA = T.StructType([
@@ -250,16 +258,17 @@ class DailyCountStore(_SnapshotStore):
 
     def merge(self, batch_id: str, contributions: DataFrame) -> bool:
         """Add one batch of contributions; False when it was already merged."""
-        if batch_id in self.merged_batches():
+        ledger = self.ledger()
+        if batch_id in {r["batch_id"] for r in ledger}:
             return False
-        merged = (self.current().unionByName(contributions.select(*self.schema.fieldNames()))
+        merged = (self.current(ledger).unionByName(contributions.select(*self.schema.fieldNames()))
                   .groupBy("fecha_entrevista")
                   .agg(*[F.sum(c).cast("long").alias(c) for c in _DAILY_SUMS],
                        F.min("first_received").alias("first_received"),
                        F.max("last_received").alias("last_received")))
         snapshot = self._new_folder("daily")
         merged.select(*self.schema.fieldNames()).write.mode("error").parquet(snapshot)
-        self._commit(batch_id, snapshot)
+        self._commit(ledger, batch_id, snapshot)
         return True
 
     def daily_counts(self) -> DataFrame:

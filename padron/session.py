@@ -8,6 +8,8 @@ import shutil
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,8 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_KEY = "padron.output.dir"
 #: File name under which this package's sources travel to the executors.
 ARCHIVE = "padron.zip"
+#: Keeps streaming state on executor disks; custom state needs it.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "padron", master: str | None = None,
@@ -43,8 +47,7 @@ def build_session(app_name: str = "padron", master: str | None = None,
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state (per-person memory of the intake streams) lives in
         # RocksDB on executor disks, not on the JVM heap.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -56,6 +59,20 @@ def build_session(app_name: str = "padron", master: str | None = None,
     return builder.getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session option a value for a while. A stream keeps the options that it was started with."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for result tables: ``padron.output.dir`` or the warehouse folder."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)

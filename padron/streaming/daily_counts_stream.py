@@ -4,56 +4,79 @@ Rows, revisions, late rows and the reception span add up across micro-batches,
 but distinct persons and re-sent copies do not: a row counts as new only if
 its person was not seen before with the same version (re-sends are exact
 copies of a (folio, id_persona, version) row) or on the same interview day.
-Spark's streaming ``dropDuplicates`` keeps that memory: the keys already seen
-live in the checkpointed state store, partitioned by key across executors,
-so each micro-batch passes on only first occurrences. The stream carries
-every row tagged ``row``, first (person, version) rows tagged ``first_row``
-and first (person, day) rows tagged ``person_day``; each micro-batch is
-summed per day and :class:`DailyCountStore` merges the sums exactly once per
-batch. There is no watermark, so lateness never drops a row.
+The stream keeps one entry per person in its checkpointed state: the versions and interview days
+seen so far. Each micro-batch so yields what its persons add per day, which is summed and merged by
+:class:`DailyCountStore` exactly once. There is no watermark, so lateness never drops a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from padron.plans.incremental import DailyCountStore
 from padron.plans.survey import PERSON_KEY, is_late
-from padron.session import scratch_path
+from padron.session import ROCKSDB, scratch_path, setting, share_library
 from padron.sources.schemas import SURVEY_SCHEMA
 from padron.sources.tables import table_path
 from padron.streaming.common import read_parquet_stream, run_to_end, stream_id
 
 
-def tagged_rows(rows: DataFrame) -> DataFrame:
-    """Every intake row, plus the first occurrences of each row and person-day.
+CONTRIBUTION = ("day int, n_rows long, n_personas long, n_revisions long, n_distinct_rows long, "
+                "first_received long, last_received long, n_late long")
+
+
+class PersonMemory(StatefulProcessor):
+    """What a person's rows add to each interview day, given the rows seen before.
 
-    Works on a stream (the first occurrences are kept in streaming state) and
-    on a table alike.
+    Days and times are whole numbers (days, microseconds), which need no time zone.
     """
-    base = rows.select(*PERSON_KEY, "version", "fecha_entrevista", "recibido_en",
-                       is_late().alias("_late"))
-    every = base.withColumn("_kind", F.lit("row"))
-    first_rows = (base.dropDuplicates([*PERSON_KEY, "version"])
-                  .withColumn("_kind", F.lit("first_row")))
-    person_days = (base.dropDuplicates(["fecha_entrevista", *PERSON_KEY])
-                   .withColumn("_kind", F.lit("person_day")))
-    return every.unionByName(first_rows).unionByName(person_days)
-
-
-def day_contributions(tagged: DataFrame) -> DataFrame:
-    """Per interview day, the sums one batch of tagged rows adds to the counts."""
-    kind = F.col("_kind")
-    is_row = kind == "row"
-    return tagged.groupBy("fecha_entrevista").agg(
-        F.count_if(is_row).alias("n_rows"),
-        F.count_if(kind == "person_day").alias("n_personas"),
-        F.count_if(is_row & (F.col("version") > 1)).alias("n_revisions"),
-        F.count_if(kind == "first_row").alias("n_distinct_rows"),
-        F.min(F.when(is_row, F.col("recibido_en"))).alias("first_received"),
-        F.max(F.when(is_row, F.col("recibido_en"))).alias("last_received"),
-        F.count_if(is_row & F.col("_late")).alias("n_late"))
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "versions array<int>, days array<int>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        known = self.seen.get() if self.seen.exists() else ([], [])
+        versions, days = set(known[0]), set(known[1])
+        sums: dict[int, list[int]] = {}
+        for row in rows:
+            n = sums.setdefault(row.day, [0, 0, 0, 0, row.received, row.received, 0])
+            n[0] += 1
+            n[1] += row.day not in days
+            n[2] += row.version > 1
+            n[3] += row.version not in versions
+            n[4], n[5] = min(n[4], row.received), max(n[5], row.received)
+            n[6] += row.late
+            days.add(row.day)
+            versions.add(row.version)
+        if len(versions) + len(days) > len(known[0]) + len(known[1]):
+            self.seen.update((sorted(versions), sorted(days)))
+        for day, n in sums.items():
+            yield Row(day=day, n_rows=n[0], n_personas=n[1], n_revisions=n[2], n_distinct_rows=n[3],
+                      first_received=n[4], last_received=n[5], n_late=n[6])
+
+    def close(self) -> None:
+        pass
+
+
+def person_contributions(rows: DataFrame) -> DataFrame:
+    """What each person of a stream's micro-batch adds per interview day."""
+    share_library(rows.sparkSession)
+    narrow = rows.select(*PERSON_KEY, "version", F.unix_date("fecha_entrevista").alias("day"),
+                         F.unix_micros("recibido_en").alias("received"), is_late().cast("int").alias("late"))
+    return narrow.groupBy(*PERSON_KEY).transformWithState(PersonMemory(), CONTRIBUTION, "Append", "None")
+
+
+def day_contributions(persons: DataFrame) -> DataFrame:
+    """Per interview day, the sums that one micro-batch adds to the counts."""
+    return persons.groupBy(F.date_from_unix_date("day").alias("fecha_entrevista")).agg(
+        *(F.sum(c).alias(c) for c in ("n_rows", "n_personas", "n_revisions", "n_distinct_rows", "n_late")),
+        F.timestamp_micros(F.min("first_received")).alias("first_received"),
+        F.timestamp_micros(F.max("last_received")).alias("last_received"))
 
 
 def start_daily_counts(spark: SparkSession, encuesta_path: str, store_root: str,
@@ -67,12 +90,13 @@ def start_daily_counts(spark: SparkSession, encuesta_path: str, store_root: str,
         store.merge(name, day_contributions(batch))
 
     rows = read_parquet_stream(spark, encuesta_path, SURVEY_SCHEMA, max_files_per_trigger)
-    writer = (tagged_rows(rows).writeStream.foreachBatch(merge)
+    writer = (person_contributions(rows).writeStream.foreachBatch(merge)
               .outputMode("append")
               .option("checkpointLocation", checkpoint)
               .queryName("survey_intake_daily_counts"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(), store
+    with setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        return writer.start(), store
 
 
 def run_survey_intake_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

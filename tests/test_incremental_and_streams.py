@@ -194,3 +194,20 @@ def test_latest_record_store_appends_deliveries_and_compacts(spark, sf_small):
     assert store.merge("next", revised.withColumn("version", F.col("version") + 1))
     assert store.current().count() == expected.count()
     assert store.current().where("version > 101").count() == 1
+
+
+def test_a_batch_reads_only_the_links_of_its_households(spark, sf_small):
+    tables = census_tables(spark, sf_small)
+    store = ZoneCountStore(spark, _fresh(spark, "zone-store-parts"))
+    assert store.merge_census_batch("all", tables)
+    folder = store.ledger()[-1]["links"]
+    few = spark.createDataFrame([(1,), (2,), (3,)], "hogar_ref_id long")
+    read = store.stored_links([folder], few)
+    files = {os.path.dirname(r[0]) for r in read.select(F.input_file_name()).distinct().collect()}
+    assert 1 <= len(files) <= 3 < len(os.listdir(folder))
+    assert read.join(few, "hogar_ref_id").count() == spark.read.parquet(folder).join(few, "hogar_ref_id").count() > 0
+    late = {**tables, "personas": tables["personas"].where("hogar_ref_id = 1"),
+            "hogares": tables["hogares"].limit(0), "viviendas": tables["viviendas"].limit(0)}
+    assert store.merge_census_batch("late", late)
+    twice = {**tables, "personas": tables["personas"].union(late["personas"])}
+    assert _same(store.current(), census.zone_constraint_table(twice)) is None
