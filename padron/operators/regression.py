@@ -39,7 +39,7 @@ INTERCEPT = "(Intercept)"
 ALIAS_TOLERANCE = 1e-11
 #: The same for orthogonal factors, as a share of the term's length.
 QR_TOLERANCE = 1e-9
-#: Tasks that merge the triangles of all others.
+#: Tasks that merge a group's triangles of all others.
 MERGERS = 64
 
 
@@ -198,41 +198,48 @@ def triangle(rows: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.vstack([rows, np.zeros((max(0, k - len(rows)), k))]), mode="r")
 
 
-def fit_ols_by_qr(df: DataFrame, response: Column, terms: Sequence[Term], tol: float = QR_TOLERANCE) -> OlsFit:
-    """Fit ``response ~ 1 + terms`` by orthogonal factors, in one pass over the rows.
+def column_triangles(df: DataFrame, columns: Sequence[Column], by: Column | None = None) -> DataFrame:
+    """``(group, n, r)``: rows and triangle of ``columns`` per value of ``by``, or of all rows.
 
-    Every task keeps one triangle of the columns' size, and triangles are merged by factoring
-    them again, first in up to ``MERGERS`` tasks and then on the driver. No sums of products are
-    formed, which would square the condition of the columns. Rows must not hold nulls.
+    Every task keeps one triangle per group, whatever the number of rows, and triangles are merged by
+    factoring them again, first in up to ``MERGERS`` tasks per group. Rows must not hold nulls; ``by``
+    is a whole number or null.
     """
     share_library(df.sparkSession)
-    terms = list(terms)
-    k = len(terms) + 2
+    k = len(columns)
     names = [f"x{i}" for i in range(k)]
+    kept = pa.schema([("group", pa.int64()), ("part", pa.int32()), ("n", pa.int64()), ("r", pa.list_(pa.float64()))])
 
-    def row(n: int, r: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "n": [n], "r": [r.ravel().tolist()]},
-                                          schema=kept)
-
-    kept = pa.schema([("task", pa.int32()), ("n", pa.int64()), ("r", pa.list_(pa.float64()))])
+    def table(rows: list[tuple]) -> pa.Table:
+        return pa.Table.from_pylist([dict(zip(kept.names, (*row[:3], row[3].ravel().tolist()))) for row in rows], schema=kept)
 
     def factor(batches):
-        n, r = 0, np.zeros((k, k))
+        held: dict = {}
         for batch in batches:
             x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names])
-            n, r = n + len(x), triangle(np.vstack([r, x]))
-        yield row(n, r)
+            groups = batch.column("group").dictionary_encode()
+            at = groups.indices.fill_null(-1).to_numpy()
+            for i in np.unique(at):
+                key, own = None if i < 0 else groups.dictionary[int(i)].as_py(), x[at == i]
+                n, r = held.get(key, (0, np.zeros((k, k))))
+                held[key] = n + len(own), triangle(np.vstack([r, own]))
+        part = TaskContext.get().partitionId() % MERGERS
+        yield from table([(key, part, n, r) for key, (n, r) in held.items()]).to_batches()
 
     def merge(parts: pa.Table) -> pa.Table:
         r = triangle(np.array(parts.column("r").to_pylist()).reshape(-1, k))
-        return pa.Table.from_batches([row(sum(parts.column("n").to_pylist()), r)])
+        return table([(parts.column("group")[0].as_py(), 0, sum(parts.column("n").to_pylist()), r)])
 
-    columns = [F.lit(1.0), *(t.expr for t in terms), response]
-    rows = df.select(*(c.cast("double").alias(name) for c, name in zip(columns, names)))
-    schema = "task int, n long, r array<double>"
-    merged = rows.mapInArrow(factor, schema).groupBy(F.col("task") % MERGERS).applyInArrow(merge, schema).collect()
-    n = sum(m.n for m in merged)
-    r = triangle(np.array([m.r for m in merged]).reshape(-1, k)) if merged else np.zeros((k, k))
+    schema = "group long, part int, n long, r array<double>"
+    rows = df.select((F.lit(0) if by is None else by).cast("long").alias("group"),
+                     *(c.cast("double").alias(name) for c, name in zip(columns, names)))
+    return (rows.mapInArrow(factor, schema).groupBy("group", "part").applyInArrow(merge, schema)
+            .groupBy("group").applyInArrow(merge, schema).drop("part"))
+
+
+def solve_triangle(n: int, r: np.ndarray, tol: float = QR_TOLERANCE) -> tuple[Solution, float | None]:
+    """Least squares and its residual sum of squares from the triangle of intercept, terms and response."""
+    k = len(r)
     used: list[int] = []
     for j in range(k - 1 if n else 0):  # what earlier terms leave of a term stands last in its own triangle
         left = abs(triangle(r[:, [*used, j]])[-1, -1])
@@ -245,8 +252,20 @@ def fit_ols_by_qr(df: DataFrame, response: Column, terms: Sequence[Term], tol: f
     for j, b, f in zip(used, inverse @ final[:q, q], (inverse ** 2).sum(1)):
         estimates[j], factors[j] = float(b), float(f)
     total = float(triangle(r[:, [0, k - 1]])[1, 1] ** 2)
-    return OlsFit(terms, response, Solution(n, q, estimates, factors, total, [j not in used for j in range(1, k - 1)]),
-                  float(final[q, q] ** 2) if n else None)
+    return (Solution(n, q, estimates, factors, total, [j not in used for j in range(1, k - 1)]),
+            float(final[q, q] ** 2) if n else None)
+
+
+def fit_ols_by_qr(df: DataFrame, response: Column, terms: Sequence[Term], tol: float = QR_TOLERANCE) -> OlsFit:
+    """Fit ``response ~ 1 + terms`` by orthogonal factors, in one pass over the rows.
+
+    No sums of products are formed, which would square the condition of the columns.
+    """
+    terms = list(terms)
+    columns = [F.lit(1.0), *(t.expr for t in terms), response]
+    found = column_triangles(df, columns).first()
+    n, r = (found.n, np.array(found.r).reshape(len(columns), -1)) if found else (0, np.zeros((len(columns),) * 2))
+    return OlsFit(terms, response, *solve_triangle(n, r, tol))
 
 
 COEFFICIENT_SCHEMA = T.StructType([
