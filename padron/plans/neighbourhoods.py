@@ -82,7 +82,7 @@ WITH homes AS (
 shared AS (SELECT zonaloc_ref_id, count(*) AS n_shared FROM (
   SELECT zonaloc_ref_id, vivienda_ref_id FROM homes GROUP BY ALL HAVING count(*) > 1) GROUP BY ALL)
 SELECT zonaloc_ref_id, count(*) AS n_hogares, CAST(sum(size) AS BIGINT) AS n_personas, avg(size) AS mean_size,
-  count_if(size = 1) AS n_single, count_if(female) AS n_female_head, count(DISTINCT vivienda_ref_id) AS n_viviendas,
+  count(CASE WHEN size = 1 THEN 1 END) AS n_single, count(CASE WHEN female THEN 1 END) AS n_female_head, count(DISTINCT vivienda_ref_id) AS n_viviendas,
   coalesce(any_value(n_shared), 0) AS n_shared
 FROM homes LEFT JOIN shared USING (zonaloc_ref_id) GROUP BY zonaloc_ref_id
 """
@@ -102,7 +102,7 @@ coded AS (
   UNION ALL SELECT codigo_comuna, zonaloc_ref_id, 'school', escolaridad FROM persons
   UNION ALL SELECT codigo_comuna, zonaloc_ref_id, 'sex', p08 FROM persons),
 zones AS (
-  SELECT codigo_comuna, zonaloc_ref_id, kind, b.banda, count_if(v BETWEEN low AND high) AS a
+  SELECT codigo_comuna, zonaloc_ref_id, kind, b.banda, count(CASE WHEN v BETWEEN low AND high THEN 1 END) AS a
   FROM coded JOIN bands b USING (kind) GROUP BY ALL),
 others AS (
   SELECT *, sum(a) OVER (PARTITION BY codigo_comuna, zonaloc_ref_id, kind) - a AS b FROM zones),

@@ -89,7 +89,7 @@ WITH latest AS (
 filled AS (
   SELECT *, quantile_disc(ytot, 0.5) OVER (PARTITION BY sexo, educ, decade) AS median FROM latest),
 homes AS (
-  SELECT folio, count(*) AS n_personas, count_if(ytot IS NULL AND median IS NOT NULL) AS n_imputed, max(ypc) AS ypc_stated,
+  SELECT folio, count(*) AS n_personas, count(CASE WHEN ytot IS NULL AND median IS NOT NULL THEN 1 END) AS n_imputed, max(ypc) AS ypc_stated,
     CASE WHEN count(coalesce(ytot, median)) = count(*) AND coalesce(min(tot_hog) = count(*) AND max(tot_hog) = count(*), true)
       THEN sum(coalesce(ytot, median)) / count(*) END AS ypc
   FROM filled GROUP BY folio)
@@ -103,7 +103,7 @@ known AS (
   SELECT d.dia, n_received, ytot, expr, isfinite(ytot) AND isfinite(expr) AND expr > 0 AS counts
   FROM days d JOIN received r ON r.dia <= d.dia
   QUALIFY row_number() OVER (PARTITION BY d.dia, folio, id_persona ORDER BY version DESC) = 1)
-SELECT dia, any_value(n_received) AS n_received, count(*) AS n_personas, count_if(counts) AS n_income,
+SELECT dia, any_value(n_received) AS n_received, count(*) AS n_personas, count(CASE WHEN counts THEN 1 END) AS n_income,
   sum(ytot * expr) FILTER (counts) / sum(expr) FILTER (counts) AS ytot_mean
 FROM known GROUP BY dia
 """
