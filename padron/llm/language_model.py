@@ -89,7 +89,7 @@ def word_counts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
 
 
 def longest_grams(texts: pa.Array | Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte to predict with its context, packed, and the number of its word or end mark.
+    """Each byte to predict with its context, packed, and the number of bytes of each word and end mark.
 
     The key's highest byte is the number of bytes; the others follow, the predicted byte lowest.
     """
@@ -106,14 +106,18 @@ def longest_grams(texts: pa.Array | Words) -> tuple[np.ndarray, np.ndarray]:
     asked[start[first] - 1] = inner[start[first] - 1] = inner[stop - 1] = False
     data[inner] = words.data[words.solid]
     data[stop[last] - 1] = END
-    key = data | np.uint64(ORDER + 1 << 56)
-    for back in range(1, ORDER + 1):
-        key[back:] |= data[:-back] << np.uint64(8 * back)
+    key, have = data, 1
+    while have <= ORDER:  # twice as many bytes each time
+        more = min(have, ORDER + 1 - have)
+        longer = key.copy()
+        longer[have:] |= (key[:-have] & np.uint64((1 << 8 * more) - 1)) << np.uint64(8 * have)
+        key, have = longer, have + more
+    key |= np.uint64(ORDER + 1 << 56)
     for before in range(1, ORDER):  # contexts end where their text begins
         at = start[first] + before - 1
         at = at[at < stop[last]]
         key[at] = _suffix(key[at], before + 1)
-    return key[asked], np.repeat(np.arange(len(size)), size)
+    return key[asked], size
 
 
 def _suffix(keys: np.ndarray, length: int) -> np.ndarray:
@@ -121,9 +125,9 @@ def _suffix(keys: np.ndarray, length: int) -> np.ndarray:
     return keys & np.uint64((1 << 8 * length) - 1) | np.uint64(length << 56)
 
 
-def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their rows of ``n``."""
-    order = np.argsort(keys)
+def _summed(keys: np.ndarray, n: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their rows of ``n``. The ``stable`` kind is fast on sorted stretches."""
+    order = np.argsort(keys, kind=kind)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     return keys[first], np.add.reduceat(n[order], first) if len(first) else n
@@ -155,7 +159,7 @@ class GramCounts:
 
     def total(self) -> tuple[np.ndarray, np.ndarray]:
         if len(self.parts) > 1:
-            self.parts = [_summed(*(np.concatenate(x) for x in zip(*self.parts)))]
+            self.parts = [_summed(*(np.concatenate(x) for x in zip(*self.parts)), "stable")]
         self.size = self.distinct = len(self.parts[0][0]) if self.parts else 0
         return self.parts[0] if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
@@ -180,15 +184,20 @@ def gram_counts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
         return pa.RecordBatch.from_arrays([pa.array(group[first]), *columns], names=["group", "grams", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = GramCounts()
+        counts, held = GramCounts(), []
         for batch in blocks(batches, "text"):
             known = batch.column("learn")
             for chosen, mark in ((known, learnt), (pc.invert(known), np.uint64(0))):
                 keys, _ = longest_grams(batch.column("text").filter(chosen))
-                counts.add(*np.unique(keys | mark, return_counts=True))
+                held.append(keys | mark)
+            if sum(map(len, held)) > GATHERED_GRAMS:
+                counts.add(*np.unique(np.concatenate(held), return_counts=True))
+                held = []
             if counts.distinct > GATHERED_GRAMS:
                 yield packed(counts)
                 counts = GramCounts()
+        if held:
+            counts.add(*np.unique(np.concatenate(held), return_counts=True))
         yield packed(counts)
 
     def rows(counts: GramCounts) -> pa.RecordBatch:
@@ -372,6 +381,14 @@ class ContextTrie:
         return out
 
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` that keeps equal keys in place, by two fast sorts: of the keys, then of places within runs."""
+    order = np.argsort(keys)
+    found = keys[order]
+    run = np.cumsum(np.append(True, found[1:] != found[:-1])[:len(keys)])
+    return np.sort(run << 32 | order) & (2 ** 32 - 1)
+
+
 class Tokens:
     """The words of a block of texts, each text closed by its end mark.
 
@@ -390,7 +407,7 @@ class Tokens:
         before[words.bounds[:-1] + np.arange(len(ends))] = SPACE
         context = mix(before * np.uint64(BASE) + self.text.astype(np.uint64))
         self.again = self._earlier(mix(context * np.uint64(BASE) + self.ids), np.ones(len(context), int))
-        order = np.argsort(context, kind="stable")
+        order = _stable_order(context)
         self.seen = self._earlier(context, np.ones(len(context), int), order)
         kinds = self._earlier(context, (self.again == 0).astype(int), order)
         self.cell = self._level(self.seen) * LEVELS + self._level(self.seen - kinds)
@@ -398,7 +415,7 @@ class Tokens:
     @staticmethod
     def _earlier(keys: np.ndarray, weights: np.ndarray, order: np.ndarray | None = None) -> np.ndarray:
         """Sum of the weights of earlier equal keys."""
-        order = np.argsort(keys, kind="stable") if order is None else order
+        order = _stable_order(keys) if order is None else order
         found, w = keys[order], weights[order]
         first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(keys) else np.zeros(0, int)
         before = np.cumsum(w) - w
@@ -485,8 +502,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             miss = escape.value[t.cell]
             own = np.log10(np.where(asked, miss, (1 - miss) * t.again / np.maximum(t.seen, 1)))
             sums = np.bincount(t.text, own, n)
-            grams, number = longest_grams(t.words)
-            grams, number = grams[asked[number]], t.text[number[asked[number]]]
+            grams, size_of = longest_grams(t.words)
+            grams, number = grams[np.repeat(asked, size_of)], np.repeat(t.text[asked], size_of[asked])
             cost, rare_grams = costs.value.find(grams)
             sums += np.bincount(number, cost, n)
             text, at = t.text[common], at[common]
