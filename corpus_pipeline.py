@@ -3,6 +3,10 @@
 Toxic documents go, then those of bad quality. One document of each group of near
 copies stays, passages that an earlier document holds are cut out, and what is left is packed.
 Each stage's result is written, so a lost executor or a stopped run repeats one stage at most.
+
+Null and empty texts are scored like any other, have no copies or passages, and are packed as their end
+mark alone. An empty table gives an empty result. All but the last stage return the columns
+that they were given, whatever their names; ``doc_id`` must be unique.
 """
 
 from __future__ import annotations
