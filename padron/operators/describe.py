@@ -182,22 +182,20 @@ def _kernel_sums(vc: DataFrame, value: str, group: str, lo: float, step: float,
 
     def partial_sums(batches):
         grid = lo + np.arange(points, dtype="float64") * step
+        sums: dict = {}
         for pdf in batches:
-            out = []
             for key, part in pdf.groupby(group, sort=False, dropna=False):
                 v = part[value].to_numpy("float64")
                 c = part["c"].to_numpy("float64")
                 h = part["bandwidth"].to_numpy("float64")
-                acc = np.zeros(points)
+                acc = sums.setdefault(None if pd.isna(key) else key, np.zeros(points))
                 for i in range(0, len(v), _KERNEL_BLOCK):
                     j = slice(i, i + _KERNEL_BLOCK)
                     u = (grid[None, :] - v[j, None]) / h[j, None]
                     acc += (c[j, None] * np.exp(-0.5 * u * u)).sum(axis=0)
-                out.append(pd.DataFrame({group: [key] * points,
-                                         "point": np.arange(points, dtype="int32"),
-                                         "_s": acc * _INV_SQRT_2PI}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+        for key, acc in sums.items():
+            yield pd.DataFrame({group: [key] * points, "point": np.arange(points, dtype="int32"),
+                                "_s": acc * _INV_SQRT_2PI})
 
     return (vc.mapInPandas(partial_sums, grid_schema)
             .groupBy(group, "point").agg(F.sum("_s").alias("_s")))

@@ -6,16 +6,10 @@ form is exact under ties, which strict ``<`` trims rely on.
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer,
 which does not survive a group holding a third of a large table. Here the
-values are first reduced to ``(value, count)`` pairs by a partial aggregate,
-split into ordered buckets whose edges come from a bounded
-``percentile_approx`` sketch, and only the few buckets that contain the
-wanted ranks are sorted, each within its own task. The answer stays exact:
-the sketch only decides where bucket edges fall.
-
-When a size check shows that every group has at most ``WINDOW_VALUES``
-distinct values, the buckets are skipped: one window per group ranks the
-``(value, count)`` pairs and one aggregate picks the wanted ranks, with no
-join. The check makes the one-task-per-group sort safe.
+values are first reduced to ``(value, count)`` pairs by a partial aggregate.
+Running totals of the counts then say which value holds each wanted rank. Groups of up to
+``WINDOW_VALUES`` distinct values are summed in one window each; larger ones are dealt over tasks by
+ranges of the value (``operators.running``).
 
 Missing values (null and NaN) are ignored.
 """
@@ -30,17 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from padron.operators.joins import bounded_broadcast
+from padron.operators.running import running_totals
 from padron.session import checkpoint_root
 
-#: Buckets per group in the distributed (grouped) path.
-GROUP_BUCKETS = 64
 #: A group with at most this many distinct values is ranked in one window task.
 WINDOW_VALUES = 200_000
-#: Distinct values that one bucket of a group holds at most, about.
-BUCKET_VALUES = 50_000
-#: Aim for about this many distinct values per bucket in the global path.
-VALUES_PER_BUCKET = 250_000
-MAX_BUCKETS = 4096
 
 
 def _valid(value: str) -> Column:
@@ -57,14 +45,6 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = (),
             .groupBy(*by, value).agg(F.sum("_w").alias("c")))
 
 
-def _bucket_of(edges: Column, value: str) -> Column:
-    return F.size(F.filter(edges, lambda e: e < F.col(value)))
-
-
-def _fractions(buckets: int) -> list[float]:
-    return [i / buckets for i in range(1, buckets)]
-
-
 def _ranks(n: int, p: float) -> tuple[float, int, int]:
     h = (n - 1) * p
     return h, math.floor(h), math.ceil(h)
@@ -78,8 +58,7 @@ def global_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                      weight: str | None = None) -> tuple[int, dict[float, float | None]]:
     """``(n, {p: quantile})`` over the whole of ``df``.
 
-    Only bounded summaries reach the driver: counts, at most
-    ``MAX_BUCKETS`` bucket edges and totals, and one value per wanted rank.
+    Only counts and one value per wanted rank reach the driver.
     """
     vc = value_counts(df, value, weight=weight).persist()
     try:
@@ -87,38 +66,7 @@ def global_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         n = int(head["n"] or 0)
         if n == 0:
             return 0, {p: None for p in probs}
-        if int(head["d"]) <= WINDOW_VALUES:
-            return n, _window_picks(vc, value, probs, n)
-        buckets = max(16, min(MAX_BUCKETS, int(head["d"]) // VALUES_PER_BUCKET + 1))
-        edges = vc.agg(F.percentile_approx(value, _fractions(buckets),
-                                           max(10_000, 10 * buckets)).alias("e")).first()["e"]
-        edge_col = F.array(*[F.lit(float(e)) for e in edges])
-        vb = vc.withColumn("_b", _bucket_of(edge_col, value))
-        totals = sorted((r["_b"], int(r["bc"])) for r in
-                        vb.groupBy("_b").agg(F.sum("c").alias("bc")).collect())
-        starts, acc = {}, 0
-        for b, bc in totals:
-            starts[b] = (acc, bc)
-            acc += bc
-        wanted: dict[int, tuple[int, int]] = {}
-        for p in probs:
-            _, k_lo, k_hi = _ranks(n, p)
-            for k in (k_lo, k_hi):
-                for b, (start, bc) in starts.items():
-                    if start <= k < start + bc:
-                        wanted[k] = (b, k - start)
-        w = Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        ranked = (vb.where(F.col("_b").isin(sorted({b for b, _ in wanted.values()})))
-                  .withColumn("_cum", F.sum("c").over(w)))
-        picks = ranked.agg(*[
-            F.min(F.when((F.col("_b") == b) & (F.col("_cum") > local), F.col(value)))
-            .alias(f"k{k}") for k, (b, local) in wanted.items()]).first()
-        at = {k: picks[f"k{k}"] for k in wanted}
-        out = {}
-        for p in probs:
-            h, k_lo, k_hi = _ranks(n, p)
-            out[p] = _interpolate(at[k_lo], at[k_hi], h, k_lo)
-        return n, out
+        return n, _picks(vc, value, probs, n, int(head["d"]) <= WINDOW_VALUES)
     finally:
         vc.unpersist()
 
@@ -128,11 +76,13 @@ def _rank_flags(k: int | Column, cum: Column, c: Column) -> Column:
     return ((cum - c) <= k) & (k < cum)
 
 
-def _window_picks(vc: DataFrame, value: str, probs: Sequence[float],
-                  n: int) -> dict[float, float]:
-    """Global quantiles when the distinct values are few enough for one task."""
-    w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = vc.withColumn("_cum", F.sum("c").over(w))
+def _picks(vc: DataFrame, value: str, probs: Sequence[float], n: int, few: bool) -> dict[float, float]:
+    """Global quantiles; ``few`` says that one task can sort the distinct values."""
+    if few:
+        w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = vc.withColumn("_cum", F.sum("c").over(w))
+    else:
+        ranked = running_totals(vc, value, {"_cum": "c"})
     ranks = sorted({k for p in probs for k in _ranks(n, p)[1:]})
     row = ranked.agg(*[F.max(F.when(_rank_flags(k, F.col("_cum"), F.col("c")), F.col(value)))
                        .alias(f"k{k}") for k in ranks]).first()
@@ -143,13 +93,17 @@ def _window_picks(vc: DataFrame, value: str, probs: Sequence[float],
     return out
 
 
-def _window_grouped(vc: DataFrame, value: str, probs: Sequence[float],
-                    by: list[str]) -> DataFrame:
-    """Grouped quantiles by one window per group (groups checked to be small)."""
-    cum_w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    all_w = Window.partitionBy(*by)
-    ranked = (vc.withColumn("_cum", F.sum("c").over(cum_w))
-              .withColumn("n", F.sum("c").over(all_w)))
+def _grouped_picks(vc: DataFrame, value: str, probs: Sequence[float], by: list[str], few: bool) -> DataFrame:
+    """Grouped quantiles; ``few`` says that one task can sort the distinct values of any group."""
+    if few:
+        cum_w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = (vc.withColumn("_cum", F.sum("c").over(cum_w))
+                  .withColumn("n", F.sum("c").over(Window.partitionBy(*by))))
+    else:
+        # One struct column holds the group, so groups with a null column meet in the join too.
+        group = F.struct(*by).alias("_group")
+        sizes = vc.groupBy(group).agg(F.sum("c").alias("n"))
+        ranked = running_totals(vc, value, {"_cum": "c"}, by).select("*", group).join(bounded_broadcast(sizes), "_group")
     cum, c = F.col("_cum"), F.col("c")
     aggs = [F.first("n").alias("n")]
     for i, p in enumerate(probs):
@@ -176,7 +130,7 @@ def max_distinct_per_group(vc: DataFrame, by: Sequence[str]) -> int:
 
 def grouped_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                       by: Sequence[str], weight: str | None = None,
-                      buckets: int = GROUP_BUCKETS, materialize: bool = False) -> DataFrame:
+                      materialize: bool = False) -> DataFrame:
     """``(by..., p, value, n)`` for every group of ``by``; distributed.
 
     Groups with no valid value are absent. ``materialize`` writes the value
@@ -191,48 +145,7 @@ def grouped_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     if materialize:
         checkpoint_root(df.sparkSession)
         vc = vc.checkpoint(eager=True)
-    largest = max_distinct_per_group(vc, by)
-    if largest <= WINDOW_VALUES:
-        return _window_grouped(vc, value, probs, by)
-    buckets = max(buckets, -(-largest // BUCKET_VALUES))
-    # One struct column holds the group, so groups with a null column meet in the joins too.
-    vc = vc.select(F.struct(*by).alias("_group"), value, "c")
-    names, by = by, ["_group"]
-    groups = vc.groupBy(*by).agg(
-        F.sum("c").alias("n"),
-        F.percentile_approx(value, _fractions(buckets), 10_000).alias("_edges"))
-    vb = (vc.join(bounded_broadcast(groups.select(*by, "_edges")), by)
-          .withColumn("_b", _bucket_of(F.col("_edges"), value)).drop("_edges"))
-    totals = vb.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
-    order = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    totals = totals.withColumn("_start", F.sum("_bc").over(order) - F.col("_bc"))
-    prob = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-    targets = (groups.select(*by, "n", prob)
-               .withColumn("_h", (F.col("n") - 1) * F.col("p"))
-               .withColumn("_klo", F.floor("_h"))
-               .withColumn("_khi", F.ceil("_h")))
-    ranks = targets.select(*by, "p", F.explode(F.array(
-        F.struct(F.lit(0).alias("which"), F.col("_klo").alias("k")),
-        F.struct(F.lit(1).alias("which"), F.col("_khi").alias("k")))).alias("t")
-    ).select(*by, "p", "t.which", "t.k")
-    located = (ranks.join(totals, by)
-               .where((F.col("_start") <= F.col("k"))
-                      & (F.col("k") < F.col("_start") + F.col("_bc")))
-               .select(*by, "p", "which", "k", "_b", "_start"))
-    needed = located.select(*by, "_b").distinct()
-    w = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (vb.join(needed, by + ["_b"], "left_semi")
-              .withColumn("_cum", F.sum("c").over(w)))
-    hits = (located.join(ranked, by + ["_b"])
-            .where((F.col("_start") + F.col("_cum") - F.col("c") <= F.col("k"))
-                   & (F.col("k") < F.col("_start") + F.col("_cum")))
-            .groupBy(*by, "p").agg(
-                F.max(F.when(F.col("which") == 0, F.col(value))).alias("_xlo"),
-                F.max(F.when(F.col("which") == 1, F.col(value))).alias("_xhi")))
-    result = targets.join(hits, by + ["p"])
-    q = F.when(F.col("_xhi") == F.col("_xlo"), F.col("_xlo")).otherwise(
-        F.col("_xlo") + (F.col("_h") - F.col("_klo")) * (F.col("_xhi") - F.col("_xlo")))
-    return result.select(*(F.col("_group")[c].alias(c) for c in names), "p", q.alias("value"), F.col("n").cast("long").alias("n"))
+    return _grouped_picks(vc, value, probs, by, max_distinct_per_group(vc, by) <= WINDOW_VALUES)
 
 
 def quantile_columns(df: DataFrame, value: str, named: Mapping[str, float],

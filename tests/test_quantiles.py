@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from padron.operators import quantiles as Q
+from padron.operators import running
 
 
 def type7(values, p):
@@ -11,11 +12,12 @@ def type7(values, p):
     return x[lo] if x[hi] == x[lo] else x[lo] + (h - lo) * (x[hi] - x[lo])
 
 
-@pytest.fixture(params=["window", "buckets"])
+@pytest.fixture(params=["window", "ranges"])
 def path(request, monkeypatch):
-    """Run each case through the one-window path and through the bucketed path."""
-    if request.param == "buckets":
+    """Run each case through the one-window path and through the path by ranges."""
+    if request.param == "ranges":
         monkeypatch.setattr(Q, "WINDOW_VALUES", 0)
+        monkeypatch.setattr(running, "RANGE_ROWS", 40)
     return request.param
 
 
@@ -40,8 +42,8 @@ def test_empty_input(spark):
     assert n == 0 and q[0.5] is None
 
 
-def test_global_matches_numpy_with_ties_and_many_buckets(spark, monkeypatch, path):
-    monkeypatch.setattr(Q, "VALUES_PER_BUCKET", 50)
+def test_global_matches_numpy_with_ties_and_many_ranges(spark, monkeypatch, path):
+    monkeypatch.setattr(running, "RANGE_ROWS", 50)
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.integers(0, 400, 3000), np.full(500, 123)]).astype(float)
     df = spark.createDataFrame([(float(v),) for v in vals], "x double").repartition(7)
@@ -62,7 +64,7 @@ def test_grouped_matches_numpy(spark, path):
     df = spark.createDataFrame(rows, "g string, x double").repartition(5)
     probs = [0.25, 0.5, 0.75, 0.8]
     out = {(r["g"], r["p"]): (r["value"], r["n"])
-           for r in Q.grouped_quantiles(df, "x", probs, ["g"], buckets=8).collect()}
+           for r in Q.grouped_quantiles(df, "x", probs, ["g"]).collect()}
     for g, vals in groups.items():
         for p in probs:
             value, n = out[(g, p)]
