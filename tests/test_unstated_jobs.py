@@ -35,7 +35,7 @@ def _design(sample):
 
 def test_zone_household_count_approx_within_error(spark, data_dir, con):
     exact = dict(con.sql(f"""
-        SELECT v.zonaloc_ref_id, count(DISTINCT p.hogar_ref_id) {census._JOINED_PERSONS}
+        SELECT zonaloc_ref_id, count(DISTINCT hogar_ref_id) {census._JOINED_PERSONS}
         GROUP BY 1""").fetchall())
     got = {r.zonaloc_ref_id: r.n_hogares_approx
            for r in census.run_zone_household_count_approx(spark, data_dir).collect()}
