@@ -36,7 +36,10 @@ from padron.session import checkpoint_root, share_library
 #: The split into pieces that byte-level vocabularies of this kind are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space of Unicode so long that the pattern's look-ahead would run out of stack.
-LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+SPACES = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(SPACES + "{10000,}")
+#: What such a run leaves of every thousandth character, which is quick to look for.
+LONG_SPACE_SAMPLED = re.compile(SPACES + "{9,}")
 #: Chunks whose ids a worker keeps.
 REMEMBERED = 300_000
 #: Groups of equally many pieces that large lengths are rounded within.
@@ -62,7 +65,7 @@ class ByteCodec:
 
     def _ids(self, text: str) -> bytes:
         ids, at = [], 0
-        for space in LONG_SPACE.finditer(text) if len(text) >= 10000 else ():
+        for space in LONG_SPACE.finditer(text) if LONG_SPACE_SAMPLED.search(text[::1000]) else ():
             start, end = space.span()
             # White space is one piece, but its last character belongs to what follows.
             if end < len(text) and not text.startswith(self.special, end):
