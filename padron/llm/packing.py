@@ -64,8 +64,10 @@ class ByteCodec:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
+        if len(text) < 10000 or not LONG_SPACE_SAMPLED.search(text[::1000]):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         ids, at = [], 0
-        for space in LONG_SPACE.finditer(text) if LONG_SPACE_SAMPLED.search(text[::1000]) else ():
+        for space in LONG_SPACE.finditer(text):
             start, end = space.span()
             # White space is one piece, but its last character belongs to what follows.
             if end < len(text) and not text.startswith(self.special, end):
