@@ -27,6 +27,10 @@ BITS = 20
 BEGINNINGS = (4, 6)
 #: Terms that the model keeps, those that tell the classes apart best.
 TERMS = 8192
+#: Frequent terms that are also judged by what they add to each other.
+PAIRED = 2048
+#: Deviance from which a term tells the classes apart beside another: chance reaches it in one of 10**9 pairs.
+PAIR_DEVIANCE = 36
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +46,28 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def pair_deviance(there: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """How well each term tells the classes apart among the texts that hold some other term.
+
+    ``there`` has a row per text and a column per term, 1 where the text has the term. The result is the
+    largest deviance, over all other terms, of the labels of texts with both from the labels of
+    those with the other term. Terms that only mean something together stand out here.
+    """
+    toxic = there[truth == 1]
+    best = np.zeros(there.shape[1])
+    for start in range(0, there.shape[1], 256):  # bounds memory
+        given = slice(start, start + 256)
+        both = (there[:, given].T @ there).astype(float)
+        hit = (toxic[:, given].T @ toxic).astype(float)
+        share = toxic[:, given].sum(0, dtype=float) / np.maximum(there[:, given].sum(0, dtype=float), 1)
+        miss, share = both - hit, share[:, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            parts = (np.where(seen > 0, seen * np.log(seen / (both * chance)), 0)
+                     for seen, chance in ((hit, share), (miss, 1 - share)))
+            best = np.maximum(best, 2 * sum(parts).max(0))
+    return best
+
+
 @dataclass
 class FactorizationMachine:
     """``slot`` maps a bucket to a row of ``weights`` and ``factors``, or to -1."""
@@ -73,7 +99,8 @@ def fit(sample: pd.DataFrame, factors: int = 4, epochs: int = 200, rate: float =
         decay: float = 1e-5) -> FactorizationMachine:
     """Learn from ``text`` and ``label`` (0 or 1) by gradient descent with AdaGrad steps.
 
-    Terms found in fewer than three texts are left out. Without texts of both labels the
+    Terms found in fewer than three texts are left out, and so are those that tell the classes
+    apart neither alone nor beside another frequent term. Without texts of both labels the
     model gives the share of label 1 for every text (0 without any text).
     """
     truth = sample["label"].to_numpy(float)
@@ -98,6 +125,17 @@ def fit(sample: pd.DataFrame, factors: int = 4, epochs: int = 200, rate: float =
     gain = np.where(total >= 3, np.abs(toxic - total * share) / spread, 0)
     chosen = np.argsort(-gain, kind="stable")[:TERMS]
     chosen = chosen[gain[chosen] > 3]
+    # Frequent terms may tell the classes apart only beside another one.
+    frequent = np.argsort(-total, kind="stable")[:PAIRED]
+    frequent = frequent[total[frequent] >= 3]
+    column = np.full(1 << BITS, -1, np.int32)
+    column[frequent] = np.arange(len(frequent))
+    there = np.zeros((n, len(frequent)), np.float32)
+    for text, bucket in terms():
+        known = column[bucket] >= 0
+        there[text[known], column[bucket[known]]] = 1
+    chosen = np.union1d(chosen, frequent[pair_deviance(there, truth) > PAIR_DEVIANCE])
+    del there
     if not len(chosen):
         return model
     model.slot[chosen] = np.arange(len(chosen))

@@ -216,6 +216,31 @@ def test_toxicity_learns_a_pair_that_neither_term_shows(docs, none):
     assert toxicity.score_toxicity(none, toxicity.fit(frame[:0])).count() == 0
 
 
+def test_toxicity_learns_terms_that_mean_nothing_alone():
+    rng = random.Random(1)
+    rows = []
+    for i in range(1200):  # made up: each of the two words is as common in either class
+        insult, group = i % 2, i // 2 % 2
+        words = [f"plain{rng.randrange(40)}" for _ in range(20)] + ["dimwit"] * insult + ["martians"] * group
+        rows.append((" ".join(words), int(insult == group)))
+    frame = pd.DataFrame(rows, columns=["text", "label"])
+    model = toxicity.fit(frame[:800])
+    assert ((model.score(pa.array(frame.text[800:])) >= 0.5) == (frame.label[800:] == 1)).mean() > 0.99
+
+
+def test_pair_deviance_equals_a_sum_over_texts():
+    rng = np.random.default_rng(4)
+    there, truth = (rng.random((60, 7)) < 0.4).astype(np.float32), (rng.random(60) < 0.3).astype(float)
+    expected = np.zeros(7)
+    for a in range(7):
+        given = truth[there[:, a] == 1]
+        for b in range(7):
+            labels = truth[(there[:, a] == 1) & (there[:, b] == 1)]
+            parts = [((labels == c).sum(), (given == c).mean()) for c in (0, 1)]
+            expected[b] = max(expected[b], 2 * sum(k * math.log(k / len(labels) / p) for k, p in parts if k))
+    assert toxicity.pair_deviance(there, truth) == pytest.approx(expected, abs=1e-9)
+
+
 def test_quality_tells_shouted_lines(docs, none):
     rng = random.Random(1)
     rows = []
