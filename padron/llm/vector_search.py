@@ -1,6 +1,6 @@
 """Exact search for the largest inner products, with bounds from a table of pivots.
 
-Distances from every vector to a few pivots are computed once. For a query and a
+Distances from every vector to a few pivots are computed once and travel with it. For a query and a
 candidate, the largest difference of their distances to one pivot is a lower bound on their own
 distance, and so gives an upper bound on their inner product. Candidates are
 evaluated in the order of their bounds, until no bound left can reach the results.
@@ -48,7 +48,20 @@ def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 0))
 
 
-def _nearest(pivots: np.ndarray, k: int):
+def _measured(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add ``apart``, each vector's distances to the pivots in single precision."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                apart = _distances(matrix(batch.column("vector"), "i8").astype(float), pivots).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([x.tobytes() for x in apart], pa.binary())],
+                                                 names=["node", "vector", "apart"])
+
+    return rows.mapInArrow(run, "node long, vector binary, apart binary")
+
+
+def _nearest(k: int):
     def run(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}
         if len(queries) and len(candidates):
@@ -58,10 +71,11 @@ def _nearest(pivots: np.ndarray, k: int):
             exact = max(np.abs(whole).max(), np.abs(asked).max()) ** 2 * whole.shape[1] < 2 ** 53
             kind = np.float64 if exact else np.int64
             x, q = whole.astype(kind), asked.astype(kind)
-            table, rows = _distances(whole.astype(float), pivots), _distances(asked.astype(float), pivots)
+            table, rows = (matrix(t.column("apart"), "f4").astype(float) for t in (candidates, queries))
             norm, own = (whole.astype(float) ** 2).sum(1), (asked.astype(float) ** 2).sum(1)
             for n, query in enumerate(of):
                 apart = np.abs(table - rows[n]).max(1)
+                apart = np.maximum(apart - 1e-6 * (apart + rows[n].max()), 0)  # covers single precision
                 bound = (norm + own[n] - apart ** 2) / 2
                 bound += 1 + 1e-9 * (norm + own[n])  # covers rounding
                 order = np.argsort(-bound, kind="stable")
@@ -107,10 +121,10 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5, key: str
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other)
-        return df.select(F.col("node").alias("node"), F.col("vector").alias("vector"), F.pmod(F.xxhash64("node"), F.lit(n)).cast("int").alias(own), every)
+        return df.select("node", "vector", "apart", F.pmod(F.xxhash64("node"), F.lit(n)).cast("int").alias(own), every)
 
-    found = (dealt(asked, "q", sizes[0], "c", sizes[1]).groupBy("q", "c")
-             .cogroup(dealt(rows, "c", sizes[1], "q", sizes[0]).groupBy("q", "c"))
-             .applyInArrow(_nearest(pivots, k), "query_id long, vec_id long, score long"))
+    found = (dealt(_measured(asked, pivots), "q", sizes[0], "c", sizes[1]).groupBy("q", "c")
+             .cogroup(dealt(_measured(rows, pivots), "c", sizes[1], "q", sizes[0]).groupBy("q", "c"))
+             .applyInArrow(_nearest(k), "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.cast("int").alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
