@@ -458,6 +458,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     Returns the key, ``n_tokens`` (words and one end mark), ``n_known`` (those met in training),
     ``train_tokens``, ``base_score`` (sum of log10 smoothed word frequencies) and ``score`` (log10
     probability under the trie). A null text is an empty one, which is its end mark alone.
+    Keys should be unique: rows with equal keys are added up.
     """
     spark = docs.sparkSession
     share_library(spark)

@@ -232,7 +232,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Returns one row per text: the key, ``n_shingles``, ``component_id`` (the smallest key
     reachable over links, its own included) and ``kept`` (whether that is its own key).
     Texts that are null or have no words link with nothing. Keys must be unique integers.
+    ``percent`` must be 80 or more: signatures and bands are laid out for such similarities.
     """
+    if percent < 80:
+        raise ValueError(f"percent must be 80 or more, not {percent}")
     spark = docs.sparkSession
     share_library(spark)
     checkpoint_root(spark)
