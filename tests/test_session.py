@@ -1,11 +1,35 @@
 """Session helpers: shipping the package to Python workers, checkpoint folder."""
 
 import os
+import subprocess
+import sys
 import zipfile
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
+import padron
 from padron.session import checked_fallback, checkpoint_root, share_library
+from padron.sources.schemas import SURVEY_SCHEMA
+
+#: Jobs whose steps in Python refer to functions of the package, and their rows for the survey below.
+JOBS = {
+    "padron.plans.income_checks.run_model_validation": 2,
+}
+#: A driver that finds the package in a folder which its Python workers do not know.
+ELSEWHERE = """
+import sys
+package, folder, *jobs = sys.argv[1:]
+sys.path.insert(0, package)
+from importlib import import_module
+from padron.session import build_session
+spark = build_session(master="local[2]", shuffle_partitions=2, extra={
+    "spark.driver.host": "127.0.0.1", "spark.sql.warehouse.dir": folder + "/warehouse", "spark.checkpoint.dir": folder + "/shared"})
+for job in jobs:
+    module, _, name = job.rpartition(".")
+    print("rows:", job, getattr(import_module(module), name)(spark, folder).count())
+"""
 
 
 def test_share_library_adds_the_package_once(spark):
@@ -28,6 +52,18 @@ def test_workers_can_import_from_the_shipped_archive(spark):
     assert all(r.ok for r in spark.range(4).mapInPandas(archives, "ok boolean").collect())
 
 
+def test_workers_need_only_the_archive(spark, tmp_path):
+    made_up = [{"folio": i // 2, "id_persona": i % 2 + 1, "version": 1, "fecha_entrevista": date(2024, 1, 1 + i % 3),
+                "recibido_en": datetime(2024, 1, 9), "estrato": 13101100.0 + 1000 * (i % 2), "expr": 1.0, "sexo": 1.0 + i % 3 % 2,
+                "edad": 20.0 + i % 31, "educ": float(i % 7), "ytot": 100.0 * i + 1, "tot_hog": 1.0 + i % 5} for i in range(80)]
+    spark.createDataFrame([tuple(r.get(f.name) for f in SURVEY_SCHEMA.fields) for r in made_up],
+                          SURVEY_SCHEMA).write.parquet(str(tmp_path / "encuesta.parquet"))
+    run = subprocess.run([sys.executable, "-c", ELSEWHERE, str(Path(padron.__file__).parents[1]), str(tmp_path), *JOBS], cwd=tmp_path,
+                         env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"}, capture_output=True, text=True)
+    found = dict(line.split()[1:] for line in run.stdout.splitlines() if line.startswith("rows: "))
+    assert found == {job: str(n) for job, n in JOBS.items()}, run.stderr[-3000:]
+
+
 @pytest.mark.parametrize("master, root, fine", [
     ("local[4]", "/data/out", True), ("yarn", "hdfs://name/out", True),
     ("yarn", "s3a://bucket/out", True), ("yarn", "/data/out", False),
