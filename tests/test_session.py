@@ -16,6 +16,7 @@ from padron.sources.schemas import SURVEY_SCHEMA
 #: Jobs whose steps in Python refer to functions of the package, and their rows for the survey below.
 JOBS = {
     "padron.plans.income_checks.run_model_validation": 2,
+    "padron.plans.income.run_income_ols_by_commune": 10,
 }
 #: A driver that finds the package in a folder which its Python workers do not know.
 ELSEWHERE = """
