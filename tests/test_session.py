@@ -17,6 +17,7 @@ from padron.sources.schemas import SURVEY_SCHEMA
 JOBS = {
     "padron.plans.income_checks.run_model_validation": 2,
     "padron.plans.income.run_income_ols_by_commune": 10,
+    "padron.plans.income.run_income_ols_coefficients_expected": 5,
 }
 #: A driver that finds the package in a folder which its Python workers do not know.
 ELSEWHERE = """
