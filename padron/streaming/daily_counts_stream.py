@@ -20,7 +20,7 @@ from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from padron.plans.incremental import DailyCountStore
 from padron.plans.survey import PERSON_KEY, is_late
-from padron.session import ROCKSDB, scratch_path, setting, share_library
+from padron.session import ROCKSDB, scratch_path, setting
 from padron.sources.schemas import SURVEY_SCHEMA
 from padron.sources.tables import table_path
 from padron.streaming.common import read_parquet_stream, run_to_end, stream_id
@@ -30,45 +30,47 @@ CONTRIBUTION = ("day int, n_rows long, n_personas long, n_revisions long, n_dist
                 "first_received long, last_received long, n_late long")
 
 
-class PersonMemory(StatefulProcessor):
+def person_memory() -> StatefulProcessor:
     """What a person's rows add to each interview day, given the rows seen before.
 
-    Days and times are whole numbers (days, microseconds), which need no time zone.
+    Days and times are whole numbers (days, microseconds), which need no time zone. The class is defined here
+    because it then travels whole: Spark makes it first in a worker that has no packages added to the session.
     """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "versions array<int>, days array<int>")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        known = self.seen.get() if self.seen.exists() else ([], [])
-        versions, days = set(known[0]), set(known[1])
-        sums: dict[int, list[int]] = {}
-        for row in rows:
-            n = sums.setdefault(row.day, [0, 0, 0, 0, row.received, row.received, 0])
-            n[0] += 1
-            n[1] += row.day not in days
-            n[2] += row.version > 1
-            n[3] += row.version not in versions
-            n[4], n[5] = min(n[4], row.received), max(n[5], row.received)
-            n[6] += row.late
-            days.add(row.day)
-            versions.add(row.version)
-        if len(versions) + len(days) > len(known[0]) + len(known[1]):
-            self.seen.update((sorted(versions), sorted(days)))
-        for day, n in sums.items():
-            yield Row(day=day, n_rows=n[0], n_personas=n[1], n_revisions=n[2], n_distinct_rows=n[3],
-                      first_received=n[4], last_received=n[5], n_late=n[6])
-
-    def close(self) -> None:
-        pass
+    class PersonMemory(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.seen = handle.getValueState("seen", "versions array<int>, days array<int>")
+
+        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+            known = self.seen.get() if self.seen.exists() else ([], [])
+            versions, days = set(known[0]), set(known[1])
+            sums: dict[int, list[int]] = {}
+            for row in rows:
+                n = sums.setdefault(row.day, [0, 0, 0, 0, row.received, row.received, 0])
+                n[0] += 1
+                n[1] += row.day not in days
+                n[2] += row.version > 1
+                n[3] += row.version not in versions
+                n[4], n[5] = min(n[4], row.received), max(n[5], row.received)
+                n[6] += row.late
+                days.add(row.day)
+                versions.add(row.version)
+            if len(versions) + len(days) > len(known[0]) + len(known[1]):
+                self.seen.update((sorted(versions), sorted(days)))
+            for day, n in sums.items():
+                yield Row(day=day, n_rows=n[0], n_personas=n[1], n_revisions=n[2], n_distinct_rows=n[3],
+                          first_received=n[4], last_received=n[5], n_late=n[6])
+
+        def close(self) -> None:
+            pass
+
+    return PersonMemory()
 
 
 def person_contributions(rows: DataFrame) -> DataFrame:
     """What each person of a stream's micro-batch adds per interview day."""
-    share_library(rows.sparkSession)
     narrow = rows.select(*PERSON_KEY, "version", F.unix_date("fecha_entrevista").alias("day"),
                          F.unix_micros("recibido_en").alias("received"), is_late().cast("int").alias("late"))
-    return narrow.groupBy(*PERSON_KEY).transformWithState(PersonMemory(), CONTRIBUTION, "Append", "None")
+    return narrow.groupBy(*PERSON_KEY).transformWithState(person_memory(), CONTRIBUTION, "Append", "None")
 
 
 def day_contributions(persons: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ JOBS = {
     "padron.plans.income_checks.run_model_validation": 2,
     "padron.plans.income.run_income_ols_by_commune": 10,
     "padron.plans.income.run_income_ols_coefficients_expected": 5,
+    "padron.streaming.daily_counts_stream.run_survey_intake_daily_counts_stream": 3,
 }
 #: A driver that finds the package in a folder which its Python workers do not know.
 ELSEWHERE = """
