@@ -14,6 +14,8 @@ from padron.sources.tables import census_tables
 
 #: Dwelling type of collective quarters.
 COLLECTIVE = 8
+#: Households that one task joins to their persons and dwellings, about.
+TASK_HOUSEHOLDS = 500_000
 ATTRIBUTES = (DISJOINT_AGE_BANDS, DISJOINT_SCHOOLING_BANDS, SEX_BANDS)
 
 
@@ -21,15 +23,20 @@ def zone_household_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per zone, private households with persons: sizes, female heads and shared dwellings.
 
     A household counts once however often it is stored. Persons are counted per household, and
-    households per dwelling, before they meet their zone.
+    households per dwelling, before they meet their zone. Households are dealt out to as many tasks as
+    their number asks for, so a task needs no more memory when the census grows.
     """
+    tasks = tables["hogares"].count() // TASK_HOUSEHOLDS + 1
     head = {"female_heads": (F.col("p07") == 1) & (F.col("p08") == 2)}
     persons = hierarchy.household_counts(tables["personas"], head, "persons")
-    homes = tables["hogares"].select("hogar_ref_id", "vivienda_ref_id").dropDuplicates(["hogar_ref_id"])
-    dwellings = homes.join(persons, "hogar_ref_id").groupBy("vivienda_ref_id").agg(
+    homes = tables["hogares"].select("hogar_ref_id", "vivienda_ref_id").repartition(tasks, "hogar_ref_id").dropDuplicates(
+        ["hogar_ref_id"])
+    lived_in = homes.join(persons.repartition(tasks, "hogar_ref_id"), "hogar_ref_id").drop("hogar_ref_id")
+    dwellings = lived_in.repartition(tasks, "vivienda_ref_id").groupBy("vivienda_ref_id").agg(
         F.count("*").alias("homes"), F.sum("persons").alias("persons"), F.count_if(F.col("persons") == 1).alias("single"),
         F.count_if(F.col("female_heads") > 0).alias("female"))
-    private = tables["viviendas"].where(~F.col("p01").eqNullSafe(COLLECTIVE)).select("vivienda_ref_id", "zonaloc_ref_id")
+    private = (tables["viviendas"].where(~F.col("p01").eqNullSafe(COLLECTIVE)).select("vivienda_ref_id", "zonaloc_ref_id")
+               .repartition(tasks, "vivienda_ref_id"))
     zones = bounded_broadcast(tables["zonas"].select("zonaloc_ref_id"))
     return (dwellings.join(private, "vivienda_ref_id").join(zones, "zonaloc_ref_id", "left_semi")
             .groupBy("zonaloc_ref_id").agg(

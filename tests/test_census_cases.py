@@ -1,10 +1,13 @@
 """Hand-sized census cases built in the test."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from padron.operators.bands import AGE_BANDS, SCHOOLING_BANDS, SEX_BANDS, band_conditions, conditional_counts
 from padron.operators.joins import skew_aware_join
-from padron.plans import census, hierarchy
+from padron.plans import census, hierarchy, neighbourhoods
 from padron.sources import schemas
 
 
@@ -128,3 +131,23 @@ def test_persons_without_a_household_key_are_orphans(spark):
     households = spark.createDataFrame([(1,)], "hogar_ref_id long")
     found = census.orphan_persons({"personas": persons, "hogares": households}).collect()
     assert sorted(r.persona_ref_id for r in found) == [2, 3]
+
+
+def test_household_profile_takes_more_tasks_for_more_households(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "TASK_HOUSEHOLDS", 10)
+    homes = [(h, h // 2, 1, 1) for h in range(80)] + [(7, 3, 1, 1), (90, 45, 1, 1)]  # one copy, one without persons
+    tables = {
+        "personas": spark.createDataFrame([(h, 1 + p, 1 + h % 2) for h in range(80) for p in range(1 + h % 3)],
+                                          "hogar_ref_id long, p07 int, p08 int"),
+        "hogares": spark.createDataFrame(homes, "hogar_ref_id long, vivienda_ref_id long, nhogar int, tipo_hogar int"),
+        "viviendas": spark.createDataFrame([(v, v % 2, 8 if v == 5 else 1) for v in range(46)],
+                                           "vivienda_ref_id long, zonaloc_ref_id int, p01 int"),
+        "zonas": spark.createDataFrame([(0,), (1,)], "zonaloc_ref_id int")}
+    profile = neighbourhoods.zone_household_profile(tables)
+    plan = profile._jdf.queryExecution().toString()
+    assert {c for c in ("hogar_ref_id", "vivienda_ref_id") if re.search(rf"hashpartitioning\({c}#\d+L, 9\)", plan)} == {
+        "hogar_ref_id", "vivienda_ref_id"}
+    for zone, *found in profile.collect():
+        sizes = {h: 1 + h % 3 for h in range(80) if h // 2 % 2 == zone and h // 2 != 5}
+        n = len(sizes)
+        assert found == [n, sum(sizes.values()), pytest.approx(sum(sizes.values()) / n), list(sizes.values()).count(1), n // 2, n // 2, n // 2]
