survey_public_microdata: shuffle census persons once

Symptom: The job shuffled 621 MB for 0.11 GB of input, and its shuffle files took 5.72 times the input on disk.
Evidence: Persons were counted per household and values, which merged 8.6 million rows into only 7.7 million, and then shuffled again to join their household: 219 MB in all. The lookup of survey records carried each value up to three times, and every small census cell was summed a second time.
Fix: Only households with a large share of all persons are counted before the join; the others go straight to it. Records and census cells are compared by their plain columns, null-safe. Cells that are complete and too small are dropped before the second sum.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 985 -> 842 s, shuffle 5.03 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.27 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 671 -> 705 MB; at 6 GB of input CPU 4247 -> 3102 s, shuffle 29.05 -> 20.44 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 7.60 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 977 -> 806 s, shuffle 4.52 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.28 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,31 +22,37 @@ ALIKE = 5
 BLANKED = ("tot_hog", "esc", "edad")
 
 
-def _pattern(known: list[Column]) -> Column:
-    """Which of the columns in ``BLANKED`` take part in a comparison, as bits."""
-    return sum((k.cast("int") * 2 ** i for i, k in enumerate(known)), F.lit(0))
+def _agree(values: Mapping[str, Column], other: str) -> Column:
+    """Whether a ``record`` with these ``values`` and a row of ``other`` are alike; null agrees with null only."""
+    agree = [F.col(f"record.{c}") == F.col(f"{other}.{c}") for c in ("Comuna", "sexo")]
+    return reduce(and_, agree + [v.eqNullSafe(F.col(f"{other}.{c}")) for c, v in values.items()])
 
 
 def census_likeness(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Census persons per commune, sex and known values, for every choice of columns to compare.
+    """``ALIKE`` or more census persons per commune, sex and known values, for every choice of columns to compare.
 
-    Persons are counted per household and value first, so neither a large household nor a
-    copied household record weighs on one task or counts twice.
+    A column of ``BLANKED`` is null in the rows that do not compare it. A copied household
+    record counts once.
     """
-    persons = tables["personas"].groupBy("hogar_ref_id", "p08", "p09", "escolaridad").agg(F.count("*").alias("n"))
+    persons = hierarchy.household_groups(tables["personas"], ["p08", "p09", "escolaridad"])
     sizes = hierarchy.household_counts(tables["personas"], {}, "size")
     homes = tables["hogares"].select("hogar_ref_id", "vivienda_ref_id").dropDuplicates(["hogar_ref_id"])
-    places = (homes.join(tables["viviendas"].select("vivienda_ref_id", "zonaloc_ref_id"), "vivienda_ref_id")
-              .join(bounded_broadcast(hierarchy.zone_dimension(tables, ["zonaloc_ref_id", "codigo_comuna"])), "zonaloc_ref_id")
-              .join(sizes, "hogar_ref_id").select("hogar_ref_id", "codigo_comuna", "size"))
+    dwellings = (tables["viviendas"].select("vivienda_ref_id", "zonaloc_ref_id")
+                 .join(bounded_broadcast(hierarchy.zone_dimension(tables, ["zonaloc_ref_id", "codigo_comuna"])), "zonaloc_ref_id")
+                 .drop("zonaloc_ref_id"))
+    places = (homes.join(dwellings, "vivienda_ref_id").join(sizes, "hogar_ref_id")
+              .select("hogar_ref_id", "codigo_comuna", "size"))
     cells = persons.join(places, "hogar_ref_id").groupBy(
         F.col("codigo_comuna").alias("Comuna"), F.col("p08").alias("sexo"), F.col("size").cast("double").alias("tot_hog"),
         F.col("escolaridad").cast("double").alias("esc"), F.col("p09").alias("edad")).agg(F.sum("n").alias("n"))
-    chosen = cells.withColumn("pattern", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(BLANKED) - 1))))
+    every = 2 ** len(BLANKED) - 1
+    # With all columns compared a cell is complete, so the many small ones need not be summed again.
+    chosen = cells.withColumn("pattern", F.explode(F.sequence(F.lit(0), F.lit(every)))).where(
+        (F.col("pattern") < every) | (F.col("n") >= ALIKE))
     for i, c in enumerate(BLANKED):
         compared = F.col("pattern").bitwiseAND(2 ** i) > 0
         chosen = chosen.where(~compared | F.col(c).isNotNull()).withColumn(c, F.when(compared, F.col(c)))
-    return chosen.groupBy("Comuna", "sexo", "pattern", F.struct(*BLANKED).alias("values")).agg(F.sum("n").alias("n"))
+    return chosen.groupBy("Comuna", "sexo", *BLANKED).agg(F.sum("n").alias("n")).where(F.col("n") >= ALIKE)
 
 
 def public_microdata(encuesta: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,21 +66,15 @@ def public_microdata(encuesta: DataFrame, tables: Mapping[str, DataFrame]) -> Da
     records = persons.select(
         commune_code("estrato").alias("Comuna"), to_integer("sexo").alias("sexo"), to_integer("edad").alias("edad"),
         *(F.when(~is_missing(c), F.col(c)).alias(c) for c in ("esc", "tot_hog", *amounts))).where(
-        "Comuna IS NOT NULL AND sexo IS NOT NULL").withColumn("values", F.struct(*BLANKED))
-    kinds = records.select("Comuna", "sexo", "values").distinct()
-    steps = []
-    for blanked in range(len(BLANKED) + 1):
-        left = [F.when(F.lit(i >= blanked), F.col(f"values.{c}")) for i, c in enumerate(BLANKED)]
-        steps.append(F.struct(F.lit(blanked).alias("n_blanked"), _pattern([c.isNotNull() for c in left]).alias("pattern"),
-                              F.struct(*(c.alias(name) for c, name in zip(left, BLANKED))).alias("tried")))
-    tried = kinds.select("*", F.explode(F.array(*steps)).alias("step")).select("Comuna", "sexo", "values", "step.*")
-    likeness = census_likeness(tables).where(F.col("n") >= ALIKE).select(
-        "Comuna", "sexo", "pattern", F.col("values").alias("tried"))
-    safe = (tried.join(likeness, ["Comuna", "sexo", "pattern", "tried"])
-            .groupBy("Comuna", "sexo", "values").agg(F.min("n_blanked").alias("n_blanked")))
-    kept = {c: F.when(F.col("n_blanked") <= i, F.col(c)).alias(c) for i, c in enumerate(BLANKED)}
-    return records.join(safe, ["Comuna", "sexo", "values"]).select(
-        "Comuna", "sexo", kept["edad"], kept["esc"], kept["tot_hog"], *amounts, "n_blanked")
+        "Comuna IS NOT NULL AND sexo IS NOT NULL")
+    tried = records.select("Comuna", "sexo", *BLANKED).distinct().withColumn(
+        "n_blanked", F.explode(F.sequence(F.lit(0), F.lit(len(BLANKED)))))
+    kept = {c: F.when(F.col("n_blanked") <= i, F.col(f"record.{c}")) for i, c in enumerate(BLANKED)}
+    safe = (tried.alias("record").join(census_likeness(tables).alias("census"), _agree(kept, "census"))
+            .groupBy(*(f"record.{c}" for c in ("Comuna", "sexo", *BLANKED))).agg(F.min("n_blanked").alias("n_blanked")))
+    whole = {c: F.col(f"record.{c}") for c in BLANKED}
+    return records.alias("record").join(safe.alias("safe"), _agree(whole, "safe")).select(
+        "record.Comuna", "record.sexo", *(kept[c].alias(c) for c in ("edad", "esc", "tot_hog")), *amounts, "n_blanked")
 
 
 def run_public_microdata(spark: SparkSession, data_dir: str) -> DataFrame:

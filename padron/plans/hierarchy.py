@@ -12,7 +12,8 @@ household 1, which holds about a tenth of all persons, collapses to one row
 per task), the household counts then follow the much smaller household →
 dwelling → zone links, and only the per-zone sums meet the zone and commune
 tables. Copies of a parent key multiply the counts exactly as the row-level
-inner join would.
+inner join would. Counts by single values, such as each age, start from
+:func:`household_groups` instead.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.operators.bands import conditional_counts, sum_counts
-from padron.operators.joins import bounded_broadcast, skew_aware_join
+from padron.operators.joins import bounded_broadcast, hot_keys, skew_aware_join
 
 
 def household_counts(personas: DataFrame, conditions: Mapping[str, Column],
@@ -32,6 +33,20 @@ def household_counts(personas: DataFrame, conditions: Mapping[str, Column],
     return conditional_counts(personas, ["hogar_ref_id"], conditions, total)
 
 
+def household_groups(personas: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Persons per household and values of ``columns``; the ``n`` of equal rows must still be summed.
+
+    Only households with a large share of all persons are counted here, so that none of them
+    weighs on one task. In the others few persons share all values, so counting them before
+    a join would shuffle each person once more and hardly save a row.
+    """
+    by = ["hogar_ref_id", *columns]
+    large = hot_keys(personas, "hogar_ref_id")
+    is_large = F.coalesce(F.col("hogar_ref_id").isin(large), F.lit(False))
+    single = personas.where(~is_large).select(*by, F.lit(1).cast("long").alias("n"))
+    return single.unionByName(personas.where(is_large).groupBy(*by).agg(F.count("*").alias("n")))
+
+
 def zone_counts(tables: Mapping[str, DataFrame], conditions: Mapping[str, Column],
                 total: str | None = None) -> DataFrame:
     """Per ``zonaloc_ref_id``, counts of persons that reach the zone's dwellings.
