census_age_histogram: tabulate the census once and shuffle fewer rows

Symptom: The job shuffled 511 MB for 0.09 GB of input.
Evidence: The histogram reads its input twice, for the range and for the bins, and each time all joins ran again. In each pass every person was shuffled three times: to be counted per household and age, which merged hardly any rows, to join the household, and to join the dwelling.
Fix: The persons per age, one row for each age, are written to the checkpoint folder before the histogram reads them. Households find their zone first, and only households with a large share of all persons are counted before persons join them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 899 -> 408 s, shuffle 5.17 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.84 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 742 -> 709 MB; at 6 GB of input CPU 4116 -> 1248 s, shuffle 31.40 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.02 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 671 -> 642 MB; with hot keys, at 1 GB of input CPU 768 -> 378 s, shuffle 4.51 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.85 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 709 -> 709 MB.

@@ -27,7 +27,7 @@ from padron.operators.frames import merge_by_key, union_all
 from padron.operators.joins import bounded_broadcast
 from padron.operators.quantiles import quantile_columns
 from padron.plans import hierarchy
-from padron.session import output_path, share_library
+from padron.session import checkpoint_root, output_path, share_library
 from padron.sources.tables import census_tables, write_table
 
 Tables = Mapping[str, DataFrame]
@@ -135,10 +135,15 @@ def run_zone_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_age_histogram(tables: Tables, bins: int = 40) -> DataFrame:
-    """Equal-width age histogram of all joined persons, empty bins kept."""
+    """Equal-width age histogram of all joined persons, empty bins kept.
+
+    The histogram reads its input for the range and again for the bins, so the persons per
+    age (one row for each age) are written to the checkpoint folder first.
+    """
     counts = hierarchy.zone_value_counts(tables, "p09")
     ages = counts.groupBy("p09").agg(F.sum("c").cast("long").alias("c"))
-    return histogram(ages, "p09", bins, weight="c")
+    checkpoint_root(ages.sparkSession)
+    return histogram(ages.checkpoint(), "p09", bins, weight="c")
 
 
 def run_census_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

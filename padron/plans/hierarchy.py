@@ -129,16 +129,14 @@ def enriched_persons(tables: Mapping[str, DataFrame],
 def zone_value_counts(tables: Mapping[str, DataFrame], value: str) -> DataFrame:
     """``(zonaloc_ref_id, value, c)``: joined persons per zone and value.
 
-    Persons are counted per (household, value) before any join, which
-    collapses the largest household to one row per distinct value. Zones
-    without a commune are dropped, as in the full inner join.
+    Households find their zone first, as they are fewer than the persons. Zones without a
+    commune are dropped, as in the full inner join.
     """
-    per_household = (tables["personas"].where(F.col(value).isNotNull())
-                     .groupBy("hogar_ref_id", value).agg(F.count(F.lit(1)).alias("c")))
+    persons = household_groups(tables["personas"], [value]).where(F.col(value).isNotNull())
     households = tables["hogares"].select("hogar_ref_id", "vivienda_ref_id")
     dwellings = tables["viviendas"].select("vivienda_ref_id", "zonaloc_ref_id")
-    rows = (per_household.join(households, "hogar_ref_id")
-            .join(dwellings, "vivienda_ref_id"))
-    per_zone = rows.groupBy("zonaloc_ref_id", value).agg(F.sum("c").cast("long").alias("c"))
+    places = households.join(dwellings, "vivienda_ref_id").select("hogar_ref_id", "zonaloc_ref_id")
+    per_zone = (persons.join(places, "hogar_ref_id")
+                .groupBy("zonaloc_ref_id", value).agg(F.sum("n").cast("long").alias("c")))
     zones = zone_dimension(tables, ["zonaloc_ref_id"])
     return per_zone.join(bounded_broadcast(zones), "zonaloc_ref_id")

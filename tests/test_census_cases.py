@@ -151,3 +151,25 @@ def test_household_profile_takes_more_tasks_for_more_households(spark, monkeypat
         sizes = {h: 1 + h % 3 for h in range(80) if h // 2 % 2 == zone and h // 2 != 5}
         n = len(sizes)
         assert found == [n, sum(sizes.values()), pytest.approx(sum(sizes.values()) / n), list(sizes.values()).count(1), n // 2, n // 2, n // 2]
+
+
+def test_age_histogram_tabulates_the_persons_once(spark):
+    tables = _tables(spark)
+    more = spark.createDataFrame([
+        (7, 12, 2, 2, 2, 41, 8),       # household stored twice
+        (8, None, 1, 1, 2, 90, 8),     # no household given
+        (9, 11, 2, 2, 1, 41, None),
+    ], schemas.PERSONAS)
+    tables["personas"] = tables["personas"].union(more)
+    found = census.census_age_histogram(tables, bins=47)
+    assert {int(r.lower + 0.5): r.n for r in found.collect() if r.n} == {35: 1, 40: 1, 41: 3, 81: 1}
+    assert found.count() == 47
+    # Once the range is known, the bins come from the persons per age, not from the joins again.
+    assert "hogar_ref_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+    tables["personas"] = more.where("hogar_ref_id IS NULL")
+    assert census.census_age_histogram(tables).count() == 0
+
+
+def test_ages_per_zone_count_copies_and_skip_missing_links(spark):
+    found = hierarchy.zone_value_counts(_tables(spark), "escolaridad")
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 1), (1, 8, 1), (2, 13, 1)]
